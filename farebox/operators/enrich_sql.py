@@ -1,0 +1,77 @@
+"""Reference SQL (DuckDB dialect) for zone lookups and labels, used to test the operators."""
+
+from __future__ import annotations
+
+from farebox.operators.contract_sql import accepted_from
+from farebox.operators.curate_sql import clean_from, typed_from
+
+
+def ratio_r4(num: str, den: str) -> str:
+    """round_half_away(num / den, 4) computed exactly on 10^-6 units; NULL for a zero denominator."""
+    a = f"CAST(CAST({num} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    b = f"CAST(CAST({den} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    q = f"((2 * abs({a}) * 10000 + abs({b})) // (2 * abs({b})))"
+    sign = f"(CASE WHEN ({a} < 0) <> ({b} < 0) THEN -1 ELSE 1 END)"
+    return f"(CASE WHEN {den} IS NULL OR {den} = 0 THEN NULL ELSE CAST({sign} * {q} AS DOUBLE) / 10000 END)"
+
+
+PAYMENT_METHOD = (
+    "CASE WHEN payment_type = 1 THEN 'Credit card' WHEN payment_type = 2 THEN 'Cash' ELSE 'Other' END"
+)
+
+
+def enriched_from(source: str) -> str:
+    """The 24-column enriched table over ``source`` (raw rows)."""
+    return f"""(
+    SELECT t.*,
+           coalesce(pu.Borough, 'Unknown') AS pickup_borough,
+           coalesce(pu.Zone, 'Unknown') AS pickup_zone,
+           coalesce(dz.Borough, 'Unknown') AS dropoff_borough,
+           coalesce(dz.Zone, 'Unknown') AS dropoff_zone,
+           {PAYMENT_METHOD.replace('payment_type', 't.payment_type')} AS payment_method,
+           {ratio_r4('t.tip_amount', 't.total_amount')} AS tip_rate
+    FROM {clean_from(source)} t
+    LEFT JOIN taxi_zones pu ON t.pickup_location_id = pu.LocationID
+    LEFT JOIN taxi_zones dz ON t.dropoff_location_id = dz.LocationID
+)"""
+
+
+PAYMENT_METHOD_SQL = f"""
+SELECT CAST(payment_type AS INTEGER) AS payment_type, {PAYMENT_METHOD} AS payment_method FROM yellow_trips
+"""
+
+TIP_RATE_SQL = f"""
+SELECT tip_amount, total_amount, {ratio_r4('tip_amount', 'total_amount')} AS tip_rate
+FROM {accepted_from('yellow_trips')}
+"""
+
+LOOKUP_PICKUP_ZONE_SQL = f"""
+SELECT t.pickup_at, t.pickup_location_id,
+       coalesce(z.Borough, 'Unknown') AS pickup_borough, coalesce(z.Zone, 'Unknown') AS pickup_zone
+FROM {typed_from('yellow_trips')} t
+LEFT JOIN taxi_zones z ON t.pickup_location_id = z.LocationID
+"""
+
+LOOKUP_BOTH_ZONES_SQL = f"""
+SELECT t.pickup_at, t.pickup_location_id, t.dropoff_location_id,
+       coalesce(pu.Borough, 'Unknown') AS pickup_borough, coalesce(pu.Zone, 'Unknown') AS pickup_zone,
+       coalesce(dz.Borough, 'Unknown') AS dropoff_borough, coalesce(dz.Zone, 'Unknown') AS dropoff_zone
+FROM {typed_from('yellow_trips')} t
+LEFT JOIN taxi_zones pu ON t.pickup_location_id = pu.LocationID
+LEFT JOIN taxi_zones dz ON t.dropoff_location_id = dz.LocationID
+"""
+
+ENRICH_TRIPS_SQL = f"SELECT * FROM {enriched_from('yellow_trips')}"
+
+UNRESOLVED_ZONE_IDS_SQL = f"""
+WITH t AS (SELECT * FROM {typed_from('yellow_trips')}),
+roles AS (
+    SELECT 'pickup' AS role, pickup_location_id AS location_id FROM t
+    UNION ALL
+    SELECT 'dropoff' AS role, dropoff_location_id AS location_id FROM t
+)
+SELECT role, CAST(location_id AS INTEGER) AS location_id, CAST(count(*) AS BIGINT) AS trips
+FROM roles
+WHERE location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+GROUP BY role, location_id
+"""

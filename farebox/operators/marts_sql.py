@@ -1,0 +1,127 @@
+"""Reference SQL (DuckDB dialect) for the marts and the run summary, used to test the operators.
+
+Sums are exact decimal sums rounded once, halves away from zero; means are computed
+as exact integer quotients of 10^-6 units so that their rounding sees the true mean.
+"""
+
+from __future__ import annotations
+
+from farebox.operators.curate_sql import typed_from
+from farebox.operators.enrich_sql import enriched_from
+
+
+def units(x: str) -> str:
+    return f"CAST(CAST({x} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+
+
+def r_sum(x: str, places: int) -> str:
+    """Aggregate: the exact sum of x rounded to ``places``, as a double."""
+    return f"CAST(round(sum(CAST({x} AS DECIMAL(38,6))), {places}) AS DOUBLE)"
+
+
+def _rounded(n: str, d: str, step: int, places: int) -> str:
+    q = f"((2 * abs({n}) + ({d}) * {step}) // (2 * ({d}) * {step}))"
+    return (
+        f"(CASE WHEN ({d}) IS NULL OR ({d}) = 0 THEN NULL "
+        f"ELSE CAST((CASE WHEN ({n}) < 0 THEN -1 ELSE 1 END) * {q} AS DOUBLE) / {10**places} END)"
+    )
+
+
+def r_mean(x: str, places: int) -> str:
+    """Aggregate: the exact mean of the non-NULL x rounded to ``places``, as a double."""
+    return _rounded(f"sum({units(x)})", f"count({x})", 10 ** (6 - places), places)
+
+
+def r_mean_ratio(num: str, den: str, places: int) -> str:
+    """Aggregate: mean of num/den over rows with a non-zero den, rounded to ``places``.
+
+    Each quotient is taken to 18 places (rounded half away) before averaging.
+    """
+    a, b = units(num), units(den)
+    q18 = (
+        f"(CASE WHEN {den} IS NULL OR {den} = 0 THEN NULL ELSE "
+        f"(CASE WHEN ({a} < 0) <> ({b} < 0) THEN -1 ELSE 1 END) * "
+        f"((2 * abs({a}) * CAST(1000000000000000000 AS HUGEINT) + abs({b})) // (2 * abs({b}))) END)"
+    )
+    return _rounded(f"sum({q18})", f"count({q18})", 10 ** (18 - places), places)
+
+
+HOURLY_MEASURES = f"""
+    CAST(count(*) AS BIGINT) AS trips,
+    CAST(sum(passenger_count) AS BIGINT) AS passengers,
+    {r_mean('duration_minutes', 2)} AS avg_duration_minutes,
+    {r_mean('trip_distance', 2)} AS avg_trip_distance,
+    {r_sum('total_amount', 2)} AS gross_revenue
+"""
+
+ZONE_MEASURES = f"""
+    CAST(count(*) AS BIGINT) AS trips,
+    {r_sum('total_amount', 2)} AS gross_revenue,
+    {r_sum('tip_amount', 2)} AS tips,
+    {r_mean('trip_distance', 2)} AS avg_trip_distance,
+    {r_mean('total_amount', 2)} AS avg_ticket
+"""
+
+
+def hourly_from(clean: str) -> str:
+    return f"(SELECT pickup_date, pickup_hour, pickup_day_name, {HOURLY_MEASURES} FROM {clean} GROUP BY ALL)"
+
+
+def zone_from(clean: str) -> str:
+    return f"""(
+    SELECT coalesce(z.Borough, 'Unknown') AS pickup_borough, coalesce(z.Zone, 'Unknown') AS pickup_zone, {ZONE_MEASURES}
+    FROM {clean} t LEFT JOIN taxi_zones z ON t.pickup_location_id = z.LocationID
+    GROUP BY 1, 2
+)"""
+
+
+def airport_from(clean: str) -> str:
+    return f"""(
+    SELECT pickup_date,
+           CAST(count(*) AS BIGINT) AS airport_trips,
+           {r_sum('total_amount', 2)} AS airport_revenue,
+           {r_mean_ratio('tip_amount', 'total_amount', 4)} AS avg_tip_rate,
+           {r_mean('duration_minutes', 2)} AS avg_duration_minutes
+    FROM {clean} WHERE is_airport_trip = 1 GROUP BY pickup_date
+)"""
+
+
+YELLOW_CLEAN = typed_from("yellow_trips")
+YELLOW_ENRICHED = enriched_from("yellow_trips")
+
+HOURLY_DEMAND_SQL = f"SELECT * FROM {hourly_from(YELLOW_CLEAN)}"
+
+ZONE_REVENUE_SQL = f"SELECT * FROM {zone_from(YELLOW_CLEAN)}"
+
+AIRPORT_DAILY_SQL = f"SELECT * FROM {airport_from(YELLOW_CLEAN)}"
+
+AIRPORT_BY_ZONE_SQL = f"""
+SELECT pickup_date, pickup_borough, pickup_zone,
+       CAST(count(*) AS BIGINT) AS airport_trips,
+       {r_sum('total_amount', 2)} AS airport_revenue,
+       {r_mean('tip_rate', 4)} AS avg_tip_rate,
+       {r_mean('duration_minutes', 2)} AS avg_duration_minutes
+FROM {YELLOW_ENRICHED}
+WHERE is_airport_trip = 1
+GROUP BY pickup_date, pickup_borough, pickup_zone
+"""
+
+HOURLY_DEMAND_ENRICHED_SQL = f"SELECT * FROM {hourly_from(YELLOW_ENRICHED)}"
+
+ZONE_REVENUE_ENRICHED_SQL = (
+    f"SELECT pickup_borough, pickup_zone, {ZONE_MEASURES} FROM {YELLOW_ENRICHED} GROUP BY pickup_borough, pickup_zone"
+)
+
+DISTINCT_PICKUP_ZONES_SQL = (
+    f"SELECT CAST(count(DISTINCT pickup_location_id) AS BIGINT) AS pickup_zones FROM {YELLOW_CLEAN}"
+)
+
+REVENUE_LEADERBOARD_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY gross_revenue DESC, pickup_borough, pickup_zone) AS BIGINT) AS position
+FROM {zone_from(YELLOW_CLEAN)}
+"""
+
+HOURLY_DEMAND_CHRONOLOGICAL_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY pickup_date, pickup_hour) AS BIGINT) AS position
+FROM {hourly_from(YELLOW_CLEAN)}
+"""

@@ -1,0 +1,54 @@
+"""Reference SQL (DuckDB dialect) for the readers and writers, used to test them.
+
+A landed or rewritten root read back must equal the stored table as a multiset of
+rows, so these queries state what the read-back returns.
+"""
+
+from __future__ import annotations
+
+from farebox.operators.contract_sql import ALL_YELLOW
+from farebox.operators.curate_sql import typed_from
+from farebox.operators.marts_sql import airport_from, hourly_from, zone_from
+
+READ_ZONE_LOOKUP_SQL = """
+SELECT CAST(LocationID AS BIGINT) AS LocationID, Borough, Zone, service_zone FROM taxi_zones
+"""
+
+SCAN_EVOLVING_SQL = f"SELECT * FROM {ALL_YELLOW}"
+
+SCAN_PARTITIONED_SQL = "SELECT * FROM yellow_trips"
+
+WRITE_PARTITIONED_SQL = "SELECT * FROM yellow_trips"
+
+LAND_ALL_MONTHS_SQL = """
+SELECT trip_type, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, 'written' AS status,
+       CAST(count(*) AS BIGINT) AS rows
+FROM (
+    SELECT 'yellow' AS trip_type, year, month FROM yellow_trips
+    UNION ALL SELECT 'yellow', year, month FROM yellow_trips_drift
+    UNION ALL SELECT 'green', year, month FROM green_trips
+)
+GROUP BY ALL
+"""
+
+# The earliest yellow delivery month, landed into an empty root.
+LAND_MONTH_SQL = """
+WITH first AS (SELECT min(struct_pack(y := year, m := month)) AS k FROM yellow_trips)
+SELECT 'yellow' AS trip_type, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       'written' AS status, CAST(count(*) AS BIGINT) AS rows
+FROM yellow_trips, first
+WHERE year = first.k.y AND month = first.k.m
+GROUP BY ALL
+"""
+
+# Marts built from yellow trips, exported one file each, counted by data line.
+EXPORT_MARTS_SQL = f"""
+SELECT 'mart_hourly_demand' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {hourly_from(typed_from('yellow_trips'))}
+UNION ALL
+SELECT 'mart_zone_revenue', CAST(count(*) AS BIGINT) FROM {zone_from(typed_from('yellow_trips'))}
+UNION ALL
+SELECT 'mart_airport_trips', CAST(count(*) AS BIGINT) FROM {airport_from(typed_from('yellow_trips'))}
+UNION ALL
+SELECT 'pipeline_run_summary', CAST(1 AS BIGINT)
+"""
+
