@@ -1,0 +1,90 @@
+"""A deterministic sample delivery for demos and tests, generated by Spark.
+
+Every value is a function of the row index, so the sample is the same on any cluster and
+any partitioning, and ``spark.range`` spreads its generation over all executors. The
+first ``invalid_rows`` rows are corrupted in turn (distance -1, dropoff equal to
+pickup, missing pickup zone, fare -10) to exercise the quarantine. Amounts are computed
+in exact decimals and rounded to cents half up.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Pickup and dropoff zones the sample cycles through, in index order.
+SAMPLE_PICKUP_ZONES = [132, 138, 161, 162, 230, 236, 237, 238, 239, 261]
+SAMPLE_DROPOFF_ZONES = [48, 68, 79, 87, 90, 100, 114, 186, 234, 263]
+# Tip as a share of the fare, cycled by index.
+SAMPLE_TIP_SHARES = ["0", "0.08", "0.12", "0.18", "0.22"]
+AIRPORT_FEE = "1.75"
+AIRPORT_PICKUPS = (132, 138)
+
+
+def _cycle(values: list, index: Column, cast: str) -> Column:
+    arr = F.array(*[F.lit(v).cast(cast) for v in values])
+    return F.element_at(arr, (index % len(values) + 1).cast("int"))
+
+
+def _money(c: Column) -> Column:
+    return F.round(c, 2).cast("decimal(12,2)")
+
+
+def sample_trips(
+    spark: SparkSession,
+    rows: int,
+    invalid_rows: int = 0,
+    start: datetime = datetime(2024, 1, 1),
+    step_minutes: int = 17,
+    year: int = 2024,
+    month: int = 1,
+) -> DataFrame:
+    """``rows`` sample yellow trips, the first ``invalid_rows`` of them corrupted.
+
+    Raises ``ValueError`` unless ``rows > 0`` and ``0 <= invalid_rows <= rows``.
+    Columns are those of a yellow delivery, with ``year``/``month`` naming the delivery.
+    """
+    if rows <= 0:
+        raise ValueError("rows must be greater than zero")
+    if invalid_rows < 0 or invalid_rows > rows:
+        raise ValueError("invalid_rows must be between zero and rows")
+    i = F.col("id")
+    dec = "decimal(12,4)"
+    pickup = F.timestamp_add("MINUTE", i * step_minutes, F.lit(start).cast("timestamp_ntz"))
+    duration = 6 + i % 55
+    distance = ((i % 34) * 42 + 70).cast(dec) / 100
+    fare = _money(F.lit(3).cast(dec) + distance * F.lit("3.1").cast(dec) + duration.cast(dec) * F.lit("0.22").cast(dec))
+    tip = _money(fare * _cycle(SAMPLE_TIP_SHARES, i, dec))
+    tolls = F.when(i % 19 == 0, F.lit("6.94").cast(dec)).otherwise(F.lit(0).cast(dec))
+    pu = _cycle(SAMPLE_PICKUP_ZONES, i, "bigint")
+    fee = F.when(pu.isin(*AIRPORT_PICKUPS), F.lit(AIRPORT_FEE).cast(dec)).otherwise(F.lit(0).cast(dec))
+    total = _money(fare + F.lit("5.0").cast(dec) + tip + tolls + fee)
+    bad = i < invalid_rows
+    scenario = i % 4
+    return spark.range(rows).select(
+        (1 + i % 2).alias("VendorID"),
+        pickup.alias("tpep_pickup_datetime"),
+        F.when(bad & (scenario == 1), pickup)
+        .otherwise(F.timestamp_add("MINUTE", duration, pickup))
+        .alias("tpep_dropoff_datetime"),
+        (1 + i % 4).alias("passenger_count"),
+        F.when(bad & (scenario == 0), F.lit(-1.0)).otherwise(distance.cast("double")).alias("trip_distance"),
+        F.when(pu.isin(*AIRPORT_PICKUPS), F.lit(2)).otherwise(F.lit(1)).cast("bigint").alias("RatecodeID"),
+        F.lit("N").alias("store_and_fwd_flag"),
+        F.when(bad & (scenario == 2), F.lit(None).cast("bigint")).otherwise(pu).alias("PULocationID"),
+        _cycle(SAMPLE_DROPOFF_ZONES, i, "bigint").alias("DOLocationID"),
+        F.when(i % 7 == 0, F.lit(2)).otherwise(F.lit(1)).cast("bigint").alias("payment_type"),
+        F.when(bad & (scenario == 3), F.lit(-10.0)).otherwise(fare.cast("double")).alias("fare_amount"),
+        F.lit(1.0).alias("extra"),
+        F.lit(0.5).alias("mta_tax"),
+        tip.cast("double").alias("tip_amount"),
+        tolls.cast("double").alias("tolls_amount"),
+        F.lit(1.0).alias("improvement_surcharge"),
+        total.cast("double").alias("total_amount"),
+        F.lit(2.5).alias("congestion_surcharge"),
+        fee.cast("double").alias("Airport_fee"),
+        F.lit(year).cast("int").alias("year"),
+        F.lit(month).cast("int").alias("month"),
+    )
