@@ -77,3 +77,15 @@ SELECT year, month,
 FROM {ALL_YELLOW}
 GROUP BY year, month
 """
+
+# The same reconciliation over yellow_trips alone, as its months are landed and split
+# incrementally.
+INCREMENTAL_RECONCILIATION_SQL = f"""
+SELECT year, month,
+       CAST(count(*) AS BIGINT) AS raw_rows,
+       CAST(count(*) FILTER (WHERE NOT {ANY_BROKEN}) AS BIGINT) AS clean_rows,
+       CAST(count(*) FILTER (WHERE {ANY_BROKEN}) AS BIGINT) AS rejected_rows,
+       CAST(0 AS BIGINT) AS difference
+FROM yellow_trips
+GROUP BY year, month
+"""

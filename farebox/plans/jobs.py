@@ -426,3 +426,28 @@ def run_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model layer, then run its thirteen column tests."""
     _models(spark, data_dir)
     return layers.column_tests(spark)
+
+
+# --- incremental ---------------------------------------------------------------------
+
+
+def incremental_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land yellow deliveries month by month and split each arrival with the streaming job.
+
+    After every landing the stream processes only the new month's files; the result is
+    the per-month reconciliation of landed rows against what the stream accepted and
+    quarantined, which must equal the batch split of the same rows.
+    """
+    from farebox.streaming.deliveries import reconcile_stream, start_contract_split
+
+    root = root or run_folder(spark, "incremental")
+    source = yellow(spark, data_dir)
+    months = sorted((r["year"], r["month"]) for r in source.select("year", "month").distinct().collect())
+    landed_root = f"{root}/landed/yellow"
+    for year, month in months:
+        landing.land_month(spark, source, f"{root}/landed", "yellow", year, month)
+        start_contract_split(
+            spark, landed_root, source.schema, f"{root}/accepted", f"{root}/rejected", f"{root}/checkpoint"
+        ).awaitTermination()
+    landed = tables.scan_partitioned(spark, landed_root)
+    return reconcile_stream(spark, landed, f"{root}/accepted", f"{root}/rejected")

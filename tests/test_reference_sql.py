@@ -18,6 +18,7 @@ CASES = [
     (jobs.rejection_reason_counts, contract_sql.REJECTION_REASON_COUNTS_SQL, False),
     (jobs.distinct_rejection_reasons, contract_sql.DISTINCT_REJECTION_REASONS_SQL, False),
     (jobs.monthly_reconciliation, contract_sql.MONTHLY_RECONCILIATION_SQL, False),
+    (jobs.incremental_reconciliation, contract_sql.INCREMENTAL_RECONCILIATION_SQL, False),
     (jobs.clean_trips, curate_sql.CLEAN_TRIPS_SQL, True),
     (jobs.stage_trips, curate_sql.STAGE_TRIPS_SQL, True),
     (jobs.materialize_clean_table, curate_sql.MATERIALIZE_TABLE_SQL, True),
