@@ -43,13 +43,29 @@ def _pow10(n: int) -> Column:
     return F.lit(10**n).cast("decimal(38,0)")
 
 
+# Magnitude below which a double's units are recovered with 64-bit arithmetic:
+# rint(x * 10^6) equals the decimal cast for every |x| < 2e9 with at most six decimals
+# (the product's error stays far below half a unit). Larger values take the decimal
+# cast, which is exact but goes through BigDecimal per row.
+FAST_LIMIT = 2e9
+
+
 def exact_units(c: Column | str, scale: int = UNIT_SCALE) -> Column:
     """The value as an exact integer count of 10^-scale units, decimal(38, 0).
 
     NULL, NaN and infinities give NULL; callers that must propagate NaN check
     :func:`non_finite` separately.
     """
-    return _dec(_col(c).cast(f"decimal(38,{scale})") * _pow10(scale))
+    x = _col(c)
+    decimal_path = _dec(x.cast(f"decimal(38,{scale})") * _pow10(scale))
+    if scale != UNIT_SCALE:
+        return decimal_path
+    fast = F.rint(x.cast("double") * float(10**scale)).cast("long").cast("decimal(38,0)")
+    return F.when(F.abs(x) < FAST_LIMIT, fast).otherwise(decimal_path)
+
+
+def _long_units(x: Column) -> Column:
+    return F.rint(x.cast("double") * float(10**UNIT_SCALE)).cast("long")
 
 
 def non_finite(c: Column | str) -> Column:
@@ -126,6 +142,11 @@ def exact_mean_rounded(c: Column | str, places: int, weight: Column | None = Non
     return F.when(F.max(non_finite(x)), plain).otherwise(exact)
 
 
+# Operands below this magnitude are divided in 64-bit integers (units times 10^places
+# stays below 2^53); larger ones take the decimal path.
+RATIO_FAST_LIMIT = 1e6
+
+
 def exact_ratio_rounded(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """Row-level r<places>(numerator / denominator); NULL when the denominator is 0 or NULL.
 
@@ -134,11 +155,18 @@ def exact_ratio_rounded(numerator: Column | str, denominator: Column | str, plac
     """
     num = _col(numerator)
     den = _col(denominator)
+    n = _long_units(num) * (10**places)
+    d = _long_units(den)
+    magnitude = F.call_function("div", 2 * F.abs(n) + F.abs(d), 2 * F.abs(d))
+    signed = F.when(((n < 0) != (d < 0)) & (magnitude != 0), -magnitude).otherwise(magnitude)
+    fast = signed.cast("double") / F.lit(float(10**places))
     exact = rounded_quotient(exact_units(num), exact_units(den), UNIT_SCALE, UNIT_SCALE, places)
     plain = F.try_divide(num, den)
+    small = (F.abs(num) < RATIO_FAST_LIMIT) & (F.abs(den) < RATIO_FAST_LIMIT)
     return (
         F.when(den.isNull() | (den == 0), F.lit(None).cast("double"))
         .when(non_finite(num) | non_finite(den), plain)
+        .when(small, fast)
         .otherwise(exact)
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from farebox.functions.exact import exact_mean_rounded, exact_sum_rounded, round_half_away
 from farebox.operators.contract import accept_trips, quarantine_trips
 from farebox.operators.curate import clean_trips, typed_trips
@@ -182,3 +184,19 @@ def test_unresolved_zone_ids(spark):
     rows = [trip(PULocationID=264), trip(PULocationID=999), trip(PULocationID=999, DOLocationID=0)]
     got = sorted(tuple(r) for r in unresolved_zone_ids(_clean(spark, rows), lookup).collect())
     assert got == [("dropoff", 0, 1), ("pickup", 999, 2)]
+
+
+def test_fast_units_agree_with_the_decimal_cast(spark):
+    from farebox.functions.exact import exact_ratio_rounded, exact_units, rounded_quotient
+
+    rng = random.Random(11)
+    values = [(round(rng.uniform(-2e6, 2e6), rng.choice([0, 2, 4, 6])), round(rng.uniform(-500, 500), 2)) for _ in range(4000)]
+    values += [(1.005, 3.0), (-0.000001, 7.0), (1999999999.99, 1.0), (2.5e9, 3.0), (123456.789012, -0.07)]
+    df = spark.createDataFrame(values, "x double, y double")
+    exact = df.select(
+        (exact_units("x") == F.col("x").cast("decimal(38,6)") * 1000000).alias("units_ok"),
+        (exact_ratio_rounded("y", "x", 4).eqNullSafe(
+            rounded_quotient(F.col("y").cast("decimal(38,6)") * 1000000, F.col("x").cast("decimal(38,6)") * 1000000, 6, 6, 4)
+        )).alias("ratio_ok"),
+    )
+    assert exact.filter(~F.col("units_ok") | ~F.col("ratio_ok")).count() == 0
