@@ -32,13 +32,21 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def _zone_side(zones: DataFrame, prefix: str, max_rows: int) -> DataFrame:
-    side = zones.select(
+def _zone_side(zones: DataFrame, prefix: str) -> DataFrame:
+    return zones.select(
         F.col("LocationID").alias(f"__{prefix}_id"),
         F.col("Borough").alias(f"__{prefix}_borough"),
         F.col("Zone").alias(f"__{prefix}_zone"),
     )
-    return bounded_broadcast(side, max_rows)
+
+
+def _join_zone(trips: DataFrame, side: DataFrame, id_col: str, prefix: str) -> DataFrame:
+    joined = trips.join(side, F.col(id_col) == F.col(f"__{prefix}_id"), "left")
+    return (
+        joined.withColumn(f"{prefix}_borough", F.coalesce(F.col(f"__{prefix}_borough"), F.lit(UNKNOWN)))
+        .withColumn(f"{prefix}_zone", F.coalesce(F.col(f"__{prefix}_zone"), F.lit(UNKNOWN)))
+        .drop(f"__{prefix}_id", f"__{prefix}_borough", f"__{prefix}_zone")
+    )
 
 
 def lookup_zone(
@@ -53,21 +61,24 @@ def lookup_zone(
     One output row per lookup match (an unmatched id keeps its single row); names are
     kept exactly as stored, and a missing match or NULL name becomes 'Unknown'.
     """
-    side = _zone_side(zones, prefix, max_broadcast_rows)
-    joined = trips.join(side, F.col(id_col) == F.col(f"__{prefix}_id"), "left")
-    return joined.withColumn(f"{prefix}_borough", F.coalesce(F.col(f"__{prefix}_borough"), F.lit(UNKNOWN))).withColumn(
-        f"{prefix}_zone", F.coalesce(F.col(f"__{prefix}_zone"), F.lit(UNKNOWN))
-    ).drop(f"__{prefix}_id", f"__{prefix}_borough", f"__{prefix}_zone")
+    side = bounded_broadcast(_zone_side(zones, prefix), max_broadcast_rows)
+    return _join_zone(trips, side, id_col, prefix)
 
 
 def lookup_pickup_zone(clean: DataFrame, zones: DataFrame, **kw) -> DataFrame:
     return lookup_zone(clean, zones, "pickup_location_id", "pickup", **kw)
 
 
-def lookup_both_zones(clean: DataFrame, zones: DataFrame, **kw) -> DataFrame:
-    """Pickup and dropoff names from the same lookup: one row per pair of matches."""
-    with_pickup = lookup_zone(clean, zones, "pickup_location_id", "pickup", **kw)
-    return lookup_zone(with_pickup, zones, "dropoff_location_id", "dropoff", **kw)
+def lookup_both_zones(
+    clean: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Pickup and dropoff names from the same lookup: one row per pair of matches.
+
+    The lookup's size is checked once; both joins then broadcast it (or both shuffle).
+    """
+    checked = bounded_broadcast(zones, max_broadcast_rows)
+    with_pickup = _join_zone(clean, _zone_side(checked, "pickup"), "pickup_location_id", "pickup")
+    return _join_zone(with_pickup, _zone_side(checked, "dropoff"), "dropoff_location_id", "dropoff")
 
 
 def payment_method(payment_type: Column | str = "payment_type") -> Column:
@@ -96,11 +107,6 @@ def enrich_trips(staged: DataFrame, zones: DataFrame, **kw) -> DataFrame:
     )
 
 
-def zone_multiplicity(zones: DataFrame) -> DataFrame:
-    """Lookup rows per id: how many rows an equi-join on that id yields."""
-    return zones.groupBy(F.col("LocationID")).agg(F.count(F.lit(1)).alias("matches"))
-
-
 def unresolved_zone_ids(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone ids used by clean trips that have no lookup row, per role, with trip counts.
 

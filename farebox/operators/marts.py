@@ -168,9 +168,25 @@ def airport_by_zone(enriched: DataFrame) -> DataFrame:
     )
 
 
+def distinct_count(df: DataFrame, column: str, name: str) -> DataFrame:
+    """One row: the exact number of distinct non-NULL values of ``column`` (never an estimate)."""
+    return df.agg(F.count_distinct(column).cast("long").alias(name))
+
+
 def distinct_pickup_zones(clean: DataFrame) -> DataFrame:
     """Exact number of distinct non-NULL pickup zone ids, known to the lookup or not."""
-    return clean.agg(F.count_distinct("pickup_location_id").cast("long").alias("pickup_zones"))
+    return distinct_count(clean, "pickup_location_id", "pickup_zones")
+
+
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates next to each other in one row.
+
+    Each frame becomes scalar subqueries; the optimizer merges subqueries over the same
+    aggregate, so every input is still aggregated once.
+    """
+    spark = one_row_frames[0].sparkSession
+    cols = [f.select(c).scalar().alias(c) for f in one_row_frames for c in f.columns]
+    return spark.range(1).select(*cols)
 
 
 def run_summary(raw: DataFrame, clean: DataFrame, rejected: DataFrame, completed_at: Column | None = None) -> DataFrame:
@@ -180,7 +196,6 @@ def run_summary(raw: DataFrame, clean: DataFrame, rejected: DataFrame, completed
     side by side as scalar subqueries. Revenue is NULL without clean rows, the rate NULL
     without raw rows.
     """
-    spark = raw.sparkSession
     raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
     clean_stats = clean.agg(
         F.count(F.lit(1)).alias("clean_rows"),
@@ -189,14 +204,7 @@ def run_summary(raw: DataFrame, clean: DataFrame, rejected: DataFrame, completed
         exact_sum_rounded("total_amount", 2).alias("gross_revenue"),
     )
     rejected_rows = rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))
-    row = spark.range(1).select(
-        raw_rows.scalar().alias("raw_rows"),
-        clean_stats.select("clean_rows").scalar().alias("clean_rows"),
-        rejected_rows.scalar().alias("rejected_rows"),
-        clean_stats.select("pickup_zones").scalar().alias("pickup_zones"),
-        clean_stats.select("airport_trips").scalar().alias("airport_trips"),
-        clean_stats.select("gross_revenue").scalar().alias("gross_revenue"),
-    )
+    row = side_by_side(raw_rows, clean_stats, rejected_rows)
     rate = rounded_quotient(
         (F.col("clean_rows") * 100).cast("decimal(38,0)"), F.col("raw_rows").cast("decimal(38,0)"), 0, 0, 2
     )

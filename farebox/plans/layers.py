@@ -221,8 +221,13 @@ def build_models(spark: SparkSession, clean: DataFrame, zones: DataFrame, layout
         "mart_zone_revenue": materialize_table(zone_revenue_enriched(enriched), schema, "mart_zone_revenue"),
         "mart_airport_trips": materialize_table(airport_by_zone(enriched), schema, "mart_airport_trips"),
     }
-    counts = [(m, built[m].count()) for m in MODEL_ORDER]
-    return spark.createDataFrame(counts, "model string, rows bigint")
+    # One job counts all five stored models.
+    counts = [built[m].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(m).alias("model"), "rows") for m in MODEL_ORDER]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    rows = {r["model"]: r["rows"] for r in out.collect()}
+    return spark.createDataFrame([(m, rows[m]) for m in MODEL_ORDER], "model string, rows bigint")
 
 
 def model_tables(spark: SparkSession, layout: Layout = Layout()) -> dict[str, DataFrame]:

@@ -142,3 +142,16 @@ def test_hot_sort_key_is_split_and_numbered_gap_free(spark):
 def test_keys_over_empty_input(spark):
     empty = trips(spark, [])
     assert clean_trips(empty).count() == 0
+
+
+def test_int_cast_fails_even_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            conform_types(trips(spark, [trip(PULocationID=2**40)])).collect()
+        nan = trips(spark, [trip()]).withColumn("passenger_count", F.lit(float("nan")))
+        with pytest.raises(Exception):
+            conform_types(nan).collect()
+        assert conform_types(trips(spark, [trip(PULocationID=None)])).first()["pickup_location_id"] is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
