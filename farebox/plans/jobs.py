@@ -32,6 +32,21 @@ ZONES = "taxi_zones"
 # --- inputs ---------------------------------------------------------------------
 
 
+def _stored(df: DataFrame, schema: str, name: str) -> DataFrame:
+    """Store ``df`` as ``schema.name`` and return ``df`` itself.
+
+    The result does not read the table back, so a later job replacing the same table
+    cannot pull the files out from under it.
+    """
+    materialize_table(df, schema, name)
+    return df
+
+
+def _settled(df: DataFrame) -> DataFrame:
+    """A handful of result rows (a summary, gate or test rows) as a local DataFrame."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the warehouse for one run's files."""
     return f"{warehouse_dir(spark)}/farebox_runs/{label}-{uuid.uuid4().hex[:12]}"
@@ -72,7 +87,7 @@ def accept_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined yellow trips, stored as ``silver.yellow_trips_rejected``."""
-    return materialize_table(contract.quarantine_trips(yellow(spark, data_dir)), "silver", "yellow_trips_rejected")
+    return _stored(contract.quarantine_trips(yellow(spark, data_dir)), "silver", "yellow_trips_rejected")
 
 
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +135,7 @@ def trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean yellow trips, stored as ``silver.yellow_trips_clean``."""
-    return materialize_table(_clean(spark, data_dir), "silver", "yellow_trips_clean")
+    return _stored(_clean(spark, data_dir), "silver", "yellow_trips_clean")
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +185,7 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched yellow trips, stored as ``models.int_trip_enriched``."""
-    return materialize_table(_enriched(spark, data_dir), "models", "int_trip_enriched")
+    return _stored(_enriched(spark, data_dir), "models", "int_trip_enriched")
 
 
 def unresolved_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,18 +197,18 @@ def unresolved_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand of clean yellow trips, stored as ``gold.mart_hourly_demand``."""
-    return materialize_table(marts.hourly_demand(_accepted_typed(spark, data_dir)), "gold", "mart_hourly_demand")
+    return _stored(marts.hourly_demand(_accepted_typed(spark, data_dir)), "gold", "mart_hourly_demand")
 
 
 def zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone revenue of clean yellow trips, stored as ``gold.mart_zone_revenue``."""
     mart = marts.zone_revenue(_accepted_typed(spark, data_dir), zones(spark, data_dir))
-    return materialize_table(mart, "gold", "mart_zone_revenue")
+    return _stored(mart, "gold", "mart_zone_revenue")
 
 
 def airport_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily airport trips of clean yellow trips, stored as ``gold.mart_airport_trips``."""
-    return materialize_table(marts.airport_daily(_accepted_typed(spark, data_dir)), "gold", "mart_airport_trips")
+    return _stored(marts.airport_daily(_accepted_typed(spark, data_dir)), "gold", "mart_airport_trips")
 
 
 def airport_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +227,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row run summary over yellow trips, stored as ``gold.pipeline_run_summary``."""
     raw = yellow(spark, data_dir)
     summary = marts.run_summary(raw, curate.typed_trips(contract.accept_trips(raw)), contract.quarantine_trips(raw))
-    return materialize_table(summary, "gold", "pipeline_run_summary")
+    return _settled(materialize_table(summary, "gold", "pipeline_run_summary"))
 
 
 def distinct_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +400,7 @@ def scan_partitioned(spark: SparkSession, data_dir: str, root: str | None = None
 
 def build_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh from every yellow delivery and the zone lookup; the stored run summary."""
-    return layers.build_layers(spark, yellow_paths(data_dir), tables.table_path(data_dir, ZONES))
+    return _settled(layers.build_layers(spark, yellow_paths(data_dir), tables.table_path(data_dir, ZONES)))
 
 
 def gated_release(
@@ -425,7 +440,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model layer, then run its thirteen column tests."""
     _models(spark, data_dir)
-    return layers.column_tests(spark)
+    return _settled(layers.column_tests(spark))
 
 
 # --- incremental ---------------------------------------------------------------------
