@@ -45,3 +45,27 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme and authority filled in)."""
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def data_dirs(spark: SparkSession, root: str, suffix: str = ".parquet") -> list[str]:
+    """Folders under ``root`` (itself included) that directly hold ``suffix`` files, in listing order.
+
+    Marker and hidden files (names starting with ``_`` or ``.``) are skipped.
+    """
+    fs, p = _fs_and_path(spark, root)
+    if not fs.exists(p):
+        return []
+    seen: dict[str, None] = {}
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        name = path.getName()
+        if name.startswith(("_", ".")) or not name.endswith(suffix):
+            continue
+        seen.setdefault(str(path.getParent().toString()), None)
+    return list(seen)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -64,25 +64,45 @@ def align_by_name(frames: Sequence[DataFrame], trailing: Iterable[str] = PARTITI
     return unioned.select(*head, *tail)
 
 
-def _schema_groups(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """Group paths whose stored schemas are identical, keeping first-seen order."""
-    groups: dict[str, list[str]] = {}
+def _expand(spark: SparkSession, path: str) -> list[tuple[str, str | None]]:
+    """(read path, basePath) pairs: a landed root becomes its partition folders."""
+    if fs.is_dir(spark, path):
+        leaves = fs.data_dirs(spark, path)
+        if any("=" in leaf[len(fs.qualify(spark, path)):] for leaf in leaves):
+            return [(leaf, path) for leaf in leaves]
+    return [(path, None)]
+
+
+def _schema_groups(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list[str], str | None]]:
+    """Group read paths whose stored schemas are identical, keeping first-seen order."""
+    groups: dict[tuple[str, str | None], list[str]] = {}
     for path in paths:
-        key = spark.read.parquet(path).schema.json()
-        groups.setdefault(key, []).append(path)
-    return list(groups.values())
+        for leaf, base in _expand(spark, path):
+            reader = spark.read.option("pathGlobFilter", "*.parquet")
+            if base is not None:
+                reader = reader.option("basePath", base)
+            key = (reader.parquet(leaf).schema.json(), base)
+            groups.setdefault(key, []).append(leaf)
+    return [(members, base) for (_, base), members in groups.items()]
 
 
 def scan_evolving(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read Parquet deliveries whose schemas drifted over time as one table.
 
-    Paths with the same schema are read together in one scan; the groups are then
-    aligned with :func:`align_by_name`. Only each group's footer schema is looked at on
-    the driver; rows are never touched there.
+    ``paths`` are tables, files or landed ``year=/month=`` roots; a root is taken apart
+    into its partition folders, whose partition values become columns. Folders and
+    files with the same schema are read together in one scan; the groups are then
+    aligned with :func:`align_by_name`. Only footers and listings are looked at on the
+    driver; rows are never touched there.
     """
     if not paths:
         raise ValueError("scan_evolving needs at least one path")
-    frames = [spark.read.parquet(*group) for group in _schema_groups(spark, list(paths))]
+    frames = []
+    for members, base in _schema_groups(spark, list(paths)):
+        reader = spark.read.option("pathGlobFilter", "*.parquet")
+        if base is not None:
+            reader = reader.option("basePath", base)
+        frames.append(reader.parquet(*members))
     return align_by_name(frames)
 
 

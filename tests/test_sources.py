@@ -127,3 +127,15 @@ def test_export_csv_in_order_with_plain_numbers(spark, scratch_dir):
     with open(part) as fh:
         lines = fh.read().splitlines()
     assert lines == ["d,x,s", '2024-01-01,0.0001,"a,b"', "2024-01-02,12345678.9,"]
+
+
+def test_scan_evolving_reads_a_landed_root_with_drifted_months(spark, scratch_dir, sf_small):
+    yellow = spark.read.parquet(f"{sf_small}/yellow_trips.parquet")
+    drift = spark.read.parquet(f"{sf_small}/yellow_trips_drift.parquet")
+    landing.land_all_months(spark, {"yellow": [yellow, drift]}, scratch_dir)
+    landed = tables.scan_evolving(spark, [f"{scratch_dir}/yellow"])
+    direct = tables.scan_evolving(spark, [f"{sf_small}/yellow_trips.parquet", f"{sf_small}/yellow_trips_drift.parquet"])
+    assert sorted(landed.columns) == sorted(direct.columns)
+    assert dict(landed.dtypes) == dict(direct.dtypes)
+    cols = direct.columns
+    assert sorted(map(tuple, landed.select(*cols).collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
