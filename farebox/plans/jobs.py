@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.casting import to_int
-from farebox.operators import contract, curate, enrich, marts, quality
+from farebox.operators import contract, curate, enrich, feed, marts, quality
 from farebox.operators.keys import sequence_numbers
 from farebox.plans import layers
 from farebox.session import warehouse_dir
@@ -102,6 +102,16 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract.split_counts(all_yellow(spark, data_dir), ["year", "month"])
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per yellow delivery month: pickups in, before and after the month, and missing."""
+    return feed.delivery_lateness(all_yellow(spark, data_dir))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per yellow delivery month: rows, distinct rows and surplus copies."""
+    return feed.duplicate_rows(all_yellow(spark, data_dir))
+
+
 # --- silver ----------------------------------------------------------------------
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -141,3 +141,21 @@ def test_rules_do_not_need_a_time_zone(spark):
         assert reasons(spark, **row) == "duration_over_360_minutes"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_delivery_lateness_and_duplicates(spark):
+    from farebox.operators.feed import delivery_lateness, duplicate_rows
+
+    rows = [
+        trip(month=2, tpep_pickup_datetime=datetime(2024, 2, 3, 10, 0), tpep_dropoff_datetime=datetime(2024, 2, 3, 10, 9)),
+        trip(month=2, tpep_pickup_datetime=datetime(2024, 1, 28, 23, 0), tpep_dropoff_datetime=datetime(2024, 1, 28, 23, 9)),
+        trip(month=2, tpep_pickup_datetime=datetime(2008, 12, 31, 1, 0), tpep_dropoff_datetime=datetime(2008, 12, 31, 1, 9)),
+        trip(month=2, tpep_pickup_datetime=datetime(2024, 8, 1, 1, 0), tpep_dropoff_datetime=datetime(2024, 8, 1, 1, 9)),
+        trip(month=2, tpep_pickup_datetime=None),
+        trip(month=2, tpep_pickup_datetime=None),
+    ]
+    late = delivery_lateness(trips(spark, rows)).first()
+    assert (late["raw_rows"], late["in_month_rows"], late["late_rows"], late["future_rows"], late["missing_pickup_rows"]) == (6, 1, 2, 1, 2)
+    assert late["max_days_late"] == (date(2024, 2, 1) - date(2008, 12, 31)).days
+    dup = duplicate_rows(trips(spark, rows + [trip(month=3)] * 3, partitions=3)).orderBy("month").collect()
+    assert [tuple(r) for r in dup] == [(2024, 2, 6, 5, 1), (2024, 3, 3, 1, 2)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.operators import contract_sql, curate_sql, enrich_sql, marts_sql, quality_sql
+from farebox.operators import contract_sql, curate_sql, enrich_sql, feed_sql, marts_sql, quality_sql
 from farebox.plans import jobs
 from farebox.sources import sources_sql
 from farebox.testing import diff
@@ -19,6 +19,8 @@ CASES = [
     (jobs.distinct_rejection_reasons, contract_sql.DISTINCT_REJECTION_REASONS_SQL, False),
     (jobs.monthly_reconciliation, contract_sql.MONTHLY_RECONCILIATION_SQL, False),
     (jobs.incremental_reconciliation, contract_sql.INCREMENTAL_RECONCILIATION_SQL, False),
+    (jobs.delivery_lateness, feed_sql.DELIVERY_LATENESS_SQL, False),
+    (jobs.duplicate_rows, feed_sql.DUPLICATE_ROWS_SQL, False),
     (jobs.clean_trips, curate_sql.CLEAN_TRIPS_SQL, True),
     (jobs.stage_trips, curate_sql.STAGE_TRIPS_SQL, True),
     (jobs.materialize_clean_table, curate_sql.MATERIALIZE_TABLE_SQL, True),
