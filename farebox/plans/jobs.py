@@ -457,11 +457,11 @@ def run_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Land yellow deliveries month by month and split each arrival with the streaming job.
+    """Land yellow deliveries in two waves and split each arrival with the streaming job.
 
-    After every landing the stream processes only the new month's files; the result is
-    the per-month reconciliation of landed rows against what the stream accepted and
-    quarantined, which must equal the batch split of the same rows.
+    The first half of the months is landed and consumed, then the rest; the stream
+    restarts from its checkpoint and takes only files it has not consumed before. The result is the per-month reconciliation of landed rows against what
+    the stream accepted and quarantined, which must equal the batch split of the same rows.
     """
     from farebox.streaming.deliveries import reconcile_stream, start_contract_split
 
@@ -469,8 +469,12 @@ def incremental_reconciliation(spark: SparkSession, data_dir: str, root: str | N
     source = yellow(spark, data_dir)
     months = sorted((r["year"], r["month"]) for r in source.select("year", "month").distinct().collect())
     landed_root = f"{root}/landed/yellow"
-    for year, month in months:
-        landing.land_month(spark, source, f"{root}/landed", "yellow", year, month)
+    half = (len(months) + 1) // 2
+    for wave in (months[:half], months[half:]):
+        arriving = F.lit(False)
+        for year, month in wave:
+            arriving = arriving | ((F.col("year") == year) & (F.col("month") == month))
+        landing.land_all_months(spark, {"yellow": source.filter(arriving)}, f"{root}/landed")
         start_contract_split(
             spark, landed_root, source.schema, f"{root}/accepted", f"{root}/rejected", f"{root}/checkpoint"
         ).awaitTermination()
