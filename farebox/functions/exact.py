@@ -105,41 +105,22 @@ def rounded_quotient(num: Column, den: Column, num_scale: int, den_scale: int, p
     return q.cast("double") / F.lit(float(10**places))
 
 
-def exact_sum_rounded(c: Column | str, places: int, weight: Column | None = None) -> Column:
-    """Aggregate: r<places>(sum of c [times weight]); NULL when every value is NULL.
+def exact_sum_rounded(c: Column | str, places: int) -> Column:
+    """Aggregate: r<places>(sum of c); NULL when every value is NULL.
 
     NaN or an infinity anywhere in the group makes the result the plain double sum
     (NaN or infinite), as an exact sum of such values would be.
     """
     x = _col(c)
-    units = exact_units(x)
-    if weight is not None:
-        units = _dec(units * _dec(weight))
-    total = F.sum(units)
-    exact = rounded_quotient(total, _pow10(0), UNIT_SCALE, 0, places)
-    plain = F.sum(x if weight is None else x * weight.cast("double"))
-    return F.when(F.max(non_finite(x)), plain).otherwise(exact)
-
+    exact = rounded_quotient(F.sum(exact_units(x)), _pow10(0), UNIT_SCALE, 0, places)
+    return F.when(F.max(non_finite(x)), F.sum(x)).otherwise(exact)
 
-def exact_mean_rounded(c: Column | str, places: int, weight: Column | None = None) -> Column:
-    """Aggregate: r<places>(mean of the non-NULL values of c [weighted]).
 
-    With a weight w per row, the mean is sum(w * c) / sum(w) over rows where c is not
-    NULL, which equals the plain mean over the rows repeated w times. NULL when no value
-    is present.
-    """
+def exact_mean_rounded(c: Column | str, places: int) -> Column:
+    """Aggregate: r<places>(mean of the non-NULL values of c); NULL when none is present."""
     x = _col(c)
-    units = exact_units(x)
-    if weight is None:
-        total = F.sum(units)
-        count = F.count(x)
-        plain = F.avg(x)
-    else:
-        total = F.sum(_dec(units * _dec(weight)))
-        count = F.sum(F.when(x.isNotNull(), weight.cast("long")))
-        plain = F.sum(x * weight.cast("double")) / F.sum(F.when(x.isNotNull(), weight.cast("double")))
-    exact = rounded_quotient(total, _dec(count), UNIT_SCALE, 0, places)
-    return F.when(F.max(non_finite(x)), plain).otherwise(exact)
+    exact = rounded_quotient(F.sum(exact_units(x)), _dec(F.count(x)), UNIT_SCALE, 0, places)
+    return F.when(F.max(non_finite(x)), F.avg(x)).otherwise(exact)
 
 
 # Operands below this magnitude are divided in 64-bit integers (units times 10^places
@@ -217,22 +198,14 @@ def round_half_away(c: Column | str, places: int) -> Column:
 # sees one row per key instead of one per trip.
 
 
-def exact_parts(c: Column | str, prefix: str, weight: Column | None = None) -> list[Column]:
+def exact_parts(c: Column | str, prefix: str) -> list[Column]:
     """Aggregate columns ``<prefix>_units, _n, _bad, _plain`` for a later merge."""
     x = _col(c)
-    units = exact_units(x)
-    if weight is None:
-        n = F.count(x)
-        plain = F.sum(x)
-    else:
-        units = _dec(units * _dec(weight))
-        n = F.sum(F.when(x.isNotNull(), weight.cast("long")))
-        plain = F.sum(x * weight.cast("double"))
     return [
-        F.sum(units).alias(f"{prefix}_units"),
-        n.cast("long").alias(f"{prefix}_n"),
+        F.sum(exact_units(x)).alias(f"{prefix}_units"),
+        F.count(x).cast("long").alias(f"{prefix}_n"),
         F.max(non_finite(x)).alias(f"{prefix}_bad"),
-        plain.alias(f"{prefix}_plain"),
+        F.sum(x).alias(f"{prefix}_plain"),
     ]
 
 

@@ -18,7 +18,7 @@ def materialize_table(df: DataFrame, schema: str, name: str, fmt: str = "parquet
     spark = df.sparkSession
     ensure_schema(spark, schema)
     full = f"`{schema}`.`{name}`"
-    df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true").saveAsTable(full)
+    df.write.mode("overwrite").format(fmt).saveAsTable(full)
     return spark.table(full)
 
 
