@@ -52,8 +52,14 @@ def start_contract_split(
     stream = reader.parquet(landed_root)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(accept_trips(batch), batch_id, accepted_path)
-        _append_batch(quarantine_trips(batch), batch_id, rejected_path)
+        # Both outputs read the batch; keep it for the second write instead of rereading
+        # its files (lost blocks are recomputed from the same files).
+        batch.persist()
+        try:
+            _append_batch(accept_trips(batch), batch_id, accepted_path)
+            _append_batch(quarantine_trips(batch), batch_id, rejected_path)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
