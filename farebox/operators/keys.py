@@ -9,8 +9,9 @@ scale. Instead:
    partition i then holds only keys below those of partition i+1;
 3. each row's position inside its partition comes from a second
    ``monotonically_increasing_id`` taken after the sort;
-4. the result is pinned as a reliable checkpoint so the counts and the numbering read
-   the same rows, also after an executor is lost;
+4. the result is written as a Parquet table in the checkpoint folder, so the counts and
+   the numbering read the same rows, also after an executor is lost, and the counts
+   read only the partition column;
 5. per-partition row counts (one row per partition) give each partition's offset with
    a running sum; that table is bounded by the partition count and is broadcast.
 
@@ -26,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.session import pin
+from farebox.session import stage
 
 _PART = "__seq_part"
 _POS = "__seq_pos"
@@ -50,7 +51,7 @@ def sequence_numbers(df: DataFrame, order_by: Sequence[Column | str], name: str)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), _PARTITION_SHIFT))
     )
-    pinned = pin(ranged)
+    pinned = stage(ranged, "keys")
     counts = pinned.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
     # One row per partition: a global window over it is a few thousand rows at most.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

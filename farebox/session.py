@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +53,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a shared folder; reliable checkpoints need it")
 
 
-def pin(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and return a DataFrame reading it.
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it.
 
-    Cuts the lineage so that later actions (and recomputation after a lost executor)
-    read the same rows instead of re-running non-deterministic steps.
+    A written table cuts the lineage like a reliable checkpoint, and being columnar it lets
+    later steps read only the columns they need. The folder is new for every call.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/farebox-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
