@@ -50,6 +50,7 @@ def sequence_numbers(df: DataFrame, order_by: Sequence[Column | str], name: str)
         .sortWithinPartitions(*keys, F.col(_TIE))
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), _PARTITION_SHIFT))
+        .drop(_TIE)
     )
     pinned = stage(ranged, "keys")
     counts = pinned.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
@@ -57,4 +58,4 @@ def sequence_numbers(df: DataFrame, order_by: Sequence[Column | str], name: str)
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_OFFSET))
     numbered = pinned.join(F.broadcast(offsets), _PART, "inner")
-    return numbered.withColumn(name, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long")).drop(_PART, _POS, _TIE, _OFFSET)
+    return numbered.withColumn(name, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long")).drop(_PART, _POS, _OFFSET)

@@ -33,13 +33,8 @@ ZONES = "taxi_zones"
 
 
 def _stored(df: DataFrame, schema: str, name: str) -> DataFrame:
-    """Store ``df`` as ``schema.name`` and return ``df`` itself.
-
-    The result does not read the table back, so a later job replacing the same table
-    cannot pull the files out from under it.
-    """
-    materialize_table(df, schema, name)
-    return df
+    """Store ``df`` as ``schema.name`` and return the stored table, read back by name."""
+    return materialize_table(df, schema, name)
 
 
 def _settled(df: DataFrame) -> DataFrame:
