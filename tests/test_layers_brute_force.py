@@ -1,0 +1,59 @@
+"""The full build over drifted deliveries checked table by table against reference SQL."""
+
+from __future__ import annotations
+
+import csv
+import glob
+
+from farebox.operators.contract_sql import ALL_YELLOW, REJECTION_REASON, ANY_BROKEN, accepted_from
+from farebox.operators.curate_sql import clean_from, typed_from
+from farebox.operators.marts_sql import airport_from, hourly_from, r_sum, zone_from
+from farebox.plans import jobs, layers
+from farebox.testing import diff, duckdb_rows
+
+SUMMARY_SQL = f"""
+SELECT CAST((SELECT count(*) FROM {ALL_YELLOW}) AS BIGINT) AS raw_rows,
+       CAST((SELECT count(*) FROM {accepted_from(ALL_YELLOW)}) AS BIGINT) AS clean_rows,
+       CAST((SELECT count(*) FROM {ALL_YELLOW} WHERE {ANY_BROKEN}) AS BIGINT) AS rejected_rows,
+       CAST((SELECT count(DISTINCT pickup_location_id) FROM {typed_from(ALL_YELLOW)}) AS BIGINT) AS pickup_zones,
+       CAST((SELECT count(*) FROM {typed_from(ALL_YELLOW)} WHERE is_airport_trip = 1) AS BIGINT) AS airport_trips,
+       (SELECT {r_sum('total_amount', 2)} FROM {typed_from(ALL_YELLOW)}) AS gross_revenue
+"""
+
+
+def test_build_layers_tables_match_reference(spark, sf_small):
+    layout = layers.Layout(silver="s_brute", gold="g_brute", models="m_brute")
+    summary = layers.build_layers(spark, jobs.yellow_paths(sf_small), f"{sf_small}/taxi_zones.parquet", layout)
+    t = layers.layer_tables(spark, layout)
+    typed = typed_from(ALL_YELLOW)
+    assert diff(t["clean"], f"SELECT * FROM {clean_from(ALL_YELLOW)}", sf_small) is None
+    assert diff(t["rejected"], f"SELECT *, {REJECTION_REASON} AS rejection_reason FROM {ALL_YELLOW} WHERE {ANY_BROKEN}", sf_small) is None
+    assert diff(t["hourly"], f"SELECT * FROM {hourly_from(typed)}", sf_small) is None
+    assert diff(t["zone"], f"SELECT * FROM {zone_from(typed)}", sf_small) is None
+    assert diff(t["airport"], f"SELECT * FROM {airport_from(typed)}", sf_small) is None
+    got = summary.drop("completed_at", "acceptance_rate_pct")
+    assert diff(got, SUMMARY_SQL, sf_small) is None
+    row = summary.first()
+    assert row["raw_rows"] == row["clean_rows"] + row["rejected_rows"]
+    assert row["acceptance_rate_pct"] == round(100 * row["clean_rows"] / row["raw_rows"] + 1e-9, 2)
+
+
+def test_exported_marts_are_in_published_order(spark, sf_small, scratch_dir):
+    layout = layers.Layout(silver="s_export", gold="g_export", models="m_export")
+    layers.build_layers(spark, [f"{sf_small}/yellow_trips.parquet"], f"{sf_small}/taxi_zones.parquet", layout)
+    counts = {r["table_name"]: r["rows"] for r in layers.export_marts(spark, scratch_dir, layout).collect()}
+
+    def read(name):
+        [part] = glob.glob(f"{scratch_dir}/{name}/*.csv")
+        with open(part, newline="") as fh:
+            return list(csv.DictReader(fh))
+
+    hourly = read("mart_hourly_demand")
+    assert [(r["pickup_date"], int(r["pickup_hour"])) for r in hourly] == sorted((r["pickup_date"], int(r["pickup_hour"])) for r in hourly)
+    zone = read("mart_zone_revenue")
+    revenue = [float(r["gross_revenue"]) for r in zone]
+    assert revenue == sorted(revenue, reverse=True)
+    assert all("E" not in r["gross_revenue"] for r in zone)
+    assert len(read("pipeline_run_summary")) == 1
+    _, want = duckdb_rows(f"SELECT count(*) FROM {hourly_from(typed_from('yellow_trips'))}", sf_small)
+    assert counts["mart_hourly_demand"] == len(hourly) == want[0][0]
