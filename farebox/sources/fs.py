@@ -21,20 +21,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _hidden(root: str, path: str) -> bool:
+    """True if any component of ``path`` below ``root`` starts with ``_`` or ``.``.
+
+    Spark's readers skip such files and folders (commit markers, ``_temporary`` and
+    ``.spark-staging-*`` leftovers of a stopped write), and so do these checks.
+    """
+    rest = path[len(root):] if path.startswith(root) else path.rsplit("/", 1)[-1]
+    return any(part.startswith(("_", ".")) for part in rest.split("/") if part)
+
+
 def has_file(spark: SparkSession, root: str, suffix: str = ".parquet", non_empty: bool = True) -> bool:
-    """True if any file under ``root`` (recursively) ends in ``suffix``.
+    """True if any visible file under ``root`` (recursively) ends in ``suffix``.
 
-    Files whose names start with ``_`` or ``.`` (commit markers, checksums) are skipped,
-    as Spark's readers skip them. Listing stops at the first match.
+    Listing stops at the first match.
     """
     fs, p = _fs_and_path(spark, root)
     if not fs.exists(p):
         return False
+    base = str(fs.makeQualified(p).toString())
     files = fs.listFiles(p, True)
     while files.hasNext():
         status = files.next()
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")) or not name.endswith(suffix):
+        path = str(status.getPath().toString())
+        if _hidden(base, path) or not path.endswith(suffix):
             continue
         if not non_empty or status.getLen() > 0:
             return True
@@ -48,19 +58,20 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def data_dirs(spark: SparkSession, root: str, suffix: str = ".parquet") -> list[str]:
-    """Folders under ``root`` (itself included) that directly hold ``suffix`` files, in listing order.
+    """Folders under ``root`` (itself included) that directly hold visible ``suffix`` files.
 
-    Marker and hidden files (names starting with ``_`` or ``.``) are skipped.
+    Hidden files and folders (see :func:`_hidden`) are skipped. Listing order is kept.
     """
     fs, p = _fs_and_path(spark, root)
     if not fs.exists(p):
         return []
+    base = str(fs.makeQualified(p).toString())
     seen: dict[str, None] = {}
     files = fs.listFiles(p, True)
     while files.hasNext():
         path = files.next().getPath()
-        name = path.getName()
-        if name.startswith(("_", ".")) or not name.endswith(suffix):
+        text = str(path.toString())
+        if _hidden(base, text) or not text.endswith(suffix):
             continue
         seen.setdefault(str(path.getParent().toString()), None)
     return list(seen)

@@ -100,6 +100,7 @@ def test_scan_evolving_aligns_names_and_widens(spark, scratch_dir):
 
 def test_read_zone_lookup_from_csv_and_missing(spark, scratch_dir):
     path = f"{scratch_dir}/zones.csv"
+    # Rows made up for the test: a quoted name and an empty zone field.
     with open(path, "w", newline="") as fh:
         w = csv.writer(fh)
         w.writerow(["LocationID", "Borough", "Zone", "service_zone"])
@@ -139,3 +140,18 @@ def test_scan_evolving_reads_a_landed_root_with_drifted_months(spark, scratch_di
     assert dict(landed.dtypes) == dict(direct.dtypes)
     cols = direct.columns
     assert sorted(map(tuple, landed.select(*cols).collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+
+
+def test_leftovers_of_a_stopped_write_are_ignored(spark, scratch_dir):
+    from farebox.sources import fs
+
+    landing.land_all_months(spark, {"yellow": _deliveries(spark)}, scratch_dir)
+    # Made-up leftovers of an interrupted job: uncommitted task output in hidden folders.
+    for hidden in ("_temporary/0/task_1/year=2024/month=09", ".spark-staging-1/year=2024/month=09"):
+        trips(spark, [trip(month=9)]).drop("year", "month").write.parquet(f"{scratch_dir}/yellow/{hidden}")
+    assert not fs.has_file(spark, f"{scratch_dir}/yellow/year=2024/month=09")
+    assert landing.land_month(spark, trips(spark, [trip(month=9)]), scratch_dir, "yellow", 2024, 9).first()["status"] == "written"
+    leaves = fs.data_dirs(spark, f"{scratch_dir}/yellow")
+    assert len(leaves) == 4 and not any("temporary" in d or "staging" in d for d in leaves)
+    assert tables.scan_evolving(spark, [f"{scratch_dir}/yellow"]).count() == 5
+    assert tables.scan_partitioned(spark, f"{scratch_dir}/yellow").count() == 5
