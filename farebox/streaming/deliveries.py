@@ -30,6 +30,22 @@ def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def split_batch(batch: DataFrame, batch_id: int, accepted_path: str, rejected_path: str) -> None:
+    """Split one micro-batch into its accepted and quarantined partitions ``batch_id=<id>``.
+
+    Running it again for the same id replaces that batch's rows, so a replayed batch is
+    written once.
+    """
+    # Both outputs read the batch; keep it for the second write instead of rereading its
+    # files (lost blocks are recomputed from the same files).
+    batch.persist()
+    try:
+        _append_batch(accept_trips(batch), batch_id, accepted_path)
+        _append_batch(quarantine_trips(batch), batch_id, rejected_path)
+    finally:
+        batch.unpersist()
+
+
 def start_contract_split(
     spark: SparkSession,
     landed_root: str,
@@ -52,14 +68,7 @@ def start_contract_split(
     stream = reader.parquet(landed_root)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs read the batch; keep it for the second write instead of rereading
-        # its files (lost blocks are recomputed from the same files).
-        batch.persist()
-        try:
-            _append_batch(accept_trips(batch), batch_id, accepted_path)
-            _append_batch(quarantine_trips(batch), batch_id, rejected_path)
-        finally:
-            batch.unpersist()
+        split_batch(batch, batch_id, accepted_path, rejected_path)
 
     writer = stream.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

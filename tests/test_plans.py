@@ -129,3 +129,21 @@ def test_trip_rows_never_pass_through_one_partition(spark, sf_small):
         n_inputs = int(re.search(r"Input \[(\d+)\]", b).group(1))
         assert n_inputs <= 2, b  # only the per-partition row counts
     assert clean.select(F.max("trip_sk")).first()[0] == clean.count()
+
+
+def test_lookup_beyond_the_bound_is_joined_by_shuffle(spark, sf_small):
+    from farebox.operators.enrich import lookup_both_zones
+    from farebox.plans import jobs
+
+    clean = typed_trips(accept_trips(jobs.yellow(spark, sf_small)))
+    lookup = jobs.zones(spark, sf_small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = zone_revenue(clean, lookup, max_broadcast_rows=10)
+        both_shuffled = lookup_both_zones(clean, lookup, max_broadcast_rows=10)
+        assert "BroadcastHashJoin" not in _formatted(spark, shuffled)
+        assert "BroadcastHashJoin" not in _formatted(spark, both_shuffled)
+        assert sorted(shuffled.collect()) == sorted(zone_revenue(clean, lookup).collect())
+        assert sorted(both_shuffled.collect()) == sorted(lookup_both_zones(clean, lookup).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -24,3 +24,15 @@ def test_stream_picks_up_each_new_month_once(spark, scratch_dir):
     got = sorted(tuple(r) for r in reconcile_stream(spark, landed, acc, rej).collect())
     want = sorted(tuple(r) for r in split_counts(landed, ["year", "month"]).collect())
     assert got == want == [(2024, 1, 2, 1, 1, 0), (2024, 2, 3, 2, 1, 0)]
+
+
+def test_replayed_batch_is_written_once(spark, scratch_dir):
+    from farebox.streaming.deliveries import split_batch, split_totals
+
+    acc, rej = f"{scratch_dir}/accepted", f"{scratch_dir}/rejected"
+    batch = trips(spark, [trip(), trip(fare_amount=-1.0)])
+    split_batch(batch, 0, acc, rej)
+    split_batch(trips(spark, [trip(month=2)]), 1, acc, rej)
+    split_batch(batch, 0, acc, rej)  # the same batch again, as after a failure
+    got = sorted(tuple(r) for r in split_totals(spark, acc, rej).collect())
+    assert got == [(2024, 1, 1, 1), (2024, 2, 1, 0)]
