@@ -200,3 +200,33 @@ def test_fast_units_agree_with_the_decimal_cast(spark):
         )).alias("ratio_ok"),
     )
     assert exact.filter(~F.col("units_ok") | ~F.col("ratio_ok")).count() == 0
+
+
+def test_exact_aggregates_agree_with_python_decimal(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(3)
+    rows = []
+    for g in range(40):
+        for _ in range(rng.randint(1, 60)):
+            rows.append((g, round(rng.uniform(-1000, 1000), rng.choice([0, 1, 2, 3]))))
+    # Ties on purpose: values whose sums and means land exactly on a half cent.
+    rows += [(40, 0.005), (40, 0.0), (41, 1.125), (41, 1.125), (42, -2.345)]
+    df = spark.createDataFrame(rows, "g int, x double").repartition(4)
+    got = {
+        r["g"]: (r["s"], r["m"], r["m4"])
+        for r in df.groupBy("g").agg(
+            exact_sum_rounded("x", 2).alias("s"), exact_mean_rounded("x", 2).alias("m"), exact_mean_rounded("x", 4).alias("m4")
+        ).collect()
+    }
+
+    def half_up(d: Decimal, places: int) -> float:
+        return float(d.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+    by_group: dict[int, list[Decimal]] = {}
+    for g, x in rows:
+        by_group.setdefault(g, []).append(Decimal(repr(x)))
+    for g, values in by_group.items():
+        total = sum(values, Decimal(0))
+        mean = total / len(values)
+        assert got[g] == (half_up(total, 2), half_up(mean, 2), half_up(mean, 4)), g
