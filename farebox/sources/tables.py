@@ -56,7 +56,14 @@ def align_by_name(frames: Sequence[DataFrame], trailing: Iterable[str] = PARTITI
     """
     if not frames:
         raise ValueError("align_by_name needs at least one DataFrame")
-    unioned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    # Match names case-insensitively whatever spark.sql.caseSensitive says: every frame
+    # takes the first-seen spelling of each name before the union.
+    spelling: dict[str, str] = {}
+    for frame in frames:
+        for name in frame.columns:
+            spelling.setdefault(name.lower(), name)
+    renamed = [f.select(*[F.col(f"`{c}`").alias(spelling[c.lower()]) for c in f.columns]) for f in frames]
+    unioned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), renamed)
     trailing_lower = [t.lower() for t in trailing]
     names = unioned.columns
     head = [n for n in names if n.lower() not in trailing_lower]

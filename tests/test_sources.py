@@ -155,3 +155,15 @@ def test_leftovers_of_a_stopped_write_are_ignored(spark, scratch_dir):
     assert len(leaves) == 4 and not any("temporary" in d or "staging" in d for d in leaves)
     assert tables.scan_evolving(spark, [f"{scratch_dir}/yellow"]).count() == 5
     assert tables.scan_partitioned(spark, f"{scratch_dir}/yellow").count() == 5
+
+
+def test_alignment_ignores_case_even_in_case_sensitive_sessions(spark):
+    a = spark.createDataFrame([(1, 1.0, 2024, 1)], "VendorID bigint, Airport_fee double, year int, month int")
+    b = spark.createDataFrame([(2, 2.0, 0.75, 2024, 7)], "vendorid int, airport_fee double, zone_surcharge double, year int, month int")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        out = tables.align_by_name([a, b])
+        assert out.columns == ["VendorID", "Airport_fee", "zone_surcharge", "year", "month"]
+        assert sorted(tuple(r) for r in out.collect()) == [(1, 1.0, None, 2024, 1), (2, 2.0, 0.75, 2024, 7)]
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
