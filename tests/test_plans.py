@@ -147,3 +147,11 @@ def test_lookup_beyond_the_bound_is_joined_by_shuffle(spark, sf_small):
         assert sorted(both_shuffled.collect()) == sorted(lookup_both_zones(clean, lookup).collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_build_fails_when_a_contracted_column_is_missing_everywhere(spark, scratch_dir):
+    trips(spark, PASSING).drop("fare_amount").write.parquet(f"{scratch_dir}/raw")
+    zones(spark).write.parquet(f"{scratch_dir}/zones")
+    layout = layers.Layout(silver="s_nofare", gold="g_nofare", models="m_nofare")
+    with pytest.raises(Exception, match="fare_amount"):
+        layers.build_layers(spark, [f"{scratch_dir}/raw"], f"{scratch_dir}/zones", layout)
