@@ -128,17 +128,28 @@ def airport_flag(raw: DataFrame) -> DataFrame:
     )
 
 
+def _narrow_accepted(accepted: DataFrame) -> DataFrame:
+    """The twelve conformed fields plus the airport flag, which tests raw values."""
+    return accepted.select(*conformed_columns(accepted), airport_flag_column().alias("is_airport_trip"))
+
+
+def _with_derived(narrow: DataFrame) -> DataFrame:
+    """Silver columns from the conformed fields: calendar fields and the minute duration."""
+    keyed = ["trip_sk"] if "trip_sk" in narrow.columns else []
+    return narrow.select(
+        *keyed,
+        "pickup_at",
+        "dropoff_at",
+        *calendar_columns("pickup_at"),
+        *CLEAN_COLUMNS[6:16],
+        minute_boundaries("pickup_at", "dropoff_at").alias("duration_minutes"),
+        "is_airport_trip",
+    )
+
+
 def typed_trips(accepted: DataFrame) -> DataFrame:
     """Accepted raw rows as the seventeen typed silver columns (everything but the key)."""
-    pickup_at, dropoff_at, *measures = conformed_columns(accepted)
-    return accepted.select(
-        pickup_at,
-        dropoff_at,
-        *calendar_columns(PICKUP_TS),
-        *measures,
-        minute_boundaries(PICKUP_TS, DROPOFF_TS).alias("duration_minutes"),
-        airport_flag_column().alias("is_airport_trip"),
-    )
+    return _with_derived(_narrow_accepted(accepted))
 
 
 def trip_keys(accepted_typed: DataFrame) -> DataFrame:
@@ -150,10 +161,12 @@ def clean_trips(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """The silver table: accepted rows, typed, keyed; the eighteen ``CLEAN_COLUMNS``.
 
     No row is removed as a duplicate; duration is 0..360 (0 for a trip inside one clock
-    minute).
+    minute). Only the conformed fields cross the key's range shuffle; calendar fields
+    and the duration are derived from them afterwards, which keeps the shuffled and
+    staged rows about a quarter smaller.
     """
-    typed = typed_trips(accept_trips(raw, rules))
-    return trip_keys(typed).select(*CLEAN_COLUMNS)
+    narrow = _narrow_accepted(accept_trips(raw, rules))
+    return _with_derived(trip_keys(narrow)).select(*CLEAN_COLUMNS)
 
 
 def stage_trips(clean: DataFrame) -> DataFrame:
