@@ -53,3 +53,16 @@ def weekday_name(ts: Column | str) -> Column:
     iso_day = F.dayofweek(calendar_date(ts))  # 1 = Sunday .. 7 = Saturday
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     return F.element_at(names, ((iso_day + 5) % 7 + 1).cast("int"))
+
+
+def wall_clock_from_nanos(nanos: Column | str) -> Column:
+    """A ``timestamp_ntz`` from nanoseconds since 1970-01-01 00:00 on the wall clock.
+
+    Parquet files written with nanosecond timestamps are read as such longs when
+    ``spark.sql.legacy.parquet.nanosAsLong`` is on. Sub-microsecond digits are dropped
+    (floored, also before 1970); adding microseconds to an NTZ value involves no zone.
+    """
+    n = _col(nanos).cast("long")
+    micros = F.call_function("div", n - F.pmod(n, F.lit(1000)), F.lit(1000))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", micros, epoch)

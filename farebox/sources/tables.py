@@ -20,11 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from farebox.functions.clock import wall_clock_from_nanos
 from farebox.sources import fs
 
 # Delivery partition columns, kept last when schemas are aligned.
 PARTITION_COLUMNS = ("year", "month")
 
+# Meter time columns of yellow and green deliveries. Read as longs (nanosecond files
+# under spark.sql.legacy.parquet.nanosAsLong), they are turned back into wall-clock times.
+METER_TIME_COLUMNS = (
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "lpep_pickup_datetime",
+    "lpep_dropoff_datetime",
+)
+
 # Typed columns of the zone lookup.
 ZONE_SCHEMA = StructType(
     [
@@ -93,7 +103,20 @@ def _schema_groups(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list
     return [(members, base) for (_, base), members in groups.items()]
 
 
-def scan_evolving(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _wall_clock_times(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    wanted = {n.lower() for n in names}
+    cols = [
+        wall_clock_from_nanos(F.col(f"`{f.name}`")).alias(f.name)
+        if f.name.lower() in wanted and isinstance(f.dataType, LongType)
+        else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
+def scan_evolving(
+    spark: SparkSession, paths: Sequence[str], time_columns: Iterable[str] = METER_TIME_COLUMNS
+) -> DataFrame:
     """Read Parquet deliveries whose schemas drifted over time as one table.
 
     ``paths`` are tables, files or landed ``year=/month=`` roots; a root is taken apart
@@ -101,6 +124,10 @@ def scan_evolving(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     files with the same schema are read together in one scan; the groups are then
     aligned with :func:`align_by_name`. Only footers and listings are looked at on the
     driver; rows are never touched there.
+
+    Deliveries written with nanosecond timestamps can only be read with
+    ``spark.sql.legacy.parquet.nanosAsLong`` on; their ``time_columns`` then arrive as
+    longs and are turned into ``timestamp_ntz`` before the groups are aligned.
     """
     if not paths:
         raise ValueError("scan_evolving needs at least one path")
@@ -109,7 +136,7 @@ def scan_evolving(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         reader = spark.read.option("pathGlobFilter", "*.parquet")
         if base is not None:
             reader = reader.option("basePath", base)
-        frames.append(reader.parquet(*members))
+        frames.append(_wall_clock_times(reader.parquet(*members), time_columns))
     return align_by_name(frames)
 
 

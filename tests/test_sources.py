@@ -167,3 +167,33 @@ def test_alignment_ignores_case_even_in_case_sensitive_sessions(spark):
         assert sorted(tuple(r) for r in out.collect()) == [(1, 1.0, None, 2024, 1), (2, 2.0, 0.75, 2024, 7)]
     finally:
         spark.conf.set("spark.sql.caseSensitive", "false")
+
+
+def test_nanosecond_deliveries_read_as_wall_clock_times(spark, scratch_dir):
+    from datetime import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # A made-up delivery written with nanosecond timestamps, as pandas writes them.
+    pickups = [datetime(2024, 3, 10, 1, 50, 0, 123456), datetime(1969, 12, 31, 23, 59, 59)]
+    old = pa.table(
+        {
+            "tpep_pickup_datetime": pa.array(pickups, pa.timestamp("ns")),
+            "trip_distance": [1.5, 2.5],
+            "year": pa.array([2024, 2024], pa.int32()),
+            "month": pa.array([3, 3], pa.int32()),
+        }
+    )
+    pq.write_table(old, f"{scratch_dir}/ns.parquet")
+    spark.createDataFrame([(datetime(2024, 4, 1, 8, 0), 3.5, 2024, 4)], "tpep_pickup_datetime timestamp_ntz, trip_distance double, year int, month int").write.parquet(f"{scratch_dir}/us")
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        both = tables.scan_evolving(spark, [f"{scratch_dir}/ns.parquet", f"{scratch_dir}/us"])
+        assert dict(both.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
+        got = sorted(r["tpep_pickup_datetime"] for r in both.collect())
+        assert got == [datetime(1969, 12, 31, 23, 59, 59), datetime(2024, 3, 10, 1, 50, 0, 123456), datetime(2024, 4, 1, 8, 0)]
+    finally:
+        spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
