@@ -24,11 +24,13 @@ from farebox.functions.exact import (
     mean_from_parts,
     mean_of_ratio_rounded,
     merge_exact_parts,
+    ratio_mean_from_parts,
+    ratio_parts,
     rounded_quotient,
     sum_from_parts,
 )
 from farebox.operators.enrich import UNKNOWN
-from farebox.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from farebox.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, stage
 
 HOURLY_KEYS = ["pickup_date", "pickup_hour", "pickup_day_name"]
 ZONE_KEYS = ["pickup_borough", "pickup_zone"]
@@ -240,3 +242,89 @@ def revenue_leaderboard(zone_mart: DataFrame) -> DataFrame:
 def hourly_demand_chronological(hourly_mart: DataFrame) -> DataFrame:
     """Hourly demand rows with ``position`` in (pickup_date, pickup_hour) order."""
     return with_position(hourly_mart, [F.asc("pickup_date"), F.asc("pickup_hour")])
+
+
+# --- the three gold marts from one pass --------------------------------------------
+
+CUBE_KEYS = [*HOURLY_KEYS, "pickup_location_id", "is_airport_trip"]
+_CUBE_MEASURES = ("duration", "distance", "total", "tip", "tip_rate")
+
+
+def trip_cube(clean: DataFrame) -> DataFrame:
+    """Trips pre-aggregated per pickup date, hour, weekday, pickup zone id and airport flag.
+
+    Its size is bounded by calendar hours times zone ids, not by trips. Every measure is
+    kept in mergeable exact parts, so the hourly, zone and airport marts can all be
+    rolled up from it with the same results as from the trips themselves.
+    """
+    return clean.groupBy(*CUBE_KEYS).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("passenger_count").cast("long")).alias("passengers"),
+        *exact_parts("duration_minutes", "duration"),
+        *exact_parts("trip_distance", "distance"),
+        *exact_parts("total_amount", "total"),
+        *exact_parts("tip_amount", "tip"),
+        *ratio_parts("tip_amount", "total_amount", "tip_rate"),
+    )
+
+
+def _merged(cube: DataFrame, by: list, measures: tuple[str, ...] = _CUBE_MEASURES) -> DataFrame:
+    parts = [c for m in measures for c in merge_exact_parts(m)]
+    return cube.groupBy(*by).agg(
+        F.sum("trips").cast("long").alias("trips"), F.sum("passengers").cast("long").alias("passengers"), *parts
+    )
+
+
+def gold_marts(
+    clean: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(hourly demand, zone revenue, airport daily) from one scan of the clean trips.
+
+    The trips are rolled up once into :func:`trip_cube`, which is written as a small
+    Parquet table in the checkpoint folder; the three marts are then rolled up from it.
+    Equal to :func:`hourly_demand`, :func:`zone_revenue` and :func:`airport_daily`.
+    """
+    cube = stage(trip_cube(clean), "cube")
+    hourly = _merged(cube, HOURLY_KEYS).select(
+        *HOURLY_KEYS,
+        "trips",
+        "passengers",
+        mean_from_parts("duration", 2).alias("avg_duration_minutes"),
+        mean_from_parts("distance", 2).alias("avg_trip_distance"),
+        sum_from_parts("total", 2).alias("gross_revenue"),
+    )
+    per_id = _merged(cube, [F.col("pickup_location_id").alias("__id")], ("total", "tip", "distance"))
+    side = bounded_broadcast(
+        zones.select(F.col("LocationID").alias("__id"), F.col("Borough").alias("__b"), F.col("Zone").alias("__z")),
+        max_broadcast_rows,
+    )
+    named = per_id.join(side, "__id", "left").select(
+        F.coalesce(F.col("__b"), F.lit(UNKNOWN)).alias("pickup_borough"),
+        F.coalesce(F.col("__z"), F.lit(UNKNOWN)).alias("pickup_zone"),
+        "*",
+    )
+    zone = (
+        named.groupBy(*ZONE_KEYS)
+        .agg(
+            F.sum("trips").alias("trips"),
+            *merge_exact_parts("total"),
+            *merge_exact_parts("tip"),
+            *merge_exact_parts("distance"),
+        )
+        .select(
+            *ZONE_KEYS,
+            F.col("trips").cast("long").alias("trips"),
+            sum_from_parts("total", 2).alias("gross_revenue"),
+            sum_from_parts("tip", 2).alias("tips"),
+            mean_from_parts("distance", 2).alias("avg_trip_distance"),
+            mean_from_parts("total", 2).alias("avg_ticket"),
+        )
+    )
+    airport = _merged(cube.filter(F.col("is_airport_trip") == 1), ["pickup_date"]).select(
+        "pickup_date",
+        F.col("trips").alias("airport_trips"),
+        sum_from_parts("total", 2).alias("airport_revenue"),
+        ratio_mean_from_parts("tip_rate", 4).alias("avg_tip_rate"),
+        mean_from_parts("duration", 2).alias("avg_duration_minutes"),
+    )
+    return hourly, zone, airport

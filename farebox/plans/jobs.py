@@ -283,12 +283,8 @@ def raw_rows_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gold_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    typed = _accepted_typed(spark, data_dir)
-    return {
-        "gold.mart_hourly_demand": marts.hourly_demand(typed),
-        "gold.mart_zone_revenue": marts.zone_revenue(typed, zones(spark, data_dir)),
-        "gold.mart_airport_trips": marts.airport_daily(typed),
-    }
+    hourly, zone, airport = marts.gold_marts(_accepted_typed(spark, data_dir), zones(spark, data_dir))
+    return {"gold.mart_hourly_demand": hourly, "gold.mart_zone_revenue": zone, "gold.mart_airport_trips": airport}
 
 
 def pickup_zones_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,9 +303,7 @@ def _gates_and_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     raw = yellow(spark, data_dir)
     clean = curate.clean_trips(raw)
     rejected = contract.quarantine_trips(raw)
-    hourly = marts.hourly_demand(clean)
-    zone = marts.zone_revenue(clean, zones(spark, data_dir))
-    airport = marts.airport_daily(clean)
+    hourly, zone, airport = marts.gold_marts(clean, zones(spark, data_dir))
     gates = quality.run_quality_gates(yellow(spark, data_dir), clean, rejected, hourly, zone, airport)
     summary = marts.run_summary(raw, clean, rejected)
     counts = quality.mart_row_counts(
