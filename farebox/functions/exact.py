@@ -230,24 +230,3 @@ def mean_from_parts(prefix: str, places: int) -> Column:
     n = F.col(f"{prefix}_n")
     exact = rounded_quotient(F.col(f"{prefix}_units"), _dec(n), UNIT_SCALE, 0, places)
     return F.when(F.col(f"{prefix}_bad"), F.col(f"{prefix}_plain") / n.cast("double")).otherwise(exact)
-
-
-def ratio_parts(numerator: Column | str, denominator: Column | str, prefix: str) -> list[Column]:
-    """Mergeable parts of the mean of numerator/denominator over non-zero denominators."""
-    num = _col(numerator)
-    den = _col(denominator)
-    units = ratio_units(num, den)
-    return [
-        F.sum(units).alias(f"{prefix}_units"),
-        F.count(units).cast("long").alias(f"{prefix}_n"),
-        F.max(F.when(den != 0, non_finite(num) | non_finite(den))).alias(f"{prefix}_bad"),
-        F.sum(F.try_divide(num, F.when(den != 0, den))).alias(f"{prefix}_plain"),
-    ]
-
-
-def ratio_mean_from_parts(prefix: str, places: int) -> Column:
-    """r<places> of the merged mean of ratios; NULL when no ratio was present."""
-    n = F.col(f"{prefix}_n")
-    exact = rounded_quotient(F.col(f"{prefix}_units"), _dec(n), RATIO_SCALE, 0, places)
-    plain = F.col(f"{prefix}_plain") / n.cast("double")
-    return F.when(F.coalesce(F.col(f"{prefix}_bad"), F.lit(False)), plain).otherwise(exact)

@@ -2,9 +2,7 @@
 
 Each stored layer is written once and read back by name, so later steps (marts,
 gates, exports) scan the stored Parquet instead of re-running the raw-to-silver
-lineage, and the surrogate key is computed exactly once per build. The three gold
-marts are rolled up from one small pre-aggregate, so the clean table is scanned once
-for all of them.
+lineage, and the surrogate key is computed exactly once per build.
 
 Tables live in the session catalog: ``silver.yellow_trips_rejected``,
 ``silver.yellow_trips_clean``, ``gold.mart_hourly_demand``,
@@ -25,9 +23,11 @@ from farebox.operators.curate import clean_trips, stage_trips
 from farebox.operators.enrich import enrich_trips
 from farebox.operators.marts import (
     airport_by_zone,
-    gold_marts,
+    airport_daily,
+    hourly_demand,
     hourly_demand_enriched,
     run_summary,
+    zone_revenue,
     zone_revenue_enriched,
 )
 from farebox.operators.quality import (
@@ -112,11 +112,9 @@ def build_layers(
     raw, zones = read_inputs(spark, raw_paths, zones_path)
     rejected = _store(quarantine_trips(raw), layout.rejected)
     clean = _store(clean_trips(raw), layout.clean)
-    # One scan of the stored clean table feeds all three marts.
-    hourly, zone, airport = gold_marts(clean, zones)
-    _store(hourly, layout.hourly)
-    _store(zone, layout.zone)
-    _store(airport, layout.airport)
+    _store(hourly_demand(clean), layout.hourly)
+    _store(zone_revenue(clean, zones), layout.zone)
+    _store(airport_daily(clean), layout.airport)
     return _store(run_summary(raw, clean, rejected), layout.summary)
 
 

@@ -230,21 +230,3 @@ def test_exact_aggregates_agree_with_python_decimal(spark):
         total = sum(values, Decimal(0))
         mean = total / len(values)
         assert got[g] == (half_up(total, 2), half_up(mean, 2), half_up(mean, 4)), g
-
-
-def test_gold_marts_from_one_pass_equal_the_direct_marts(spark, sf_small, odd_dir):
-    from farebox.operators.marts import gold_marts
-    from farebox.plans import jobs
-
-    for data_dir in (sf_small, odd_dir):
-        clean = _clean_from(jobs.all_yellow(spark, data_dir))
-        lookup = jobs.zones(spark, data_dir)
-        hourly, zone, airport = gold_marts(clean, lookup)
-        assert hourly.columns == hourly_demand(clean).columns
-        assert sorted(hourly.collect()) == sorted(hourly_demand(clean).collect())
-        assert sorted(zone.collect()) == sorted(zone_revenue(clean, lookup).collect())
-        assert sorted(airport.collect()) == sorted(airport_daily(clean).collect())
-
-
-def _clean_from(raw):
-    return typed_trips(accept_trips(raw))
