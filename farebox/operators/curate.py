@@ -153,8 +153,14 @@ def typed_trips(accepted: DataFrame) -> DataFrame:
 
 
 def trip_keys(accepted_typed: DataFrame) -> DataFrame:
-    """``accepted_typed`` plus ``trip_sk``: 1..N in (pickup_at, pickup id, dropoff id) order."""
-    return sequence_numbers(accepted_typed, KEY_ORDER, "trip_sk")
+    """``accepted_typed`` plus ``trip_sk``: 1..N in (pickup_at, pickup id, dropoff id) order.
+
+    Trips tied on those three are ordered by their other columns, so a rerun on the same
+    input gives every distinguishable trip the same key; only exact copies of a row may
+    swap keys, which cannot be told apart.
+    """
+    rest = [c for c in accepted_typed.columns if c not in KEY_ORDER]
+    return sequence_numbers(accepted_typed, [*KEY_ORDER, *rest], "trip_sk")
 
 
 def clean_trips(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:

@@ -155,3 +155,10 @@ def test_int_cast_fails_even_without_ansi(spark):
         assert conform_types(trips(spark, [trip(PULocationID=None)])).first()["pickup_location_id"] is None
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_keys_are_reproducible_for_tied_trips(spark):
+    tied = [trip(fare_amount=float(f), total_amount=float(f) + 5) for f in (9, 3, 7, 5, 1)]
+    first = {r["fare_amount"]: r["trip_sk"] for r in clean_trips(trips(spark, tied, partitions=3)).collect()}
+    again = {r["fare_amount"]: r["trip_sk"] for r in clean_trips(trips(spark, list(reversed(tied)), partitions=2)).collect()}
+    assert first == again == {1.0: 1, 3.0: 2, 5.0: 3, 7.0: 4, 9.0: 5}
