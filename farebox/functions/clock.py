@@ -25,10 +25,15 @@ def clock_minute(ts: Column | str) -> Column:
     """Minutes from 1970-01-01 00:00 to the start of the clock minute holding ``ts``.
 
     Seconds and fractions are dropped, so two readings inside one clock minute share a
-    value. Built from the calendar date, hour and minute only: no zone is involved.
+    value. ``unix_timestamp`` of a ``timestamp_ntz`` reads its wall-clock seconds with no
+    zone involved; it truncates toward zero, so readings before 1970 take the slower
+    path through the calendar date, hour and minute fields, which floors correctly.
     """
-    t = _col(ts)
-    return F.unix_date(t.cast("date")).cast("long") * 1440 + F.hour(t).cast("long") * 60 + F.minute(t).cast("long")
+    t = _col(ts).cast("timestamp_ntz")
+    seconds = F.unix_timestamp(t)
+    fast = F.call_function("div", seconds - F.pmod(seconds, F.lit(60)), F.lit(60))
+    fields = F.unix_date(t.cast("date")).cast("long") * 1440 + F.hour(t).cast("long") * 60 + F.minute(t).cast("long")
+    return F.when(t >= F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), fast).otherwise(fields)
 
 
 def minute_boundaries(start: Column | str, end: Column | str) -> Column:

@@ -29,6 +29,8 @@ from trip_rows import trip, trips
         (datetime(2024, 1, 1, 10, 0, 59), datetime(2024, 1, 1, 16, 1, 0), 361),
         (datetime(2024, 1, 1, 10, 5, 0), datetime(2024, 1, 1, 10, 2, 30), -3),
         (datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1, 0, 0, 1), 1),
+        (datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(1970, 1, 1, 0, 0, 0, 500000), 1),
+        (datetime(1969, 12, 31, 23, 58, 30), datetime(1969, 12, 31, 23, 59, 29), 1),
     ],
 )
 def test_minute_boundaries(spark, start, end, minutes):
