@@ -19,7 +19,7 @@ from farebox.functions.casting import to_int
 from farebox.operators import contract, curate, enrich, feed, marts, quality
 from farebox.operators.keys import sequence_numbers
 from farebox.plans import layers
-from farebox.session import warehouse_dir
+from farebox.session import release_stages, stage_mark, warehouse_dir
 from farebox.sources import landing, tables
 from farebox.sources.catalog import materialize_table
 
@@ -37,6 +37,14 @@ def _stored(df: DataFrame, schema: str, name: str) -> DataFrame:
     return materialize_table(df, schema, name)
 
 
+def _stored_keyed(build, schema: str, name: str) -> DataFrame:
+    """Like :func:`_stored` for a keyed table; its key stage is removed once stored."""
+    mark = stage_mark()
+    stored = materialize_table(build(), schema, name)
+    release_stages(stored.sparkSession, mark)
+    return stored
+
+
 def _settled(df: DataFrame) -> DataFrame:
     """A handful of result rows (a summary, gate or test rows) as a local DataFrame."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
@@ -140,7 +148,7 @@ def trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean yellow trips, stored as ``silver.yellow_trips_clean``."""
-    return _stored(_clean(spark, data_dir), "silver", "yellow_trips_clean")
+    return _stored_keyed(lambda: _clean(spark, data_dir), "silver", "yellow_trips_clean")
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +157,7 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean trips as ``silver.yellow_trips_clean`` and read them back by name."""
-    return materialize_table(_clean(spark, data_dir), "silver", "yellow_trips_clean")
+    return _stored_keyed(lambda: _clean(spark, data_dir), "silver", "yellow_trips_clean")
 
 
 # --- enrichment ------------------------------------------------------------------
@@ -190,7 +198,7 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched yellow trips, stored as ``models.int_trip_enriched``."""
-    return _stored(_enriched(spark, data_dir), "models", "int_trip_enriched")
+    return _stored_keyed(lambda: _enriched(spark, data_dir), "models", "int_trip_enriched")
 
 
 def unresolved_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,7 +441,7 @@ def export_marts(spark: SparkSession, data_dir: str, export_dir: str | None = No
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = materialize_table(curate.clean_trips(all_yellow(spark, data_dir)), "silver", "yellow_trips_clean")
+    clean = _stored_keyed(lambda: curate.clean_trips(all_yellow(spark, data_dir)), "silver", "yellow_trips_clean")
     return layers.build_models(spark, clean, zones(spark, data_dir))
 
 

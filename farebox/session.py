@@ -53,18 +53,42 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a shared folder; reliable checkpoints need it")
 
 
+# Stage folders written by this process, oldest first (see stage_mark / release_stages).
+_STAGED: list[str] = []
+
+
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it.
 
     A written table cuts the lineage like a reliable checkpoint, and being columnar it lets
-    later steps read only the columns they need. The folder is new for every call.
+    later steps read only the columns they need. The folder is new for every call and is
+    recorded, so a job that no longer reads it can remove it with :func:`release_stages`.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/farebox-{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _STAGED.append(path)
     return spark.read.parquet(path)
 
 
+def stage_mark() -> int:
+    """A position in the stage log; stages written after it can be released together."""
+    return len(_STAGED)
+
+
+def release_stages(spark: SparkSession, mark: int) -> None:
+    """Delete the stage folders this process wrote since ``mark``.
+
+    Only for folders no DataFrame still reads, for example once a stored table has
+    replaced the staged rows. Nothing but folders :func:`stage` made is touched.
+    """
+    sc = spark.sparkContext
+    while len(_STAGED) > mark:
+        path = _STAGED.pop()
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 

@@ -155,3 +155,15 @@ def test_build_fails_when_a_contracted_column_is_missing_everywhere(spark, scrat
     layout = layers.Layout(silver="s_nofare", gold="g_nofare", models="m_nofare")
     with pytest.raises(Exception, match="fare_amount"):
         layers.build_layers(spark, [f"{scratch_dir}/raw"], f"{scratch_dir}/zones", layout)
+
+
+def test_build_removes_its_key_stage_after_storing(spark, scratch_dir):
+    from farebox.session import checkpoint_dir
+
+    raw, zpath = _inputs(spark, scratch_dir, PASSING)
+    folder = checkpoint_dir(spark).replace("file:", "")
+    before = {d for d in os.listdir(folder) if d.startswith("farebox-keys-")} if os.path.isdir(folder) else set()
+    layers.build_layers(spark, raw, zpath, layers.Layout(silver="s_stage", gold="g_stage", models="m_stage"))
+    after = {d for d in os.listdir(folder) if d.startswith("farebox-keys-")}
+    assert after <= before
+    assert spark.table("s_stage.yellow_trips_clean").count() == 3
