@@ -16,6 +16,7 @@ from farebox.functions.casting import to_int
 from farebox.functions.clock import calendar_date, clock_hour, minute_boundaries, weekday_name
 from farebox.operators.contract import DROPOFF_TS, PICKUP_TS, Rule, accept_trips
 from farebox.operators.keys import sequence_numbers
+from farebox.workspace import Workspace
 
 # Zones of the two airports, and the rate code of the airport flat fare.
 AIRPORT_ZONES = (132, 138)
@@ -152,7 +153,7 @@ def typed_trips(accepted: DataFrame) -> DataFrame:
     return _with_derived(_narrow_accepted(accepted))
 
 
-def trip_keys(accepted_typed: DataFrame) -> DataFrame:
+def trip_keys(accepted_typed: DataFrame, work: Workspace | None = None) -> DataFrame:
     """``accepted_typed`` plus ``trip_sk``: 1..N in (pickup_at, pickup id, dropoff id) order.
 
     Trips tied on those three are ordered by their other columns, so a rerun on the same
@@ -160,10 +161,10 @@ def trip_keys(accepted_typed: DataFrame) -> DataFrame:
     swap keys, which cannot be told apart.
     """
     rest = [c for c in accepted_typed.columns if c not in KEY_ORDER]
-    return sequence_numbers(accepted_typed, [*KEY_ORDER, *rest], "trip_sk")
+    return sequence_numbers(accepted_typed, [*KEY_ORDER, *rest], "trip_sk", work)
 
 
-def clean_trips(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+def clean_trips(raw: DataFrame, rules: list[Rule] | None = None, work: Workspace | None = None) -> DataFrame:
     """The silver table: accepted rows, typed, keyed; the eighteen ``CLEAN_COLUMNS``.
 
     No row is removed as a duplicate; duration is 0..360 (0 for a trip inside one clock
@@ -172,7 +173,7 @@ def clean_trips(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     staged rows about a quarter smaller.
     """
     narrow = _narrow_accepted(accept_trips(raw, rules))
-    return _with_derived(trip_keys(narrow)).select(*CLEAN_COLUMNS)
+    return _with_derived(trip_keys(narrow, work)).select(*CLEAN_COLUMNS)
 
 
 def stage_trips(clean: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Zone names come from a left join on the lookup id. A missing match or a NULL name
 becomes ``'Unknown'``; an id listed twice in the lookup multiplies the trip's rows, as
-an equi-join does. The lookup is broadcast only after its size has been checked
-(:func:`farebox.session.bounded_broadcast`), so the trip side never shuffles for it.
+an equi-join does. Spark broadcasts the lookup while its bytes lie below the session's
+threshold, so the trip side then does not shuffle for it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.exact import exact_ratio_rounded
 from farebox.operators.curate import CLEAN_COLUMNS
-from farebox.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 UNKNOWN = "Unknown"
 
@@ -49,36 +48,23 @@ def _join_zone(trips: DataFrame, side: DataFrame, id_col: str, prefix: str) -> D
     )
 
 
-def lookup_zone(
-    trips: DataFrame,
-    zones: DataFrame,
-    id_col: str,
-    prefix: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def lookup_zone(trips: DataFrame, zones: DataFrame, id_col: str, prefix: str) -> DataFrame:
     """``trips`` plus ``<prefix>_borough`` and ``<prefix>_zone`` from the lookup.
 
     One output row per lookup match (an unmatched id keeps its single row); names are
-    kept exactly as stored, and a missing match or NULL name becomes 'Unknown'.
+    kept exactly as stored, and a missing match or NULL name becomes 'Unknown'. Spark
+    broadcasts a lookup whose bytes lie below its own threshold, else it shuffles.
     """
-    side = bounded_broadcast(_zone_side(zones, prefix), max_broadcast_rows)
-    return _join_zone(trips, side, id_col, prefix)
+    return _join_zone(trips, _zone_side(zones, prefix), id_col, prefix)
 
 
-def lookup_pickup_zone(clean: DataFrame, zones: DataFrame, **kw) -> DataFrame:
-    return lookup_zone(clean, zones, "pickup_location_id", "pickup", **kw)
+def lookup_pickup_zone(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    return lookup_zone(clean, zones, "pickup_location_id", "pickup")
 
 
-def lookup_both_zones(
-    clean: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Pickup and dropoff names from the same lookup: one row per pair of matches.
-
-    The lookup's size is checked once; both joins then broadcast it (or both shuffle).
-    """
-    checked = bounded_broadcast(zones, max_broadcast_rows)
-    with_pickup = _join_zone(clean, _zone_side(checked, "pickup"), "pickup_location_id", "pickup")
-    return _join_zone(with_pickup, _zone_side(checked, "dropoff"), "dropoff_location_id", "dropoff")
+def lookup_both_zones(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickup and dropoff names from the same lookup: one row per pair of matches."""
+    return lookup_zone(lookup_pickup_zone(clean, zones), zones, "dropoff_location_id", "dropoff")
 
 
 def payment_method(payment_type: Column | str = "payment_type") -> Column:
@@ -93,11 +79,10 @@ def tip_rate(tip: Column | str = "tip_amount", total: Column | str = "total_amou
     return exact_ratio_rounded(tip, total, 4)
 
 
-def enrich_trips(staged: DataFrame, zones: DataFrame, **kw) -> DataFrame:
-    """The 18 staged columns, both zone names, the payment label and the tip rate."""
-    joined = lookup_both_zones(staged, zones, **kw)
-    return joined.select(
-        *CLEAN_COLUMNS,
+def enrich_columns(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """``trips`` with both zone names, the payment label and the tip rate."""
+    return lookup_both_zones(trips, zones).select(
+        *trips.columns,
         "pickup_borough",
         "pickup_zone",
         "dropoff_borough",
@@ -107,6 +92,11 @@ def enrich_trips(staged: DataFrame, zones: DataFrame, **kw) -> DataFrame:
     )
 
 
+def enrich_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """The 18 staged columns, both zone names, the payment label and the tip rate."""
+    return enrich_columns(staged.select(*CLEAN_COLUMNS), zones)
+
+
 def unresolved_zone_ids(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone ids used by clean trips that have no lookup row, per role, with trip counts.
 
@@ -124,7 +114,7 @@ def unresolved_zone_ids(clean: DataFrame, zones: DataFrame) -> DataFrame:
         ).alias("r")
     ).select("r.role", "r.location_id")
     counted = roles.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
-    known = bounded_broadcast(zones.select(F.col("LocationID").alias("location_id")).distinct())
+    known = zones.select(F.col("LocationID").alias("location_id")).distinct()
     return counted.join(known, "location_id", "left_anti").select(
         F.col("role").cast("string"), F.col("location_id").cast("int"), F.col("trips").cast("long")
     )

@@ -9,7 +9,7 @@ scale. Instead:
    partition i then holds only keys below those of partition i+1;
 3. each row's position inside its partition comes from a second
    ``monotonically_increasing_id`` taken after the sort;
-4. the result is written as a Parquet table in the checkpoint folder, so the counts and
+4. the result is written as a Parquet table in the job's workspace, so the counts and
    the numbering read the same rows, also after an executor is lost, and the counts
    read only the partition column;
 5. per-partition row counts (one row per partition) give each partition's offset with
@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.session import stage
+from farebox.workspace import Workspace
 
 _PART = "__seq_part"
 _POS = "__seq_pos"
@@ -38,11 +38,16 @@ _OFFSET = "__seq_offset"
 _PARTITION_SHIFT = 33
 
 
-def sequence_numbers(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+def sequence_numbers(
+    df: DataFrame, order_by: Sequence[Column | str], name: str, work: Workspace | None = None
+) -> DataFrame:
     """``df`` with a bigint column ``name`` numbering all rows 1..N in ``order_by`` order.
 
     ``order_by`` items are ascending with NULLs first unless given as sort Columns.
+    The result reads a table in ``work``; without one, that table stays until the
+    application ends.
     """
+    work = work or Workspace(df.sparkSession, "keys")
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = (
         df.withColumn(_TIE, F.monotonically_increasing_id())
@@ -52,7 +57,7 @@ def sequence_numbers(df: DataFrame, order_by: Sequence[Column | str], name: str)
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), _PARTITION_SHIFT))
         .drop(_TIE)
     )
-    pinned = stage(ranged, "keys")
+    pinned = work.save(ranged, "ranged")
     counts = pinned.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
     # One row per partition: a global window over it is a few thousand rows at most.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -28,7 +28,6 @@ from farebox.functions.exact import (
     sum_from_parts,
 )
 from farebox.operators.enrich import UNKNOWN
-from farebox.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 HOURLY_KEYS = ["pickup_date", "pickup_hour", "pickup_day_name"]
 ZONE_KEYS = ["pickup_borough", "pickup_zone"]
@@ -79,9 +78,7 @@ def hourly_demand_enriched(enriched: DataFrame) -> DataFrame:
     return hourly_demand(enriched)
 
 
-def zone_revenue(
-    clean: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def zone_revenue(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue, tips, mean distance and mean ticket per pickup borough and zone name.
 
     Each trip counts once per lookup row of its pickup id (an id listed twice counts
@@ -94,10 +91,7 @@ def zone_revenue(
         *exact_parts("tip_amount", "tip"),
         *exact_parts("trip_distance", "distance"),
     )
-    side = bounded_broadcast(
-        zones.select(F.col("LocationID").alias("__id"), F.col("Borough").alias("__b"), F.col("Zone").alias("__z")),
-        max_broadcast_rows,
-    )
+    side = zones.select(F.col("LocationID").alias("__id"), F.col("Borough").alias("__b"), F.col("Zone").alias("__z"))
     named = per_id.join(side, "__id", "left").select(
         F.coalesce(F.col("__b"), F.lit(UNKNOWN)).alias("pickup_borough"),
         F.coalesce(F.col("__z"), F.lit(UNKNOWN)).alias("pickup_zone"),

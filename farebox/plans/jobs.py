@@ -19,9 +19,10 @@ from farebox.functions.casting import to_int
 from farebox.operators import contract, curate, enrich, feed, marts, quality
 from farebox.operators.keys import sequence_numbers
 from farebox.plans import layers
-from farebox.session import release_stages, stage_mark, warehouse_dir
+from farebox.session import warehouse_dir
 from farebox.sources import landing, tables
 from farebox.sources.catalog import materialize_table
+from farebox.workspace import Workspace
 
 YELLOW = "yellow_trips"
 YELLOW_DRIFT = "yellow_trips_drift"
@@ -37,12 +38,10 @@ def _stored(df: DataFrame, schema: str, name: str) -> DataFrame:
     return materialize_table(df, schema, name)
 
 
-def _stored_keyed(build, schema: str, name: str) -> DataFrame:
-    """Like :func:`_stored` for a keyed table; its key stage is removed once stored."""
-    mark = stage_mark()
-    stored = materialize_table(build(), schema, name)
-    release_stages(stored.sparkSession, mark)
-    return stored
+def _stored_clean(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """The clean trips of ``raw`` stored as ``silver.yellow_trips_clean``; only that table stays."""
+    with Workspace(spark, "clean") as work:
+        return materialize_table(curate.clean_trips(raw, work=work), "silver", "yellow_trips_clean")
 
 
 def _settled(df: DataFrame) -> DataFrame:
@@ -148,7 +147,7 @@ def trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean yellow trips, stored as ``silver.yellow_trips_clean``."""
-    return _stored_keyed(lambda: _clean(spark, data_dir), "silver", "yellow_trips_clean")
+    return _stored_clean(spark, yellow(spark, data_dir))
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +156,7 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean trips as ``silver.yellow_trips_clean`` and read them back by name."""
-    return _stored_keyed(lambda: _clean(spark, data_dir), "silver", "yellow_trips_clean")
+    return _stored_clean(spark, yellow(spark, data_dir))
 
 
 # --- enrichment ------------------------------------------------------------------
@@ -193,12 +192,15 @@ def lookup_both_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.enrich_trips(curate.stage_trips(_clean(spark, data_dir)), zones(spark, data_dir))
+    """Enriched trips without the surrogate key, which no mart reads: no sort, no stored stage."""
+    return enrich.enrich_columns(_accepted_typed(spark, data_dir), zones(spark, data_dir))
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched yellow trips, stored as ``models.int_trip_enriched``."""
-    return _stored_keyed(lambda: _enriched(spark, data_dir), "models", "int_trip_enriched")
+    with Workspace(spark, "enriched") as work:
+        staged = curate.stage_trips(curate.clean_trips(yellow(spark, data_dir), work=work))
+        return _stored(enrich.enrich_trips(staged, zones(spark, data_dir)), "models", "int_trip_enriched")
 
 
 def unresolved_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,7 +443,7 @@ def export_marts(spark: SparkSession, data_dir: str, export_dir: str | None = No
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _stored_keyed(lambda: curate.clean_trips(all_yellow(spark, data_dir)), "silver", "yellow_trips_clean")
+    clean = _stored_clean(spark, all_yellow(spark, data_dir))
     return layers.build_models(spark, clean, zones(spark, data_dir))
 
 

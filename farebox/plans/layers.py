@@ -37,11 +37,11 @@ from farebox.operators.quality import (
     run_quality_gates,
     write_report_json,
 )
-from farebox.session import release_stages, stage_mark
 from farebox.sources import fs
 from farebox.sources.catalog import materialize_table, materialize_view
 from farebox.sources.export import count_csv_rows, export_csv
 from farebox.sources.tables import read_zone_lookup, scan_evolving
+from farebox.workspace import Workspace
 
 
 @dataclass(frozen=True)
@@ -112,9 +112,8 @@ def build_layers(
     """
     raw, zones = read_inputs(spark, raw_paths, zones_path)
     rejected = _store(quarantine_trips(raw), layout.rejected)
-    mark = stage_mark()
-    clean = _store(clean_trips(raw), layout.clean)
-    release_stages(spark, mark)  # the stored table no longer reads the key's stage
+    with Workspace(spark, "layers") as work:
+        clean = _store(clean_trips(raw, work=work), layout.clean)
     _store(hourly_demand(clean), layout.hourly)
     _store(zone_revenue(clean, zones), layout.zone)
     _store(airport_daily(clean), layout.airport)

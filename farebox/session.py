@@ -1,15 +1,8 @@
-"""Session helpers: a configured SparkSession, the checkpoint folder and size-checked broadcasts."""
+"""Session helpers: a configured SparkSession and its warehouse folder."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup (in rows) that is broadcast to every task; beyond it joins shuffle.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from pyspark.sql import SparkSession
 
 # Settings every job of this library relies on or benefits from.
 RECOMMENDED_CONF = {
@@ -32,72 +25,5 @@ def build_session(app_name: str = "farebox", master: str | None = None, conf: di
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The folder reliable checkpoints go to, taken from the session.
-
-    Uses the SparkContext's checkpoint folder, else ``spark.checkpoint.dir``. Only a
-    local-mode session without either gets a fresh temporary folder; on a cluster the
-    setting must name shared storage, so its absence is an error.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("Set spark.checkpoint.dir to a shared folder; reliable checkpoints need it")
-
-
-# Stage folders written by this process, oldest first (see stage_mark / release_stages).
-_STAGED: list[str] = []
-
-
-def stage(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it.
-
-    A written table cuts the lineage like a reliable checkpoint, and being columnar it lets
-    later steps read only the columns they need. The folder is new for every call and is
-    recorded, so a job that no longer reads it can remove it with :func:`release_stages`.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/farebox-{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    _STAGED.append(path)
-    return spark.read.parquet(path)
-
-
-def stage_mark() -> int:
-    """A position in the stage log; stages written after it can be released together."""
-    return len(_STAGED)
-
-
-def release_stages(spark: SparkSession, mark: int) -> None:
-    """Delete the stage folders this process wrote since ``mark``.
-
-    Only for folders no DataFrame still reads, for example once a stored table has
-    replaced the staged rows. Nothing but folders :func:`stage` made is touched.
-    """
-    sc = spark.sparkContext
-    while len(_STAGED) > mark:
-        path = _STAGED.pop()
-        jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-        jpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows. A side beyond the bound is left to a
-    shuffle join, where adaptive execution splits skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.session import warehouse_dir
+
 
 def ensure_schema(spark: SparkSession, schema: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
@@ -12,13 +16,19 @@ def ensure_schema(spark: SparkSession, schema: str) -> None:
 def materialize_table(df: DataFrame, schema: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Store ``df`` as ``schema.name``, replacing any earlier table of that name; read it back.
 
-    The schema is created if absent. An earlier table is replaced whatever its schema,
-    so storing twice leaves one copy.
+    Every version is written to a folder of its own, and the name is pointed at it only
+    once it is complete. A failed write so leaves the earlier table in place, readers of
+    that table keep their files, and any application on the warehouse can replace it,
+    whether or not its catalog knows the earlier version. Superseded folders are left to
+    the warehouse's own retention.
     """
     spark = df.sparkSession
     ensure_schema(spark, schema)
     full = f"`{schema}`.`{name}`"
-    df.write.mode("overwrite").format(fmt).saveAsTable(full)
+    location = f"{warehouse_dir(spark)}/{schema}.db/{name}-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(location)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.catalog.createTable(f"{schema}.{name}", path=location, source=fmt)
     return spark.table(full)
 
 

@@ -131,20 +131,19 @@ def test_trip_rows_never_pass_through_one_partition(spark, sf_small):
     assert clean.select(F.max("trip_sk")).first()[0] == clean.count()
 
 
-def test_lookup_beyond_the_bound_is_joined_by_shuffle(spark, sf_small):
+def test_lookup_beyond_the_session_threshold_is_joined_by_shuffle(spark, sf_small):
     from farebox.operators.enrich import lookup_both_zones
     from farebox.plans import jobs
 
     clean = typed_trips(accept_trips(jobs.yellow(spark, sf_small)))
     lookup = jobs.zones(spark, sf_small)
+    expected = sorted(zone_revenue(clean, lookup).collect()), sorted(lookup_both_zones(clean, lookup).collect())
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = zone_revenue(clean, lookup, max_broadcast_rows=10)
-        both_shuffled = lookup_both_zones(clean, lookup, max_broadcast_rows=10)
+        shuffled, both = zone_revenue(clean, lookup), lookup_both_zones(clean, lookup)
         assert "BroadcastHashJoin" not in _formatted(spark, shuffled)
-        assert "BroadcastHashJoin" not in _formatted(spark, both_shuffled)
-        assert sorted(shuffled.collect()) == sorted(zone_revenue(clean, lookup).collect())
-        assert sorted(both_shuffled.collect()) == sorted(lookup_both_zones(clean, lookup).collect())
+        assert "BroadcastHashJoin" not in _formatted(spark, both)
+        assert (sorted(shuffled.collect()), sorted(both.collect())) == expected
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -157,13 +156,12 @@ def test_build_fails_when_a_contracted_column_is_missing_everywhere(spark, scrat
         layers.build_layers(spark, [f"{scratch_dir}/raw"], f"{scratch_dir}/zones", layout)
 
 
-def test_build_removes_its_key_stage_after_storing(spark, scratch_dir):
-    from farebox.session import checkpoint_dir
+def test_build_removes_its_workspace_after_storing(spark, scratch_dir):
+    from farebox.workspace import work_root
 
     raw, zpath = _inputs(spark, scratch_dir, PASSING)
-    folder = checkpoint_dir(spark).replace("file:", "")
-    before = {d for d in os.listdir(folder) if d.startswith("farebox-keys-")} if os.path.isdir(folder) else set()
+    folder = work_root(spark).replace("file:", "")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     layers.build_layers(spark, raw, zpath, layers.Layout(silver="s_stage", gold="g_stage", models="m_stage"))
-    after = {d for d in os.listdir(folder) if d.startswith("farebox-keys-")}
-    assert after <= before
+    assert set(os.listdir(folder)) <= before
     assert spark.table("s_stage.yellow_trips_clean").count() == 3
