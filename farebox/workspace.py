@@ -56,3 +56,8 @@ class Workspace:
 
     def __exit__(self, *_) -> None:
         self.close()
+
+
+def settled(df: DataFrame, label: str = "result") -> DataFrame:
+    """``df`` computed now and stored on its own, so that the tables it was made from can go."""
+    return Workspace(df.sparkSession, label).save(df, label)
