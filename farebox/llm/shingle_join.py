@@ -3,17 +3,17 @@
 Two documents link when ``100 * |A and B| >= percent * |A or B|`` for their sets of word
 shingles. The global order of shingles (by hash) is cut into fragments:
 
-1. Linked sets differ in a bounded number D of shingles. With more than D fragments, at
-   least one fragment is the same in both, so documents are candidates when they share
-   the contents of a whole fragment. Passages that unrelated documents share do not fill a
-   fragment, so they create no candidates.
-2. Candidates form families, found as connected components. Inside a family the shared
-   shingles of all pairs are counted fragment by fragment, and the partial counts are
-   summed per pair. That gives every link exactly.
-
-Equal sets are one node from the start, and repeated fragments are merged before the
-shuffle. A family beyond ``block_shingles`` is cut into blocks, and every two blocks meet in
-a task of their own. Links leave a task as one row per document, never as pairs.
+1. Linked sets differ in a bounded number of shingles, and each of those spoils at most one
+   fragment. With more fragments than that, a certain number of them are the same in both.
+   Only documents with as many fragments in common with others stay in the race, so shared
+   passages alone do not make candidates.
+2. Documents that share a fragment meet in the group of its centre, the least of its owners.
+   There the shared shingles of all pairs are counted fragment by fragment, and the partial
+   counts are summed per pair. That gives every link exactly.
+
+Equal sets are one node from the start. A group beyond ``block_shingles`` is cut into blocks,
+and every two blocks meet in a task of their own. Links leave a task as one row per document,
+never as pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ from farebox.workspace import Workspace, settled
 # A set weighs as many shingles more in its block, which bounds the pairs counted in a task.
 SET_COST = 2048
 
+# One fragment in so many is spare: it raises the number that linked sets have in common.
+SPARE = 8
+
 # Columns of the shingle-by-document matrix that are counted at once.
 FRAGMENT_COLUMNS = 2048
 
@@ -59,30 +62,33 @@ def _cuts(fragments: int) -> np.ndarray:
     return np.array([(1 << 64) * k // fragments for k in range(1, fragments)], dtype=np.uint64)
 
 
-def fragment_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each fragment of a sorted, non-empty set that may decide a link.
+def fragment_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each fragment of a sorted, non-empty set, and how many of its kind a link needs.
 
     A set near the end of its size class also takes the fragments of the next class, where
-    its larger partners are.
+    its larger partners are. The second array holds ``class * 2^32 + needed``: with fewer
+    fragments of the class in common with others, the set cannot link there.
     """
     size = len(shingles)
     own = int(np.searchsorted(SIZE_CLASSES, size, "right")) - 1
     largest = size * 100 // percent
     totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
-    found = []
+    signatures, needs = [], []
     for cls in (own, own + 1):
         if cls > own and largest < SIZE_CLASSES[cls]:
             break
         end = int(SIZE_CLASSES[cls + 1])
         fragments = most_differences(2 * (end - 1), percent) + 1
+        fragments += fragments // SPARE
         at = np.concatenate([[0], np.searchsorted(shingles, _cuts(fragments)), [size]])
         salt = np.arange(fragments, dtype=np.uint64) + np.uint64(cls << 40)
         hashes = mixed(totals[at[1:]] - totals[at[:-1]] + mixed(salt))
         # Empty fragments match everywhere. They count only where no other is sure to match.
         filled = at[1:] > at[:-1]
-        spoiled = most_differences(size + min(largest, end - 1), percent)
-        found.append(hashes[filled] if filled.sum() > spoiled else hashes)
-    return np.concatenate(found)
+        needed = int(filled.sum()) - most_differences(size + min(largest, end - 1), percent)
+        signatures.append(hashes[filled] if needed > 0 else hashes)
+        needs.append(np.full(len(signatures[-1]), (cls << 32) + max(needed, 1)))
+    return np.concatenate(signatures), np.concatenate(needs)
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -108,33 +114,72 @@ def shingle_profiles(docs: DataFrame, words: int) -> DataFrame:
     return named.mapInArrow(profile, "doc_id long, n_shingles long, set_key long")
 
 
-def _candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(node, low)`` that join all documents sharing a fragment, directly or by others."""
+def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(node, centres)``: the groups in which a set meets all sets that it may link with."""
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, nodes, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
+            found, needs, nodes, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], set()
             for _, shingles in shingle_sets(batch.column("text"), words):
                 if len(shingles) and (key := _set_key(shingles)) not in seen:
                     seen.add(key)
-                    found.append(fragment_signatures(shingles, percent))
-                    nodes.append(np.full(len(found[-1]), key))
-            signature, node = np.concatenate(found), np.concatenate(nodes)
-            # Within a batch a repeated fragment links to its first owner, and only that goes on.
-            _, first, which = np.unique(signature, return_index=True, return_inverse=True)
-            peer = node[first[which]]
-            repeated = first[which] != np.arange(len(node))
-            spread = mixed(signature + mixed(node.view(np.uint64)))
-            out = np.where(repeated, spread, signature).view(np.int64)
-            keep = ~repeated | (peer != node)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out[keep]), pa.array(node[keep]), pa.array(peer[keep], mask=~repeated[keep])],
-                ["signature", "node", "peer"],
-            )
+                    own, needed = fragment_signatures(shingles, percent)
+                    found.append(own)
+                    needs.append(needed)
+                    nodes.append(np.full(len(own), key))
+            columns = [np.concatenate(found).view(np.int64), np.concatenate(nodes), np.concatenate(needs)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "node", "need"])
+
+    rows = docs.where("doc_id is not null").select("text").mapInArrow(
+        signatures, "signature long, node long, need long"
+    )
+    # Sorted by node, equal sets of several batches follow each other. The least and the
+    # greatest node are running values, so a fragment with very many owners is no burden.
+    owners = Window.partitionBy("signature")
+    shared = rows.select(
+        "node",
+        "need",
+        F.min("node").over(owners.orderBy("node")).alias("centre"),
+        F.max("node").over(owners.orderBy(F.desc("node"))).alias("last"),
+        "signature",
+    ).where("centre != last")
+    return (
+        shared.groupBy("node", "need")
+        .agg(F.count_distinct("signature").alias("common"), F.collect_set("centre").alias("centres"))
+        .where(F.col("common") >= F.col("need").bitwiseAND(F.lit(0xFFFFFFFF)))
+        .groupBy("node")
+        .agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+    )
+
+
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents in ``members`` and a few more.
+
+    Most documents have no family, so their texts should not be shuffled to find that out.
+    A bitmap of hashed ids, at most 16 MB whatever the input, lets nearly only members pass.
+    """
+    size = 1 << min(max((16 * members.count()).bit_length(), 16), 27)
+
+    def places(ids: pa.Array) -> np.ndarray:
+        return mixed(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) & np.uint64(size - 1)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = places(batch.column("doc_id"))
+            bits = (np.uint64(1) << (at & np.uint64(63))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(bits)], ["word", "bits"])
 
-    rows = docs.where("doc_id is not null").select("text").mapInArrow(signatures, "signature long, node long, peer long")
-    low = F.coalesce("peer", F.min("node").over(Window.partitionBy("signature")))
-    return rows.select("node", low.alias("low")).where("node != low").distinct()
+    marked = members.select("doc_id").mapInArrow(mark, "word long, bits long")
+    bitmap = np.zeros(size // 64, dtype=np.uint64)
+    for word, bits in marked.groupBy("word").agg(F.bit_or("bits")).toLocalIterator():
+        bitmap[word] = np.int64(bits).view(np.uint64)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = places(batch.column("doc_id"))
+            yield batch.filter(pa.array(bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1))
+
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(keep, "doc_id long, text string")
 
 
 def _family_links(percent: int):
@@ -162,10 +207,17 @@ def _family_links(percent: int):
         common = common.astype(np.int64)
         linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
         np.fill_diagonal(linked, False)
-        first, second = rows["first"].iat[0], rows["second"].iat[0]
+        centre, first, second = (rows[name].iat[0] for name in ("centre", "first", "second"))
         if first != second:  # pairs inside a block are found where the block meets itself
             block = rows["block"].to_numpy()
             linked &= block[:, None] != block[None, :]
+        # A pair with several centres in common is counted at the least of them.
+        earlier = [[other for other in centres if other < centre] for centres in rows["centres"]]
+        places = {other: place for place, other in enumerate(sorted({other for own in earlier for other in own}))}
+        met = np.zeros((count, len(places)), dtype=np.float32)
+        for row, own in enumerate(earlier):
+            met[row, [places[other] for other in own]] = 1
+        counted = linked & (met @ met.T == 0)
         label = np.arange(count)
         while True:
             lower = np.minimum(label, np.where(linked, label[None, :], count).min(axis=1))
@@ -174,7 +226,7 @@ def _family_links(percent: int):
                 break
             label = lower
         node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        return pd.DataFrame({"node": node, "low": node[label], "links": linked.astype(np.int64) @ copies})
+        return pd.DataFrame({"node": node, "low": node[label], "links": counted.astype(np.int64) @ copies})
 
     return links
 
@@ -202,10 +254,10 @@ def _classes(docs: DataFrame, words: int, percent: int, block_shingles: int, wor
     sets = profiles.where("set_key is not null").groupBy(F.col("set_key").alias("node")).agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.count(F.lit(1)).alias("copies")
     )
-    families = connected_components(_candidate_links(docs, words, percent), work)
-    members = work.save(families.join(sets, "node"), "members")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.col("size") + SET_COST) / block_shingles).alias("blocks"))
-    members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    members = work.save(_candidates(docs, words, percent).join(sets, "node"), "members")
+    weights = members.select(F.explode("centres").alias("centre"), (F.col("size") + SET_COST).alias("weight"))
+    blocks = weights.groupBy("centre").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
+    blocks = work.save(blocks.where("blocks > 1"), "blocks")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,16 +265,18 @@ def _classes(docs: DataFrame, words: int, percent: int, block_shingles: int, wor
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), shingles], [*kept, "shingles"])
 
-    texts = docs.select("doc_id", "text").join(members, "doc_id").select(
-        "component", "blocks", "block", "node", "copies", "text"
-    )
+    texts = _texts_of(docs, members).join(members, "doc_id").select("node", "copies", "centres", "text")
+    one = F.lit(1).cast("long")
     meetings = (
-        texts.mapInArrow(sets_of, "component long, blocks long, block long, node long, copies long, shingles binary")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        texts.mapInArrow(sets_of, "node long, copies long, centres array<long>, shingles binary")
+        .withColumn("centre", F.explode("centres"))
+        .join(blocks, "centre", "left")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.coalesce("blocks", one)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", one) - 1)))
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     )
     found = work.save(
-        meetings.groupBy("component", "first", "second").applyInPandas(
+        meetings.groupBy("centre", "first", "second").applyInPandas(
             _family_links(percent), "node long, low long, links long"
         ),
         "links",
