@@ -104,6 +104,9 @@ class _PageLines(HTMLParser):
 
 def main_text(html: str) -> str:
     """The page's article as one string: lines in page order, joined by single spaces."""
+    tail = html.rfind("<")
+    if tail >= 0 and ">" not in html[tail:] and (html[tail + 1 : tail + 2].isalpha() or html[tail + 1 : tail + 2] == "/"):
+        html = html[:tail]  # the page was cut off inside a tag
     page = _PageLines()
     page.feed(html)
     page.close()

@@ -103,7 +103,7 @@ class LineChain:
     level: float = 0.0
 
     def features(self, measures: np.ndarray) -> np.ndarray:
-        above = (measures[:, :, None] > self.steps).reshape(len(measures), -1)
+        above = (measures[:, :, None] > self.steps).reshape(len(measures), self.steps.size)
         return np.hstack([above, np.ones((len(measures), 1))]).astype(np.float32)
 
     def marginals(self, scores: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from farebox.workspace import Workspace, settled
 WINDOW, STRIDE = 64, 32  # words in a passage, and between the starts of passages
 LATENT_DIMENSIONS = 256
 NEAR = 0.45  # cosine from which a passage is a candidate
-COPIED, PARAPHRASED, ANSWERED = 0.8, 0.5, 0.6  # shares of the item's words, and of its answer
+COPIED, PARAPHRASED, ANSWERED = 0.8, 0.5, 0.4  # shares of the item's words, and of its answer
 ANSWER_WORDS = 5
 
 # Words in more than this share of documents tell nothing about an item ...

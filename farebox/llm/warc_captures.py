@@ -44,15 +44,19 @@ _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def base32_sha1(text: Column) -> Column:
     """SHA-1 of the text's UTF-8 bytes in upper-case base32, as WARC digests are written."""
-    digest = F.sha1(text.cast("binary"))
-    letters = []
-    for part in range(8):  # five hexadecimal digits make four letters
-        bits = F.conv(F.substring(digest, 5 * part + 1, 5), 16, 10).cast("int")
-        letters += [
-            F.substring(F.lit(_BASE32), F.shiftright(bits, shift).bitwiseAND(F.lit(31)) + 1, F.lit(1))
-            for shift in (15, 10, 5, 0)
-        ]
-    return F.concat(*letters)
+
+    def letters(digest: Column) -> Column:
+        found = []
+        for part in range(8):  # five hexadecimal digits make four letters
+            bits = F.conv(F.substring(digest, 5 * part + 1, 5), 16, 10).cast("int")
+            found += [
+                F.substring(F.lit(_BASE32), F.shiftright(bits, shift).bitwiseAND(F.lit(31)) + 1, F.lit(1))
+                for shift in (15, 10, 5, 0)
+            ]
+        return F.concat(*found)
+
+    # As an array's element the digest is computed once, not for every letter.
+    return F.transform(F.array(F.sha1(text.cast("binary"))), letters)[0]
 
 
 def _record_id(kind: str, page_id: Column) -> Column:
