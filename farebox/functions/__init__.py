@@ -13,7 +13,6 @@ from farebox.functions.exact import (
     exact_mean_rounded,
     exact_ratio_rounded,
     exact_sum_rounded,
-    exact_units,
     mean_of_ratio_rounded,
     round_half_away,
 )
@@ -26,7 +25,6 @@ __all__ = [
     "exact_mean_rounded",
     "exact_ratio_rounded",
     "exact_sum_rounded",
-    "exact_units",
     "mean_of_ratio_rounded",
     "minute_boundaries",
     "round_half_away",

@@ -4,13 +4,16 @@ Money, distance and rate columns arrive as doubles. Summing doubles gives a resu
 that depends on row order (and so on partitioning), and rounding a double such as
 1.005 to two places gives 1.0 because the stored binary value lies just below the
 tie. Published marts must not change when a cluster re-partitions the data, so every
-rounded measure here is computed exactly:
+rounded measure here is computed on decimals:
 
-* each double is taken as its shortest decimal form (Spark's double-to-decimal cast
-  does that) and turned into an integer count of 10^-scale units, ``decimal(38, 0)``;
-* units are summed as ``decimal(38, 0)``, which is exact and order independent;
-* a sum, mean or ratio is rounded to ``places`` with integer arithmetic, halves away
-  from zero, and only then converted to a double.
+* each double is taken as its shortest decimal form, which Spark's double-to-decimal
+  cast gives;
+* a value that is a whole number of 10^-6 units, as dollars, miles and rates are, adds to
+  a sum of units. That sum is exact, independent of order, and runs on 64-bit integers;
+* whatever such units cannot hold adds to a second, wider decimal sum. Which of the two a
+  value joins depends only on whether its units give back the value itself;
+* the two sums are joined and rounded once, halves away from zero, and only then become a
+  double.
 
 Everything is a built-in Column expression, so it stays inside whole-stage codegen and
 aggregates partially on the map side like any ``sum``.
@@ -21,88 +24,75 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept from each input value. Inputs are dollars and miles with two
-# decimals and rates with four, so six leaves headroom while a decimal(38, 0) sum still
-# holds 32 integer digits.
+# Units are millionths: inputs are dollars and miles with two decimals, rates with four.
 UNIT_SCALE = 6
+UNITS = float(10**UNIT_SCALE)
 
-# Places kept for a per-row quotient that is averaged before rounding (a mean of
-# unrounded tip rates); the mean's error stays below 10^-18.
-RATIO_SCALE = 18
+# Units beyond 2^53 have no exact double, so they cannot give back their value.
+MOST_UNITS = float(2**53)
+
+# The wider sum: 20 digits before the point and 18 after it.
+WIDE = "decimal(38,18)"
+WIDE_SCALE = 18
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _dec(c: Column) -> Column:
-    return c.cast("decimal(38,0)")
+def non_finite(c: Column | str) -> Column:
+    """True for NaN and +/-infinity, false otherwise (NULL stays NULL)."""
+    x = _col(c)
+    return F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
 
 
-def _pow10(n: int) -> Column:
-    return F.lit(10**n).cast("decimal(38,0)")
+def _units(x: Column) -> Column:
+    """The value in millionths, rounded to a whole number."""
+    return F.rint(x.cast("double") * UNITS)
 
 
-# Magnitude below which a double's units are recovered with 64-bit arithmetic:
-# rint(x * 10^6) equals the decimal cast for every |x| < 2e9 with at most six decimals
-# (the product's error stays far below half a unit). Larger values take the decimal
-# cast, which is exact but goes through BigDecimal per row.
-FAST_LIMIT = 2e9
+def _holds(x: Column) -> Column:
+    """True if the value is exactly its whole number of units."""
+    units = _units(x)
+    return (F.abs(units) <= MOST_UNITS) & (units / UNITS == x.cast("double"))
 
 
-def exact_units(c: Column | str, scale: int = UNIT_SCALE) -> Column:
-    """The value as an exact integer count of 10^-scale units, decimal(38, 0).
-
-    NULL, NaN and infinities give NULL; callers that must propagate NaN check
-    :func:`non_finite` separately.
-    """
-    x = _col(c)
-    decimal_path = _dec(x.cast(f"decimal(38,{scale})") * _pow10(scale))
-    if scale != UNIT_SCALE:
-        return decimal_path
-    fast = F.rint(x.cast("double") * float(10**scale)).cast("long").cast("decimal(38,0)")
-    return F.when(F.abs(x) < FAST_LIMIT, fast).otherwise(decimal_path)
+def _finite(x: Column) -> Column:
+    return F.when(~non_finite(x.cast("double")), x)
 
 
-def _long_units(x: Column) -> Column:
-    return F.rint(x.cast("double") * float(10**UNIT_SCALE)).cast("long")
+def unit_sum(c: Column | str) -> Column:
+    """Aggregate: the sum of all values that are whole units, as a count of units."""
+    x = _finite(_col(c))
+    return F.coalesce(F.sum(F.when(_holds(x), _units(x).cast("long").cast("decimal(20,0)"))), F.lit(0).cast("decimal(30,0)"))
 
 
-def non_finite(c: Column | str) -> Column:
-    """True for NaN and +/-infinity, false otherwise (NULL stays NULL)."""
-    x = _col(c)
-    return F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
+def rest_sum(c: Column | str) -> Column:
+    """Aggregate: the sum of all other finite values, to 18 places."""
+    x = _finite(_col(c))
+    return F.coalesce(F.sum(F.when(~_holds(x), x.cast(WIDE))), F.lit(0).cast(WIDE))
 
 
-def _rounded_integer_quotient(num: Column, den: Column) -> Column:
-    """round_half_away(num / den) for decimal(38, 0) integers; NULL when den is 0 or NULL."""
-    two = _pow10(0) * 2
-    magnitude = F.call_function("div", _dec(two * F.abs(num) + F.abs(den)), _dec(two * F.abs(den)))
-    negative = (num < 0) != (den < 0)
-    signed = F.when(negative & (magnitude != 0), -magnitude).otherwise(magnitude)
-    return F.when(den.isNull() | (den == 0) | num.isNull(), F.lit(None).cast("long")).otherwise(signed)
+def _total(units: Column, rest: Column) -> Column:
+    """Both sums joined: units have six places, so nothing is lost at eighteen."""
+    return (units.cast("decimal(26,0)").cast(WIDE) * F.lit("0.000001").cast("decimal(7,6)")).cast(WIDE) + rest.cast(WIDE)
 
 
-def quotient_units(num: Column, den: Column, num_scale: int, den_scale: int, scale: int) -> Column:
-    """(num·10^-num_scale) / (den·10^-den_scale) as 10^-scale units, rounded half away.
+def _rounded(value: Column, places: int) -> Column:
+    return F.round(value, places).cast("double")
 
-    ``num`` and ``den`` are decimal(38, 0) unit counts. Returns a long, or NULL when the
-    denominator is zero or NULL.
-    """
-    shift = scale + den_scale - num_scale
-    n = _dec(num)
-    d = _dec(den)
-    if shift >= 0:
-        n = _dec(n * _pow10(shift))
-    else:
-        d = _dec(d * _pow10(-shift))
-    return _rounded_integer_quotient(n, d)
 
+def _mean(total: Column, count: Column, places: int) -> Column:
+    """total / count rounded half away from zero, decided on the remainder and not on a cut quotient.
 
-def rounded_quotient(num: Column, den: Column, num_scale: int, den_scale: int, places: int) -> Column:
-    """Like :func:`quotient_units`, returned as a double with ``places`` decimals."""
-    q = quotient_units(num, den, num_scale, den_scale, places)
-    return q.cast("double") / F.lit(float(10**places))
+    ``floor(|total| * 10^places / count + 1/2)`` is taken in whole numbers of 10^-18.
+    """
+    scaled = (F.abs(total) * F.lit(2 * 10**places).cast("decimal(8,0)")).cast(WIDE) + count.cast("decimal(18,0)")
+    whole = F.floor(F.try_divide(scaled, (count * 2).cast("decimal(18,0)")))
+    # The division above is rounded at its last place, which may reach the next whole number too early.
+    early = whole * (count * 2).cast("decimal(18,0)") > scaled
+    exact = (whole - F.when(early, 1).otherwise(0)).cast("double") / F.lit(float(10**places))
+    return F.when((total < 0) & (exact != 0), -exact).otherwise(exact)
 
 
 def exact_sum_rounded(c: Column | str, places: int) -> Column:
@@ -112,72 +102,46 @@ def exact_sum_rounded(c: Column | str, places: int) -> Column:
     (NaN or infinite), as an exact sum of such values would be.
     """
     x = _col(c)
-    exact = rounded_quotient(F.sum(exact_units(x)), _pow10(0), UNIT_SCALE, 0, places)
+    exact = F.when(F.count(x) > 0, _rounded(_total(unit_sum(x), rest_sum(x)), places))
     return F.when(F.max(non_finite(x)), F.sum(x)).otherwise(exact)
 
 
 def exact_mean_rounded(c: Column | str, places: int) -> Column:
     """Aggregate: r<places>(mean of the non-NULL values of c); NULL when none is present."""
     x = _col(c)
-    exact = rounded_quotient(F.sum(exact_units(x)), _dec(F.count(x)), UNIT_SCALE, 0, places)
+    exact = F.when(F.count(x) > 0, _mean(_total(unit_sum(x), rest_sum(x)), F.count(x), places))
     return F.when(F.max(non_finite(x)), F.avg(x)).otherwise(exact)
 
 
-# Operands below this magnitude are divided in 64-bit integers (units times 10^places
-# stays below 2^53); larger ones take the decimal path.
-RATIO_FAST_LIMIT = 1e6
-
-
 def exact_ratio_rounded(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """Row-level r<places>(numerator / denominator); NULL when the denominator is 0 or NULL.
 
-    Both operands are taken as their shortest decimal forms and divided exactly, so the
-    rounding sees the true quotient rather than a binary approximation of it.
+    Whole units are divided as 64-bit integers, which decides every tie exactly; all other
+    operands are divided as doubles, whose ratio has no decimal ties to lose.
     """
-    num = _col(numerator)
-    den = _col(denominator)
-    n = _long_units(num) * (10**places)
-    d = _long_units(den)
-    magnitude = F.call_function("div", 2 * F.abs(n) + F.abs(d), 2 * F.abs(d))
+    num, den = _col(numerator), _col(denominator)
+    whole = _holds(num) & _holds(den) & (F.abs(_units(num)) < 2.0**62 / (2 * 10**places))
+    n, d = _units(num).cast("long") * (10**places), _units(den).cast("long")
+    magnitude = F.call_function("div", 2 * F.abs(n) + F.abs(d), 2 * F.abs(d)).cast("double") / F.lit(float(10**places))
     signed = F.when(((n < 0) != (d < 0)) & (magnitude != 0), -magnitude).otherwise(magnitude)
-    fast = signed.cast("double") / F.lit(float(10**places))
-    exact = rounded_quotient(exact_units(num), exact_units(den), UNIT_SCALE, UNIT_SCALE, places)
-    plain = F.try_divide(num, den)
-    small = (F.abs(num) < RATIO_FAST_LIMIT) & (F.abs(den) < RATIO_FAST_LIMIT)
     return (
-        F.when(den.isNull() | (den == 0), F.lit(None).cast("double"))
-        .when(non_finite(num) | non_finite(den), plain)
-        .when(small, fast)
-        .otherwise(exact)
+        F.when(den.isNull() | num.isNull() | (den == 0), F.lit(None).cast("double"))
+        .when(whole, signed)
+        .otherwise(F.round(F.try_divide(num, den), places))
     )
 
 
-def ratio_units(numerator: Column | str, denominator: Column | str, scale: int = RATIO_SCALE) -> Column:
-    """Row-level numerator / denominator as 10^-scale units (a long-valued decimal).
-
-    NULL when the denominator is 0 or NULL. Used to average unrounded ratios exactly
-    enough that the final rounding is decided by the true mean.
-    """
-    num = _col(numerator)
-    den = _col(denominator)
-    q = quotient_units(exact_units(num), exact_units(den), UNIT_SCALE, UNIT_SCALE, scale)
-    return F.when(den.isNull() | (den == 0), F.lit(None).cast("decimal(38,0)")).otherwise(_dec(q))
-
-
 def mean_of_ratio_rounded(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """Aggregate: r<places>(mean of numerator/denominator over rows with a non-zero denominator).
 
     Rows whose denominator is 0 or NULL are left out of the mean; NULL when none remain.
+    Each quotient is kept to 18 places, so their sum does not depend on the order of rows.
     """
-    num = _col(numerator)
-    den = _col(denominator)
-    units = ratio_units(num, den)
-    total = F.sum(units)
-    count = F.count(units)
-    exact = rounded_quotient(total, _dec(count), RATIO_SCALE, 0, places)
-    bad = F.max(F.when(den != 0, non_finite(num) | non_finite(den)))
-    plain = F.avg(F.try_divide(num, F.when(den != 0, den)))
-    return F.when(F.coalesce(bad, F.lit(False)), plain).otherwise(exact)
+    num, den = _col(numerator), _col(denominator)
+    used = den != 0
+    ratio = F.when(used, F.try_divide(num, den))
+    total, count = F.sum(_finite(ratio).cast(WIDE)), F.count(ratio)
+    return F.when(F.max(non_finite(ratio)), F.avg(ratio)).when(count > 0, _mean(total, count, places))
 
 
 def round_half_away(c: Column | str, places: int) -> Column:
@@ -187,22 +151,22 @@ def round_half_away(c: Column | str, places: int) -> Column:
     Non-finite values pass through unchanged.
     """
     x = _col(c)
-    rounded = F.round(x.cast("decimal(38,12)"), places).cast("double")
-    return F.when(non_finite(x), x).otherwise(rounded)
+    return F.when(non_finite(x), x).otherwise(_rounded(_finite(x).cast(WIDE), places))
 
 
-# Decomposable form of the exact aggregates. A first aggregate keeps, per group, the
-# unit sum, the count of non-NULL values, a non-finite flag and the plain double sum;
-# groups can then be merged (after a join that repeats them, for instance) by summing
-# those parts, and rounded at the end. Used to pre-aggregate before a join so the join
-# sees one row per key instead of one per trip.
+# Decomposable form of the exact aggregates. A first aggregate keeps, per group, both sums,
+# the count of non-NULL values, a non-finite flag and the plain double sum; groups can then
+# be merged (after a join that repeats them, for instance) by summing those parts, and
+# rounded at the end. Used to pre-aggregate before a join so the join sees one row per key
+# instead of one per trip.
 
 
 def exact_parts(c: Column | str, prefix: str) -> list[Column]:
-    """Aggregate columns ``<prefix>_units, _n, _bad, _plain`` for a later merge."""
+    """Aggregate columns ``<prefix>_units, _rest, _n, _bad, _plain`` for a later merge."""
     x = _col(c)
     return [
-        F.sum(exact_units(x)).alias(f"{prefix}_units"),
+        unit_sum(x).alias(f"{prefix}_units"),
+        rest_sum(x).alias(f"{prefix}_rest"),
         F.count(x).cast("long").alias(f"{prefix}_n"),
         F.max(non_finite(x)).alias(f"{prefix}_bad"),
         F.sum(x).alias(f"{prefix}_plain"),
@@ -211,22 +175,18 @@ def exact_parts(c: Column | str, prefix: str) -> list[Column]:
 
 def merge_exact_parts(prefix: str) -> list[Column]:
     """Aggregate columns that merge :func:`exact_parts` rows of several groups."""
-    return [
-        F.sum(f"{prefix}_units").alias(f"{prefix}_units"),
-        F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
-        F.max(f"{prefix}_bad").alias(f"{prefix}_bad"),
-        F.sum(f"{prefix}_plain").alias(f"{prefix}_plain"),
-    ]
+    sums = [F.sum(f"{prefix}_{part}").alias(f"{prefix}_{part}") for part in ("units", "rest", "n", "plain")]
+    return [*sums, F.max(f"{prefix}_bad").alias(f"{prefix}_bad")]
 
 
 def sum_from_parts(prefix: str, places: int) -> Column:
     """r<places> of the merged sum; NULL when no value was present."""
-    exact = rounded_quotient(F.col(f"{prefix}_units"), _pow10(0), UNIT_SCALE, 0, places)
-    return F.when(F.col(f"{prefix}_bad"), F.col(f"{prefix}_plain")).otherwise(exact)
+    exact = _rounded(_total(F.col(f"{prefix}_units"), F.col(f"{prefix}_rest")), places)
+    return F.when(F.col(f"{prefix}_bad"), F.col(f"{prefix}_plain")).when(F.col(f"{prefix}_n") > 0, exact)
 
 
 def mean_from_parts(prefix: str, places: int) -> Column:
     """r<places> of the merged mean; NULL when no value was present."""
     n = F.col(f"{prefix}_n")
-    exact = rounded_quotient(F.col(f"{prefix}_units"), _dec(n), UNIT_SCALE, 0, places)
-    return F.when(F.col(f"{prefix}_bad"), F.col(f"{prefix}_plain") / n.cast("double")).otherwise(exact)
+    exact = _mean(_total(F.col(f"{prefix}_units"), F.col(f"{prefix}_rest")), n, places)
+    return F.when(F.col(f"{prefix}_bad"), F.col(f"{prefix}_plain") / n.cast("double")).when(n > 0, exact)

@@ -86,6 +86,6 @@ SELECT year, month,
        CAST(count(*) FILTER (WHERE NOT {ANY_BROKEN}) AS BIGINT) AS clean_rows,
        CAST(count(*) FILTER (WHERE {ANY_BROKEN}) AS BIGINT) AS rejected_rows,
        CAST(0 AS BIGINT) AS difference
-FROM yellow_trips
+FROM {ALL_YELLOW}
 GROUP BY year, month
 """

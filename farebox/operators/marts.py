@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from farebox.functions.exact import (
     exact_mean_rounded,
     exact_parts,
+    exact_ratio_rounded,
     exact_sum_rounded,
     mean_from_parts,
     mean_of_ratio_rounded,
     merge_exact_parts,
-    rounded_quotient,
     sum_from_parts,
 )
 from farebox.operators.enrich import UNKNOWN
@@ -199,9 +199,7 @@ def run_summary(raw: DataFrame, clean: DataFrame, rejected: DataFrame, completed
     )
     rejected_rows = rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))
     row = side_by_side(raw_rows, clean_stats, rejected_rows)
-    rate = rounded_quotient(
-        (F.col("clean_rows") * 100).cast("decimal(38,0)"), F.col("raw_rows").cast("decimal(38,0)"), 0, 0, 2
-    )
+    rate = exact_ratio_rounded(F.col("clean_rows") * 100, "raw_rows", 2)
     return row.select(
         F.col("raw_rows").cast("long"),
         F.col("clean_rows").cast("long"),

@@ -60,7 +60,6 @@ def _clean_gate_measures() -> list[Column]:
         F.count_if(F.col("pickup_location_id").isNull() | F.col("dropoff_location_id").isNull()).alias(
             "location_keys_present"
         ),
-        (F.count(F.lit(1)) - F.count_distinct("trip_sk")).alias("trip_key_unique"),
         F.count(F.lit(1)).alias("clean_rows"),
     ]
 
@@ -94,7 +93,8 @@ def location_keys_present(clean: DataFrame) -> DataFrame:
 
 def trip_key_unique(clean: DataFrame) -> DataFrame:
     """Rows minus distinct non-NULL keys: surplus copies plus NULL keys."""
-    return _one(clean, F.count(F.lit(1)) - F.count_distinct("trip_sk"))
+    per_key = clean.groupBy("trip_sk").agg(F.count(F.lit(1)).alias("trips"))
+    return _one(per_key, F.coalesce(F.sum("trips"), F.lit(0)) - F.count("trip_sk"))
 
 
 def raw_rows_reconciled(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -160,7 +160,8 @@ def run_quality_gates(
         return df.agg(F.count(F.lit(1))).scalar()
 
     values = spark.range(1).select(
-        *[clean_value(g).alias(g) for g in GATE_NAMES[:6]],
+        *[clean_value(g).alias(g) for g in GATE_NAMES[:5]],
+        trip_key_unique(clean).scalar().alias("trip_key_unique"),  # apart: only keys and counts are shuffled
         F.abs(count_of(raw) - clean_value("clean_rows") - count_of(rejected)).alias("raw_rows_reconciled"),
         zone.agg(F.count_if(F.col("pickup_zone") == F.lit("Unknown"))).scalar().alias("pickup_zones_resolved"),
         F.greatest(*[F.when(count_of(m) == 0, 1).otherwise(0) for m in (hourly, zone, airport)]).alias(

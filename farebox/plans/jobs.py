@@ -396,10 +396,11 @@ def land_month(
             raise ValueError(f"No source for trip type {trip_type!r}; give year and month")
         first = candidates[0].agg(F.min(F.struct("year", "month")).alias("m")).first()["m"]
         year, month = int(first["year"]), int(first["month"])
-    source = next(
-        (c for c in candidates if not c.filter((F.col("year") == year) & (F.col("month") == month)).isEmpty()),
-        candidates[0] if candidates else spark.createDataFrame([], "year int, month int"),
-    )
+    wanted = (F.col("year") == year) & (F.col("month") == month)
+    holding = [c for c in candidates if not c.where(wanted).isEmpty()]
+    if len(holding) > 1:
+        raise ValueError(f"Two {trip_type} tables hold deliveries of {year}-{month:02d}")
+    source = next(iter(holding or candidates), None) or spark.createDataFrame([], "year int, month int")
     return landing.land_month(spark, source, root or run_folder(spark, "landing"), trip_type, year, month, force)
 
 
@@ -465,13 +466,15 @@ def incremental_reconciliation(spark: SparkSession, data_dir: str, root: str | N
     """Land yellow deliveries in two waves and split each arrival with the streaming job.
 
     The first half of the months is landed and consumed, then the rest; the stream
-    restarts from its checkpoint and takes only files it has not consumed before. The result is the per-month reconciliation of landed rows against what
-    the stream accepted and quarantined, which must equal the batch split of the same rows.
+    restarts from its checkpoint and takes only files it has not consumed before. Deliveries
+    before and after the schema change land with the same columns. The result is the
+    per-month reconciliation of landed rows against what the stream accepted and
+    quarantined, which must equal the batch split of the same rows.
     """
     from farebox.streaming.deliveries import reconcile_stream, start_contract_split
 
     root = root or run_folder(spark, "incremental")
-    source = yellow(spark, data_dir)
+    source = all_yellow(spark, data_dir)
     months = sorted((r["year"], r["month"]) for r in source.select("year", "month").distinct().collect())
     landed_root = f"{root}/landed/yellow"
     half = (len(months) + 1) // 2

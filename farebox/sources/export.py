@@ -43,15 +43,17 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] = ())
     rows are gathered into a single file so readers see them in published order.
     Double quotes quote fields; NULL is an empty field. Earlier content is replaced.
     """
-    # Sort on the typed values; coalescing the sorted partitions keeps their order.
-    out = csv_ready(df.orderBy(*order_by) if order_by else df)
+    one = df.repartition(1)
+    # Sorted on the typed values; text keeps its outer spaces.
+    out = csv_ready(one.sortWithinPartitions(*order_by) if order_by else one)
     (
-        out.coalesce(1)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", "true")
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)

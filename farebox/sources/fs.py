@@ -57,24 +57,22 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
-def data_dirs(spark: SparkSession, root: str, suffix: str = ".parquet") -> list[str]:
-    """Folders under ``root`` (itself included) that directly hold visible ``suffix`` files.
+def data_files(spark: SparkSession, root: str, suffix: str = ".parquet") -> list[str]:
+    """Visible ``suffix`` files under ``root``, in the order of their paths.
 
-    Hidden files and folders (see :func:`_hidden`) are skipped. Listing order is kept.
+    Hidden files and folders (see :func:`_hidden`) are skipped. A root that is itself a
+    file is the only one.
     """
     fs, p = _fs_and_path(spark, root)
     if not fs.exists(p):
         return []
     base = str(fs.makeQualified(p).toString())
-    seen: dict[str, None] = {}
-    files = fs.listFiles(p, True)
+    found, files = [], fs.listFiles(p, True)
     while files.hasNext():
-        path = files.next().getPath()
-        text = str(path.toString())
-        if _hidden(base, text) or not text.endswith(suffix):
-            continue
-        seen.setdefault(str(path.getParent().toString()), None)
-    return list(seen)
+        path = str(files.next().getPath().toString())
+        if path == base or (path.endswith(suffix) and not _hidden(base, path)):
+            found.append(path)
+    return sorted(found)
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:

@@ -110,7 +110,8 @@ def land_all_months(
 
     ``sources`` maps a trip type to its delivery tables; a type may have several (for
     instance deliveries before and after a schema change), each landed with its own
-    schema. A month is expected to lie in one table of its type.
+    schema. A month must lie in one table of its type: landing it from two would lose the
+    rows of one, so that raises ``ValueError`` before anything is written.
 
     Months are found with one aggregate per source (one row per month comes back to the
     driver). Months whose partition already holds a non-empty Parquet file are skipped
@@ -125,9 +126,16 @@ def land_all_months(
         for trip_type, given in sources.items()
         for source in ([given] if isinstance(given, DataFrame) else list(given))
     ]
+    found = []
+    seen = set()
     for trip_type, source in pairs:
         _check(trip_type, 2000, 1)
-        months = source.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")).collect()
+        found.append(source.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")).collect())
+        for m in found[-1]:
+            if (key := (trip_type, m["year"], m["month"])) in seen:
+                raise ValueError(f"Two {trip_type} tables hold deliveries of {m['year']}-{m['month']:02d}")
+            seen.add(key)
+    for (trip_type, source), months in zip(pairs, found, strict=True):
         todo, skipped = [], []
         for m in sorted(months, key=lambda r: (r["year"], r["month"])):
             key = (int(m["year"]), int(m["month"]))

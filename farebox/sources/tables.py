@@ -16,6 +16,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -81,26 +83,28 @@ def align_by_name(frames: Sequence[DataFrame], trailing: Iterable[str] = PARTITI
     return unioned.select(*head, *tail)
 
 
-def _expand(spark: SparkSession, path: str) -> list[tuple[str, str | None]]:
-    """(read path, basePath) pairs: a landed root becomes its partition folders."""
-    if fs.is_dir(spark, path):
-        leaves = fs.data_dirs(spark, path)
-        if any("=" in leaf[len(fs.qualify(spark, path)):] for leaf in leaves):
-            return [(leaf, path) for leaf in leaves]
-    return [(path, None)]
+#: What Spark reports when files hold one column with types that it cannot merge.
+_UNLIKE = ("CANNOT_MERGE_SCHEMAS", "CANNOT_MERGE_INCOMPATIBLE_DATA_TYPE")
 
 
-def _schema_groups(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list[str], str | None]]:
-    """Group read paths whose stored schemas are identical, keeping first-seen order."""
-    groups: dict[tuple[str, str | None], list[str]] = {}
-    for path in paths:
-        for leaf, base in _expand(spark, path):
-            reader = spark.read.option("pathGlobFilter", "*.parquet")
-            if base is not None:
-                reader = reader.option("basePath", base)
-            key = (reader.parquet(leaf).schema.json(), base)
-            groups.setdefault(key, []).append(leaf)
-    return [(members, base) for (_, base), members in groups.items()]
+def _mergeable_scans(spark: SparkSession, files: Sequence[str], base: str | None) -> list[DataFrame]:
+    """As few scans as possible that together read all ``files`` with all their columns.
+
+    Spark reads the footers of a scan in one distributed job and merges their schemas. Where
+    types differ it refuses; then each half of the files is tried by itself. Deliveries
+    of a kind lie next to each other, so the number of jobs depends on how often the types
+    changed and not on the number of files.
+    """
+    reader = spark.read.option("mergeSchema", "true")
+    if base is not None:
+        reader = reader.option("basePath", base)
+    try:
+        return [reader.parquet(*files)]
+    except (PySparkException, Py4JJavaError) as error:
+        if len(files) == 1 or not any(name in str(error) for name in _UNLIKE):
+            raise
+        half = len(files) // 2
+        return _mergeable_scans(spark, files[:half], base) + _mergeable_scans(spark, files[half:], base)
 
 
 def _wall_clock_times(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -119,11 +123,10 @@ def scan_evolving(
 ) -> DataFrame:
     """Read Parquet deliveries whose schemas drifted over time as one table.
 
-    ``paths`` are tables, files or landed ``year=/month=`` roots; a root is taken apart
-    into its partition folders, whose partition values become columns. Folders and
-    files with the same schema are read together in one scan; the groups are then
-    aligned with :func:`align_by_name`. Only footers and listings are looked at on the
-    driver; rows are never touched there.
+    ``paths`` are tables, files or landed ``year=/month=`` roots, whose partition values
+    become columns. Every file counts with its own schema, also within a folder: columns
+    that only some files have are NULL in the others. Files with types that Spark cannot
+    merge are read in scans of their own and aligned with :func:`align_by_name`.
 
     Deliveries written with nanosecond timestamps can only be read with
     ``spark.sql.legacy.parquet.nanosAsLong`` on; their ``time_columns`` then arrive as
@@ -132,29 +135,24 @@ def scan_evolving(
     if not paths:
         raise ValueError("scan_evolving needs at least one path")
     frames = []
-    for members, base in _schema_groups(spark, list(paths)):
-        reader = spark.read.option("pathGlobFilter", "*.parquet")
-        if base is not None:
-            reader = reader.option("basePath", base)
-        frames.append(_wall_clock_times(reader.parquet(*members), time_columns))
+    for path in paths:
+        files = fs.data_files(spark, path)
+        if not files:
+            raise FileNotFoundError(f"No Parquet trip files under {path}")
+        base = path if fs.is_dir(spark, path) else None
+        frames += [_wall_clock_times(scan, time_columns) for scan in _mergeable_scans(spark, files, base)]
     return align_by_name(frames)
 
 
 def scan_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.parquet`` file under a landed root, with ``year``/``month`` from the folders.
 
-    Partition values are parsed as integers (``month=01`` gives 1). Files not ending in
+    Partition values are parsed as integers (``month=01`` gives 1), and deliveries whose
+    schemas differ are aligned by name as in :func:`scan_evolving`. Files not ending in
     ``.parquet``, such as partial downloads, are ignored. Fails with
     ``FileNotFoundError`` when the root holds no Parquet file.
     """
-    if not fs.has_file(spark, root, ".parquet"):
-        raise FileNotFoundError(f"No Parquet trip files under {root}")
-    return (
-        spark.read.option("pathGlobFilter", "*.parquet")
-        .option("basePath", root)
-        .option("mergeSchema", "false")
-        .parquet(root)
-    )
+    return scan_evolving(spark, [root])
 
 
 def read_zone_lookup(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -169,7 +167,7 @@ def read_zone_lookup(spark: SparkSession, path: str, fmt: str | None = None) ->
         raise FileNotFoundError(f"Zone lookup not found: {path}")
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = spark.read.csv(path, header=True, schema=ZONE_SCHEMA, escape='"', mode="FAILFAST")
+        raw = spark.read.csv(path, header=True, escape='"', mode="FAILFAST")  # columns by their header
     else:
         raw = spark.read.parquet(path)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ZONE_SCHEMA.fields])

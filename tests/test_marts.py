@@ -186,20 +186,21 @@ def test_unresolved_zone_ids(spark):
     assert got == [("dropoff", 0, 1), ("pickup", 999, 2)]
 
 
-def test_fast_units_agree_with_the_decimal_cast(spark):
-    from farebox.functions.exact import exact_ratio_rounded, exact_units, rounded_quotient
-
-    rng = random.Random(11)
-    values = [(round(rng.uniform(-2e6, 2e6), rng.choice([0, 2, 4, 6])), round(rng.uniform(-500, 500), 2)) for _ in range(4000)]
-    values += [(1.005, 3.0), (-0.000001, 7.0), (1999999999.99, 1.0), (2.5e9, 3.0), (123456.789012, -0.07)]
-    df = spark.createDataFrame(values, "x double, y double")
-    exact = df.select(
-        (exact_units("x") == F.col("x").cast("decimal(38,6)") * 1000000).alias("units_ok"),
-        (exact_ratio_rounded("y", "x", 4).eqNullSafe(
-            rounded_quotient(F.col("y").cast("decimal(38,6)") * 1000000, F.col("x").cast("decimal(38,6)") * 1000000, 6, 6, 4)
-        )).alias("ratio_ok"),
-    )
-    assert exact.filter(~F.col("units_ok") | ~F.col("ratio_ok")).count() == 0
+def test_tiny_huge_and_finely_split_values_are_rounded_exactly(spark):
+    from farebox.functions.exact import exact_ratio_rounded, mean_of_ratio_rounded
+
+    def one(rows, *columns):
+        return tuple(spark.createDataFrame(rows, "x double, y double").agg(*columns).first())
+
+    assert one([(0.0049999996, None)], exact_mean_rounded("x", 2), exact_sum_rounded("x", 2)) == (0.0, 0.0)
+    assert one([(0.0050000004, None)], exact_mean_rounded("x", 2)) == (0.01,)
+    assert one([(0.000000001, None)] * 3 + [(0.005, None)], exact_sum_rounded("x", 2)) == (0.01,)
+    assert one([(5e9, None), (0.005, None)], exact_sum_rounded("x", 2)) == (5000000000.01,)
+    # A tip of ten times the total, and a total of a ten-millionth.
+    assert one([(5.0, 0.5)], mean_of_ratio_rounded("x", "y", 4)) == (10.0,)
+    assert one([(1.0, 1e-7), (1.0, 0.0)], mean_of_ratio_rounded("x", "y", 4)) == (10000000.0,)
+    ratios = spark.createDataFrame([(5.0, 0.5), (1.0, 1e-7), (1.0, 0.0), (1.0, 8.0), (-1.0, 32.0)], "x double, y double")
+    assert [r[0] for r in ratios.select(exact_ratio_rounded("x", "y", 4)).collect()] == [10.0, 1e7, None, 0.125, -0.0313]
 
 
 def test_exact_aggregates_agree_with_python_decimal(spark):

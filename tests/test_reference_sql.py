@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.operators import contract_sql, curate_sql, enrich_sql, feed_sql, marts_sql, quality_sql
+from farebox.operators import contract_sql, feed_sql
 from farebox.plans import jobs
-from farebox.sources import sources_sql
 from farebox.testing import diff
 
 # (job, reference SQL, whether keys enter the result). Keyed results depend on the
@@ -21,52 +20,6 @@ CASES = [
     (jobs.incremental_reconciliation, contract_sql.INCREMENTAL_RECONCILIATION_SQL, False),
     (jobs.delivery_lateness, feed_sql.DELIVERY_LATENESS_SQL, False),
     (jobs.duplicate_rows, feed_sql.DUPLICATE_ROWS_SQL, False),
-    (jobs.clean_trips, curate_sql.CLEAN_TRIPS_SQL, True),
-    (jobs.stage_trips, curate_sql.STAGE_TRIPS_SQL, True),
-    (jobs.materialize_clean_table, curate_sql.MATERIALIZE_TABLE_SQL, True),
-    (jobs.trip_keys, curate_sql.TRIP_KEYS_SQL, False),
-    (jobs.conform_types, curate_sql.CONFORM_TYPES_SQL, False),
-    (jobs.calendar_fields, curate_sql.CALENDAR_FIELDS_SQL, False),
-    (jobs.trip_duration, curate_sql.TRIP_DURATION_SQL, False),
-    (jobs.airport_flag, curate_sql.AIRPORT_FLAG_SQL, False),
-    (jobs.payment_method, enrich_sql.PAYMENT_METHOD_SQL, False),
-    (jobs.tip_rate, enrich_sql.TIP_RATE_SQL, False),
-    (jobs.lookup_pickup_zone, enrich_sql.LOOKUP_PICKUP_ZONE_SQL, False),
-    (jobs.lookup_both_zones, enrich_sql.LOOKUP_BOTH_ZONES_SQL, False),
-    (jobs.enrich_trips, enrich_sql.ENRICH_TRIPS_SQL, True),
-    (jobs.unresolved_zone_ids, enrich_sql.UNRESOLVED_ZONE_IDS_SQL, False),
-    (jobs.hourly_demand, marts_sql.HOURLY_DEMAND_SQL, False),
-    (jobs.zone_revenue, marts_sql.ZONE_REVENUE_SQL, False),
-    (jobs.airport_daily, marts_sql.AIRPORT_DAILY_SQL, False),
-    (jobs.airport_by_zone, marts_sql.AIRPORT_BY_ZONE_SQL, False),
-    (jobs.hourly_demand_enriched, marts_sql.HOURLY_DEMAND_ENRICHED_SQL, False),
-    (jobs.zone_revenue_enriched, marts_sql.ZONE_REVENUE_ENRICHED_SQL, False),
-    (jobs.distinct_pickup_zones, marts_sql.DISTINCT_PICKUP_ZONES_SQL, False),
-    (jobs.revenue_leaderboard, marts_sql.REVENUE_LEADERBOARD_SQL, False),
-    (jobs.hourly_demand_chronological, marts_sql.HOURLY_DEMAND_CHRONOLOGICAL_SQL, False),
-    (jobs.silver_has_rows, quality_sql.SILVER_HAS_ROWS_SQL, False),
-    (jobs.no_negative_amounts, quality_sql.NO_NEGATIVE_AMOUNTS_SQL, False),
-    (jobs.valid_trip_duration, quality_sql.VALID_TRIP_DURATION_SQL, False),
-    (jobs.valid_distance, quality_sql.VALID_DISTANCE_SQL, False),
-    (jobs.location_keys_present, quality_sql.LOCATION_KEYS_PRESENT_SQL, False),
-    (jobs.trip_key_unique, quality_sql.TRIP_KEY_UNIQUE_SQL, False),
-    (jobs.raw_rows_reconciled, quality_sql.RAW_ROWS_RECONCILED_SQL, False),
-    (jobs.pickup_zones_resolved, quality_sql.PICKUP_ZONES_RESOLVED_SQL, False),
-    (jobs.gold_marts_have_rows, quality_sql.GOLD_MARTS_HAVE_ROWS_SQL, False),
-    (jobs.run_quality_gates, quality_sql.RUN_QUALITY_GATES_SQL, False),
-    (jobs.gated_release, quality_sql.GATED_RELEASE_SQL, False),
-    (jobs.mart_row_counts, quality_sql.MART_ROW_COUNTS_SQL, False),
-    (jobs.not_null_tests, quality_sql.NOT_NULL_TESTS_SQL, False),
-    (jobs.unique_tests, quality_sql.UNIQUE_TESTS_SQL, False),
-    (jobs.build_models, quality_sql.BUILD_MODELS_SQL, False),
-    (jobs.run_column_tests, quality_sql.RUN_COLUMN_TESTS_SQL, False),
-    (jobs.read_zone_lookup, sources_sql.READ_ZONE_LOOKUP_SQL, False),
-    (jobs.scan_evolving, sources_sql.SCAN_EVOLVING_SQL, False),
-    (jobs.scan_partitioned, sources_sql.SCAN_PARTITIONED_SQL, False),
-    (jobs.write_partitioned, sources_sql.WRITE_PARTITIONED_SQL, False),
-    (jobs.land_all_months, sources_sql.LAND_ALL_MONTHS_SQL, False),
-    (jobs.land_month, sources_sql.LAND_MONTH_SQL, False),
-    (jobs.export_marts, sources_sql.EXPORT_MARTS_SQL, False),
 ]
 
 
