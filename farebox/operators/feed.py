@@ -4,15 +4,20 @@ A monthly delivery carries trips whose pickup lies before its month (records tha
 arrived late), after it (meter clock faults) or nowhere (missing pickup time), and some
 records are sent twice. Neither is a contract violation, but both explain why marts
 show hours outside a delivery month and why counts exceed trips taken. Both reports are
-one grouped aggregate per delivery month with map-side partial aggregation.
+one grouped aggregate per delivery month with map-side partial aggregation. A profile of
+every column shows how values and schemas drift from one delivery to the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.contract import PICKUP_TS
+from farebox.workspace import settled
 
 DELIVERY_KEYS = ["year", "month"]
 
@@ -59,3 +64,73 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
             F.col("surplus_copies").cast("long"),
         )
     )
+
+
+def _column_figures(delivered: DataFrame) -> DataFrame:
+    """Per delivery and column: type, rows, NULL rows and the exact number of distinct values.
+
+    Every value becomes a short row of its own and equal ones are counted before the
+    shuffle, so a column with few values costs little and no row carries all columns.
+    """
+    values = []
+    for f in delivered.schema.fields:
+        if f.name.lower() in ("year", "month"):
+            continue
+        value = F.col(f"`{f.name}`")
+        if f.dataType.typeName() in ("double", "float"):
+            value = value + F.lit(0).cast(f.dataType)  # -0.0 becomes 0.0
+        values.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                value.cast("string").alias("value"),
+            )
+        )
+    keys = ["year", "month", "column_name", "data_type"]
+    return (
+        delivered.select("year", "month", F.inline(F.array(*values)))
+        .groupBy(*keys, "value")
+        .agg(F.count(F.lit(1)).alias("times"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("times").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("times"))), F.lit(0)).alias("null_rows"),
+            F.count("value").alias("distinct_values"),
+        )
+    )
+
+
+def delivery_profile(tables: Sequence[DataFrame]) -> DataFrame:
+    """Profile of every column of every delivery, and how its schema changed since the one before.
+
+    Each of ``tables`` holds whole deliveries (``year``, ``month``) with columns and types of
+    its own. Names match without regard to case and are spelled as in the first table that
+    has them. A column that only the delivery before has is 'dropped': no type, all rows NULL.
+    """
+    spelling: dict[str, str] = {}
+    for name in (name for table in tables for name in table.columns):
+        spelling.setdefault(name.lower(), name)
+    spelled = [t.select(*[F.col(f"`{c}`").alias(spelling[c.lower()]) for c in t.columns]) for t in tables]
+    figures = settled(reduce(DataFrame.unionByName, [_column_figures(t) for t in spelled]), "profile")
+    # One row per delivery and column from here on.
+    figures = figures.withColumn("delivery", F.dense_rank().over(Window.orderBy("year", "month")))
+    deliveries = figures.groupBy("delivery", "year", "month").agg(F.max("rows").alias("all_rows"))
+    before = figures.select((F.col("delivery") + 1).alias("delivery"), "column_name", F.col("data_type").alias("type_before"))
+    both = figures.drop("year", "month").join(before, ["delivery", "column_name"], "full").join(deliveries, "delivery")
+    change = (
+        F.when(F.col("delivery") == 1, "first")
+        .when(F.col("type_before").isNull(), "added")
+        .when(F.col("data_type").isNull(), "dropped")
+        .when(F.col("data_type") != F.col("type_before"), "retyped")
+        .otherwise("same")
+    )
+    return both.select(
+        "year",
+        "month",
+        "column_name",
+        "data_type",
+        F.col("all_rows").alias("rows"),
+        F.coalesce("null_rows", "all_rows").alias("null_rows"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        change.alias("change"),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.casting import to_int
-from farebox.operators import contract, curate, enrich, feed, marts, quality
+from farebox.operators import compare, contract, curate, enrich, feed, forecast, marts, quality
 from farebox.operators.keys import sequence_numbers
 from farebox.plans import layers
 from farebox.session import warehouse_dir
@@ -114,6 +114,11 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.duplicate_rows(all_yellow(spark, data_dir))
 
 
+def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every yellow delivery, with schema changes against the delivery before."""
+    return feed.delivery_profile([tables.read_table(spark, data_dir, name) for name in (YELLOW, YELLOW_DRIFT)])
+
+
 # --- silver ----------------------------------------------------------------------
 
 
@@ -258,6 +263,50 @@ def hourly_demand_chronological(spark: SparkSession, data_dir: str) -> DataFrame
     return marts.hourly_demand_chronological(marts.hourly_demand(_accepted_typed(spark, data_dir)))
 
 
+# --- comparisons and forecast ------------------------------------------------------
+
+
+def _all_accepted_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted typed trips of every yellow delivery, before and after the schema change."""
+    return curate.typed_trips(contract.accept_trips(all_yellow(spark, data_dir)))
+
+
+def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows between named zones over every yellow delivery."""
+    return compare.zone_flows(enrich.enrich_columns(_all_accepted_typed(spark, data_dir), zones(spark, data_dir)))
+
+
+def fleet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow against green trips per pickup zone.
+
+    Both types pass the same contract; their trips are stored as ``silver.cab_trips_clean``
+    and ``silver.cab_trips_rejected``, each with its ``cab_type``.
+    """
+    green = tables.read_table(spark, data_dir, GREEN).withColumnsRenamed(
+        {"lpep_pickup_datetime": contract.PICKUP_TS, "lpep_dropoff_datetime": contract.DROPOFF_TS}
+    )
+    clean, rejected = [], []
+    for cab, raw in (("yellow", all_yellow(spark, data_dir)), ("green", green)):
+        clean.append(curate.typed_trips(contract.accept_trips(raw)).withColumn("cab_type", F.lit(cab)))
+        rejected.append(contract.quarantine_trips(raw).withColumn("cab_type", F.lit(cab)))
+    _stored(tables.align_by_name(rejected), "silver", "cab_trips_rejected")
+    stored = _stored(clean[0].unionByName(clean[1]), "silver", "cab_trips_clean")
+    return compare.fleet_comparison(stored, zones(spark, data_dir))
+
+
+def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart figures that the deliveries after the schema change add to or restate in the release before."""
+    lookup = zones(spark, data_dir)
+    return compare.release_changes(
+        _marts_of(_accepted_typed(spark, data_dir), lookup), _marts_of(_all_accepted_typed(spark, data_dir), lookup)
+    )
+
+
+def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and real trips for every hour of the latest yellow delivery month."""
+    return forecast.forecast_hourly_demand(yellow(spark, data_dir))
+
+
 # --- gates and tests -------------------------------------------------------------
 
 
@@ -292,15 +341,19 @@ def raw_rows_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _gold_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    typed = _accepted_typed(spark, data_dir)
+def _marts_of(typed: DataFrame, zone_lookup: DataFrame) -> dict[str, DataFrame]:
     return {
-        "gold.mart_hourly_demand": marts.hourly_demand(typed),
-        "gold.mart_zone_revenue": marts.zone_revenue(typed, zones(spark, data_dir)),
-        "gold.mart_airport_trips": marts.airport_daily(typed),
+        "mart_hourly_demand": marts.hourly_demand(typed),
+        "mart_zone_revenue": marts.zone_revenue(typed, zone_lookup),
+        "mart_airport_trips": marts.airport_daily(typed),
     }
 
 
+def _gold_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    built = _marts_of(_accepted_typed(spark, data_dir), zones(spark, data_dir))
+    return {f"gold.{name}": mart for name, mart in built.items()}
+
+
 def pickup_zones_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.pickup_zones_resolved(marts.zone_revenue(_accepted_typed(spark, data_dir), zones(spark, data_dir)))
 

@@ -7,11 +7,14 @@ import os
 import subprocess
 import sys
 import tempfile
+from calendar import monthrange
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.operators import feed
+from farebox.operators.forecast import forecast_hourly_demand
 from farebox.plans import jobs
 from farebox.sources import landing, tables
 from farebox.sources.export import export_csv
@@ -37,6 +40,9 @@ def folder(spark):
     trips(spark, rows).withColumns(delivered).write.parquet(f"{root}/yellow_trips.parquet")
     drifted = trips(spark, [later]).withColumns(delivered | {"month": F.lit(2), "zone_surcharge": F.lit(0.75)})
     drifted.withColumn("PULocationID", F.col("PULocationID").cast("int")).write.parquet(f"{root}/yellow_trips_drift.parquet")
+    green = trips(spark, [later | {"PULocationID": 1, "total_amount": 4.5}, later | {"trip_distance": 0.0}]).withColumns(delivered)
+    names = {"tpep_pickup_datetime": "lpep_pickup_datetime", "tpep_dropoff_datetime": "lpep_dropoff_datetime"}
+    green.withColumnsRenamed(names).write.parquet(f"{root}/green_trips.parquet")
     zones(spark, [(1, " Outer ", "North ", "z"), (2, "B", None, None), (132, "Q", "Air", "Airports")]).write.parquet(f"{root}/taxi_zones.parquet")
     return root
 
@@ -67,6 +73,69 @@ def test_layers_hold_every_delivery_and_can_be_rebuilt(spark, folder):
     assert rows(jobs.incremental_reconciliation(spark, folder)) == [(2024, 1, 3, 2, 1, 0), (2024, 2, 1, 1, 0, 0)]
 
 
+def test_flows_between_zones_know_the_way_back(spark, folder):
+    outer, unknown = (" Outer ", "North "), ("B", "Unknown")
+    assert rows(jobs.zone_flows(spark, folder)) == [
+        (*outer, *unknown, 1, 1, 50.0, 10.0, 10.0),
+        (*outer, "Q", "Air", 1, 0, 50.0, 20.0, 0.5),
+        (*unknown, *outer, 1, 1, 100.0, 1.0, 20.0),
+    ]
+
+
+def test_both_cab_types_pass_one_contract(spark, folder):
+    assert rows(jobs.fleet_comparison(spark, folder)) == [
+        (" Outer ", "North ", 2, 1, 10.5, 4.5, 33.33),
+        ("B", "Unknown", 1, 0, 20.0, 0.0, 0.0),
+    ]
+    rejected = spark.table("silver.cab_trips_rejected").select("cab_type", "rejection_reason")
+    assert rows(rejected) == [("green", "invalid_distance"), ("yellow", "invalid_time_order")]
+
+
+def test_a_release_is_compared_figure_by_figure(spark, folder):
+    found = {(r.mart, r.measure): (r.change, r.old_value, r.new_value) for r in jobs.release_diff(spark, folder).collect()}
+    assert found == {
+        ("mart_hourly_demand", "trips"): ("restated", 2.0, 3.0),
+        ("mart_hourly_demand", "passengers"): ("restated", 2.0, 3.0),
+        ("mart_hourly_demand", "avg_duration_minutes"): ("restated", 15.0, 10.33),
+        ("mart_hourly_demand", "gross_revenue"): ("restated", 10.5, 30.5),
+        ("mart_zone_revenue", "trips"): ("added", None, 1.0),
+        ("mart_zone_revenue", "gross_revenue"): ("added", None, 20.0),
+        ("mart_zone_revenue", "tips"): ("added", None, 0.0),
+        ("mart_zone_revenue", "avg_trip_distance"): ("added", None, 2.0),
+        ("mart_zone_revenue", "avg_ticket"): ("added", None, 20.0),
+    }
+
+
+def test_profile_shows_how_a_schema_changed(spark):
+    first = spark.createDataFrame(
+        [(0.0, "a", 1, 2024, 1), (-0.0, "A", 1, 2024, 1), (float("nan"), None, 1, 2024, 1)],
+        "Fee double, text string, gone int, year int, month int",
+    )
+    second = spark.createDataFrame([(None, "a", 7, 2024, 2)], "fee bigint, text string, extra int, year int, month int")
+    assert rows(feed.delivery_profile([first, second]).drop("year")) == [
+        (1, "Fee", "double", 3, 0, 2, "first"),
+        (1, "gone", "int", 3, 0, 1, "first"),
+        (1, "text", "string", 3, 1, 2, "first"),
+        (2, "Fee", "bigint", 1, 1, 0, "retyped"),
+        (2, "extra", "int", 1, 0, 1, "added"),
+        (2, "gone", None, 1, 1, 0, "dropped"),
+        (2, "text", "string", 1, 0, 1, "same"),
+    ]
+
+
+def test_forecast_beats_a_constant_and_ignores_the_month_it_forecasts(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    found = jobs.forecast_hourly_demand(spark, data_dir).collect()
+    raw = jobs.yellow(spark, data_dir)
+    last = raw.agg(F.max(F.struct("year", "month")).alias("m")).first().m
+    assert len(found) == len({(r.pickup_date, r.pickup_hour) for r in found}) == 24 * monthrange(*last)[1]
+    constant = sum(r.predicted_trips for r in found) / len(found)
+    assert sum((r.trips - r.predicted_trips) ** 2 for r in found) < 0.9 * sum((r.trips - constant) ** 2 for r in found)
+    held_out = (F.col("year") == last.year) & (F.col("month") == last.month)
+    doubled = forecast_hourly_demand(raw.unionByName(raw.where(held_out))).collect()
+    assert {r[:2]: r.predicted_trips for r in doubled} == {r[:2]: r.predicted_trips for r in found}
+
+
 def test_no_enriched_mart_sorts_or_stores_trips(spark, folder):
     for job in (jobs.airport_by_zone, jobs.hourly_demand_enriched, jobs.zone_revenue_enriched):
         plan = job(spark, folder)._jdf.queryExecution().toString()
