@@ -6,6 +6,10 @@ randomised singular value decomposition of the benchmark's passages gives the la
 and document passages are folded into it. (Decomposing the corpus itself would fill the
 space with frequent words and lose the rare ones by which an item is known.)
 
+Passages are about as long as the item they are compared with, as the words around a copy
+would hide it in a longer one. A copy of an item's rarest run of words is a candidate too,
+whatever its cosine, so word-for-word copies do not depend on the latent space.
+
 A passage near an item is then checked on its words: the longest common subsequence must
 hold most of the item, or half of it together with the answer, the item's rarest words.
 """
@@ -22,7 +26,12 @@ from pyspark.sql import functions as F
 from farebox.llm.word_arrays import LETTER_WORDS, text_chunks, word_hashes
 from farebox.workspace import Workspace, settled
 
-WINDOW, STRIDE = 64, 32  # words in a passage, and between the starts of passages
+# Words in a passage; an item's part is compared with the shortest passages that can hold it.
+# They start a quarter of their length apart.
+WINDOWS = np.array([8, 12, 16, 24, 32, 48, 64])
+LONGEST = int(WINDOWS[-1])
+RUN = 4  # words in a row that make a candidate if they are a part's rarest
+PIECE = 3072  # words searched at once, a multiple of every distance between passages
 LATENT_DIMENSIONS = 256
 NEAR = 0.45  # cosine from which a passage is a candidate
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.5, 0.4  # shares of the item's words, and of its answer
@@ -85,7 +94,17 @@ def _document_frequencies(terms: DataFrame, size: int) -> np.ndarray:
 
 
 def _passages(terms: np.ndarray) -> list[np.ndarray]:
-    return [terms[start : start + WINDOW] for start in range(0, len(terms), WINDOW)]
+    """An item's words in parts of about equal length that fit into the longest window."""
+    return np.array_split(terms, -(-len(terms) // LONGEST))
+
+
+def _runs(terms: np.ndarray) -> np.ndarray:
+    """A hash of the ``RUN`` words from each place on; the last places have none."""
+    count = max(len(terms) - RUN + 1, 0)
+    hashes = np.zeros(count, dtype=np.uint64)
+    for step in range(RUN):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + terms[step : step + count]
+    return hashes
 
 
 def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int) -> np.ndarray:
@@ -177,36 +196,78 @@ def _found(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
     answers = [set(np.unique(own)[np.argsort(-rarity[np.unique(own)], kind="stable")[:ANSWER_WORDS]].tolist()) for own in words]
     active = weights > 0
 
-    def candidates(own: np.ndarray) -> dict[int, tuple[float, int]]:
-        """For each item near a passage of the document: the best cosine and where that passage starts."""
-        places = np.flatnonzero(active[own])
+    windows = WINDOWS[np.searchsorted(WINDOWS, [len(part) for _, part in passages])]
+    classes = [(int(w), np.flatnonzero(windows == w), wanted[windows == w]) for w in np.unique(windows)]
+
+    rarest = []
+    for number, (_, part) in enumerate(passages):
+        if len(part) >= RUN:
+            place = int(np.convolve(rarity[part], np.ones(RUN), mode="valid").argmax())
+            rarest.append((int(_runs(part[place : place + RUN])[0]), number, place))
+    rarest.sort()
+    runs = np.array([run for run, _, _ in rarest], dtype=np.uint64)
+
+    def near_passages(text: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """``part, start, end, cosine`` where a passage is near a part of an item.
+
+        Near passages that lie within ``LONGEST`` words are given as one.
+        """
+        places = np.flatnonzero(active[text])
         if not len(places):
-            return {}
-        starts = np.unique(np.maximum(np.concatenate([places // STRIDE, places // STRIDE - 1]), 0)) * STRIDE
-        best: dict[int, tuple[float, int]] = {}
-        for some in np.array_split(starts, len(starts) // 2048 + 1):
-            first, last = np.searchsorted(places, some), np.searchsorted(places, some + WINDOW)
-            near = folded[own[places[first[0] : last[-1]]]]
-            sums = np.concatenate([np.zeros((1, near.shape[1])), np.cumsum(near, axis=0, dtype=np.float64)])
-            passage = (sums[last - first[0]] - sums[first - first[0]]).astype(np.float32)
-            cosines = passage @ wanted.T / np.maximum(np.linalg.norm(passage, axis=1, keepdims=True), 1e-9)
-            for at, part in zip(*np.nonzero(cosines >= NEAR), strict=True):
-                found = (float(cosines[at, part]), int(some[at]))
-                best[owner[part]] = max(best.get(owner[part], found), found)
-        return best
+            return
+        sums = np.cumsum(folded[text[places]], axis=0, dtype=np.float64)
+        sums = np.concatenate([np.zeros((1, sums.shape[1])), sums])
+        for window, parts, vectors in classes:
+            starts = np.arange(0, min(PIECE, len(text)), window // 4)
+            first, last = np.searchsorted(places, starts), np.searchsorted(places, starts + window)
+            filled = last > first
+            starts, passage = starts[filled], (sums[last[filled]] - sums[first[filled]]).astype(np.float32)
+            passage /= np.maximum(np.linalg.norm(passage, axis=1, keepdims=True), 1e-9)
+            cosines = vectors @ passage.T
+            part, at = np.nonzero(cosines >= NEAR)
+            if len(part):
+                group = part * PIECE + starts[at] // max(LONGEST - window, window // 4)
+                begin = np.flatnonzero(np.diff(group, prepend=-1))
+                end = np.append(begin[1:], len(group)) - 1
+                best = np.maximum.reduceat(cosines[part, at], begin)
+                columns = parts[part[begin]], starts[at[begin]], starts[at[end]] + window, best
+                yield from zip(*(column.tolist() for column in columns), strict=True)
+
+    def candidates(text: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """``part, start, end, cosine`` of all places that may hold a part of an item."""
+        for begin in range(0, len(text), PIECE):
+            for part, start, end, cosine in near_passages(text[begin : begin + PIECE + LONGEST]):
+                yield part, begin + start, begin + end, cosine
+            own = _runs(text[begin : begin + PIECE + RUN - 1])
+            low, high = np.searchsorted(runs, own), np.searchsorted(runs, own, "right")
+            for at in np.flatnonzero(high > low):
+                for _, part, place in rarest[low[at] : high[at]]:
+                    start = begin + int(at) - place
+                    end = start + len(passages[part][1])
+                    passage = folded[text[start:end]].sum(axis=0)
+                    yield part, start, end, float(passage @ wanted[part] / max(np.linalg.norm(passage), 1e-9))
+
+    # Unknown words between the documents of a batch, so that no passage holds words of two.
+    gap = bytes(LONGEST * np.dtype(kind).itemsize)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            doc_ids, own = batch.column("doc_id").to_pylist(), [terms.as_py() for terms in batch.column("terms")]
+            text = np.frombuffer(gap + gap.join(own), kind)
+            ends = np.cumsum([(len(gap) + len(terms)) // np.dtype(kind).itemsize for terms in own])
+            begins = np.concatenate([[0], ends[:-1]]) + LONGEST
+            best: dict[tuple[int, int], tuple[float, int, int]] = {}
+            for part, start, end, cosine in candidates(text):
+                key = int(np.searchsorted(ends, start, "right")), int(owner[part])
+                best[key] = max(best.get(key, (0.0, 0, 0)), (cosine, start, end))
             found = []
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), batch.column("terms"), strict=True):
-                own = np.frombuffer(own.as_buffer(), kind)
-                for item, (cosine, start) in candidates(own).items():
-                    size = len(words[item])
-                    around = own[max(0, start - size) : start + WINDOW + size].tolist()
-                    copied = common_subsequence(words[item].tolist(), around) / size
-                    answered = len(answers[item].intersection(around)) / len(answers[item])
-                    if copied >= COPIED or (copied >= PARAPHRASED and answered >= ANSWERED):
-                        found.append((doc_id, ids[item], cosine, copied, answered))
+            for (doc, item), (cosine, start, end) in best.items():
+                size = len(words[item])
+                around = text[max(begins[doc], start - size) : min(ends[doc], end + size)].tolist()
+                copied = common_subsequence(words[item].tolist(), around) / size
+                answered = len(answers[item].intersection(around)) / len(answers[item])
+                if copied >= COPIED or (copied >= PARAPHRASED and answered >= ANSWERED):
+                    found.append((doc_ids[doc], ids[item], cosine, copied, answered))
             columns = list(zip(*found, strict=True)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(

@@ -83,3 +83,13 @@ def test_copied_and_paraphrased_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in leaked_items(table, bench).collect()} == {(500, 1), (501, 3)}
     assert leaked_items(table.where("false"), bench).count() == leaked_items(table, bench.where("false")).count() == 0
     assert common_subsequence([1, 2, 3, 2], [2, 9, 1, 3, 2]) == 3
+
+
+def test_short_copies_are_found_in_a_large_benchmark(spark):
+    rng = random.Random(8)
+    words = [made_up(rng, "yb", 1) + made_up(rng, "zc", 1) for _ in range(3000)]
+    items = [(k, " ".join(rng.choices(words, k=15 if k < 100 else 60))) for k in range(1000)]
+    around = [" ".join(rng.choices(words, k=200)) for _ in range(100)]
+    docs = spark.createDataFrame([(k, f"{text} {items[k][1]} {text}") for k, text in enumerate(around)], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(100)}
