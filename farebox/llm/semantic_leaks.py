@@ -10,7 +10,7 @@ Passages are about as long as the item they are compared with, as the words arou
 would hide it in a longer one. A copy of an item's rarest run of words is a candidate too,
 whatever its cosine, so word-for-word copies do not depend on the latent space.
 
-A passage near an item is then checked on its words: the longest common subsequence must
+Every passage near an item is then checked on its words: the longest common subsequence must
 hold most of the item, or half of it together with the answer, the item's rarest words.
 """
 
@@ -194,6 +194,7 @@ def _found(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
     owner = np.array([place for place, _ in passages])
     answers = [set(np.unique(own)[np.argsort(-rarity[np.unique(own)], kind="stable")[:ANSWER_WORDS]].tolist()) for own in words]
+    different = [set(own.tolist()) for own in words]
     active = weights > 0
 
     windows = WINDOWS[np.searchsorted(WINDOWS, [len(part) for _, part in passages])]
@@ -256,18 +257,20 @@ def _found(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
             text = np.frombuffer(gap + gap.join(own), kind)
             ends = np.cumsum([(len(gap) + len(terms)) // np.dtype(kind).itemsize for terms in own])
             begins = np.concatenate([[0], ends[:-1]]) + LONGEST
-            best: dict[tuple[int, int], tuple[float, int, int]] = {}
+            best: dict[tuple[int, int], tuple[float, float, float]] = {}
             for part, start, end, cosine in candidates(text):
-                key = int(np.searchsorted(ends, start, "right")), int(owner[part])
-                best[key] = max(best.get(key, (0.0, 0, 0)), (cosine, start, end))
-            found = []
-            for (doc, item), (cosine, start, end) in best.items():
+                doc, item = int(np.searchsorted(ends, start, "right")), int(owner[part])
                 size = len(words[item])
                 around = text[max(begins[doc], start - size) : min(ends[doc], end + size)].tolist()
+                # Every different word that is missing shortens the common subsequence.
+                missing = len(different[item]) - len(different[item].intersection(around))
+                if size - missing < PARAPHRASED * size:
+                    continue
                 copied = common_subsequence(words[item].tolist(), around) / size
                 answered = len(answers[item].intersection(around)) / len(answers[item])
                 if copied >= COPIED or (copied >= PARAPHRASED and answered >= ANSWERED):
-                    found.append((doc_ids[doc], ids[item], cosine, copied, answered))
+                    best[doc, item] = max(best.get((doc, item), (0.0, 0.0, 0.0)), (copied, answered, cosine))
+            found = [(doc_ids[doc], ids[item], cosine, *shares) for (doc, item), (*shares, cosine) in best.items()]
             columns = list(zip(*found, strict=True)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(

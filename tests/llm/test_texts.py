@@ -93,3 +93,14 @@ def test_short_copies_are_found_in_a_large_benchmark(spark):
     docs = spark.createDataFrame([(k, f"{text} {items[k][1]} {text}") for k, text in enumerate(around)], "doc_id long, text string")
     found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(100)}
+
+
+def test_an_item_is_found_behind_its_shuffled_words(spark):
+    rng = random.Random(9)
+    items = [(k, made_up(rng, "yb", 30)) for k in range(12)]
+    changed = items[3][1].split()
+    changed[::4] = ["neu"] * len(changed[::4])
+    text = " ".join([*reversed(items[3][1].split()), made_up(rng, "xa", 200), *changed])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 3)]
