@@ -16,11 +16,12 @@ hold most of the item, or half of it together with the answer, the item's rarest
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farebox.llm.word_arrays import LETTER_WORDS, text_chunks, word_hashes
@@ -42,8 +43,10 @@ COMMON = 0.1
 # ... unless the item would be left with fewer words than this.
 LEAST_WORDS = 5
 
-# The benchmark is held by every task, so its size is checked.
-MOST_ITEMS = 50_000
+# Items searched for at once; every task holds them.
+BLOCK_ITEMS = 10_000
+
+_FOUND = "doc_id long, item_id long, cosine double, copied double, answered double"
 
 
 def _item_words(items: list[str | None]) -> list[np.ndarray]:
@@ -155,23 +158,26 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``copied`` is the share of the item's words that the document has in order, ``answered``
     the share of its rarest words. Documents without a leak have no row, and NULL, empty or
-    wordless texts match nothing. Case and punctuation do not matter.
+    wordless texts match nothing. Case and punctuation do not matter. The documents are read
+    once for every ``BLOCK_ITEMS`` items.
     """
-    with Workspace(docs.sparkSession, "leaks") as work:
-        return settled(_found(docs, benchmark, work), "leaks")
+    spark = docs.sparkSession
+    items = benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator()
+    with Workspace(spark, "leaks") as work:
+        found = spark.createDataFrame([], _FOUND)
+        for block in batched(items, BLOCK_ITEMS):
+            with Workspace(spark, "leaks-block") as own:
+                found = found.union(work.save(_found(docs, block, own), "found"))
+        return settled(found, "leaks")
 
 
-def _found(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
+def _found(docs: DataFrame, items: Sequence[Row], work: Workspace) -> DataFrame:
     spark = docs.sparkSession
-    schema = "doc_id long, item_id long, cosine double, copied double, answered double"
-    items = benchmark.select("item_id", "text").where("item_id is not null").limit(MOST_ITEMS + 1).collect()
-    if len(items) > MOST_ITEMS:
-        raise ValueError(f"More than {MOST_ITEMS} benchmark items; pass them in parts")
     words = _item_words([item.text for item in items])
     ids = [item.item_id for item, own in zip(items, words, strict=True) if len(own)]
     words = [own for own in words if len(own)]
     if not ids:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], _FOUND)
     vocabulary = np.unique(np.concatenate(words))
     kind = _term_type(len(vocabulary))
     words = [(np.searchsorted(vocabulary, own) + 1).astype(kind) for own in words]
@@ -278,4 +284,4 @@ def _found(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
                 ["doc_id", "item_id", "cosine", "copied", "answered"],
             )
 
-    return terms.mapInArrow(search, schema)
+    return terms.mapInArrow(search, _FOUND)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from farebox.llm import semantic_leaks
 from farebox.llm.line_quality import good_documents, learn_quality, score_quality
 from farebox.llm.pseudonyms import FeistelCipher, check_digit, pseudonymise_documents, pseudonymise_text
 from farebox.llm.rank_order_language import identify_language, learn_profiles
@@ -104,3 +105,12 @@ def test_an_item_is_found_behind_its_shuffled_words(spark):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 3)]
+
+
+def test_a_benchmark_of_several_blocks_is_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(semantic_leaks, "BLOCK_ITEMS", 5)
+    rng = random.Random(10)
+    items = [(k, made_up(rng, "yb", 30)) for k in range(12)]
+    docs = spark.createDataFrame([(k, f"{made_up(rng, 'xa', 50)} {text}") for k, text in items], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(12)]
