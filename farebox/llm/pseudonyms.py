@@ -74,11 +74,31 @@ def _refill(shape: str, digits: str) -> str:
 # First digits of payment cards, with the lengths they come in.
 _CARD = re.compile(r"4\d{12}(?:\d{3}){0,2}|5[1-5]\d{14}|2[2-7]\d{14}|3[47]\d{13}|6(?:011|5\d\d)\d{12}")
 
+# How a card number may be written, tried in this order: in one run, in the usual groups
+# whatever number follows, or in any groups with no number beside them.
+_CARD_FORMS = [
+    re.compile(form)
+    for form in (
+        r"\d{13,19}(?!\d)",
+        r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?!\d)",
+        r"\d{4}([ -])\d{6}\1\d{5}(?!\d)",
+        r"(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)",
+    )
+]
+
+
+def _card_end(line: str, start: int) -> int | None:
+    """Where the valid card number that begins at ``start`` ends."""
+    for form in _CARD_FORMS:
+        if match := form.match(line, start):
+            digits = re.sub(r"\D", "", match[0])
+            if _CARD.fullmatch(digits) and check_digit(digits[:-1]) == digits[-1]:
+                return match.end()
+    return None
+
 
 def _card(text: str, cipher: FeistelCipher, reverse: bool) -> str:
     digits = re.sub(r"\D", "", text)
-    if not _CARD.fullmatch(digits) or check_digit(digits[:-1]) != digits[-1]:
-        return text
     body = digits[0] + cipher.digits(digits[1:-1], "card" + digits[0], reverse)
     while not _CARD.fullmatch(body + "0"):
         body = digits[0] + cipher.digits(body[1:], "card" + digits[0], reverse)
@@ -181,12 +201,13 @@ KINDS: dict[str, tuple[str, Replace]] = {
     "date": (r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}(?P<mark>[./-])\d{2}(?P=mark)\d{4})(?![\d]|[./-]\d)", _date),
     "social_security": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d]|-\d)", _social_security),
     "phone": (r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)", _phone),
-    "card": (r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)", _card),
+    "card": (r"(?<!\d)[2-6](?:[ -]?\d){12}", _card),  # only the start; _card_end finds the rest
 }
 
 _PROPOSED = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
 # Every private value holds one of these and lies in one line, so other lines are passed over.
 _SIGN = re.compile(r"[0-9@]")
+_DIGITS = re.compile(r"\d+")
 
 
 @lru_cache(maxsize=4)
@@ -198,16 +219,23 @@ def pseudonymise_text(text: str, key: bytes, reverse: bool = False) -> tuple[str
     """The text with its private values replaced, and how many of each kind there were."""
     cipher, found = _cipher(key), Counter()
 
-    def replaced(match: re.Match) -> str:
-        kind = next(k for k in KINDS if match[k] is not None)
-        new = KINDS[kind][1](match[0], cipher, reverse)
-        found[kind] += new != match[0]
-        return new
+    def replaced(line: str) -> str:
+        parts, done, at = [], 0, 0
+        while match := _PROPOSED.search(line, at):
+            kind = next(k for k in KINDS if match[k] is not None)
+            start, at = match.start(), match.end()
+            if kind == "card" and (at := _card_end(line, start)) is None:
+                at = _DIGITS.match(line, start).end()  # a private value may begin at the next number
+                continue
+            new = KINDS[kind][1](line[start:at], cipher, reverse)
+            found[kind] += new != line[start:at]
+            parts += [line[done:start], new]
+            done = at
+        return "".join([*parts, line[done:]])
 
     if not _SIGN.search(text):
         return text, found
-    lines = [_PROPOSED.sub(replaced, line) if _SIGN.search(line) else line for line in text.split("\n")]
-    return "\n".join(lines), found
+    return "\n".join(replaced(line) if _SIGN.search(line) else line for line in text.split("\n")), found
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:
