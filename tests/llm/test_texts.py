@@ -66,6 +66,20 @@ def test_pseudonyms_keep_the_format_and_lead_back(spark):
     assert [r.text for r in rows] == [None, "", new, "no 1 here"] and rows[3].pii_counts == {}
 
 
+def test_card_numbers_beside_other_numbers_are_replaced():
+    # Public test numbers of card makers; the lines around them are made up for the test.
+    for text, cards in [
+        ("4111111111111111 4012888888881881", 2),
+        ("4111111111111111 12 items", 1),
+        ("5 4111 1111 1111 1111 12 items", 1),
+        ("3782 822463 10005 7", 1),
+        ("4111111111111112 12 items", 0),
+    ]:
+        new, counts = pseudonymise_text(text, b"k")
+        assert counts["card"] == cards and (new == text) == (not cards)
+        assert pseudonymise_text(new, b"k", reverse=True)[0] == text
+
+
 def test_copied_and_paraphrased_items_are_found(spark):
     rng = random.Random(6)
     items = [(k, made_up(rng, "yb", 30)) for k in range(12)] + [(50, None), (51, "")]
