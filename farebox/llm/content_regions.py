@@ -6,6 +6,7 @@ links; the ratios are smoothed with a Gaussian along the page, and lines above a
 form the content clusters (Weninger, Hsu and Han, 2010). The element around the clusters
 is the content region, and all its text is kept, short lines included. Parts that are never
 content by their element or their class (menus, adverts, forms, comments) are left out.
+A class or a form can also stand around the whole page, so neither hides the article.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 # Elements that hold no article text.
 OUTSIDE = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe math menu nav noscript object option script "
+    "aside button canvas datalist dialog footer head header iframe math menu nav noscript object option script "
     "select style svg template textarea title video audio".split()
 )
 
-# Words in a class, id or role that mark such parts.
+# Words that mark such parts. All words of a class, id or role must be among these or the
+# plain ones below: "site-footer" is a footer, but "no-sidebar" is not a sidebar.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation "
@@ -39,21 +41,41 @@ OUTSIDE_NAMES = frozenset(
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 
-_NAME = re.compile(r"[a-z]+")
+PLAIN_NAMES = frozenset(
+    "area bar block body bottom box button buttons container div inner item items links list post posts site top wrap "
+    "wrapper".split()
+)
+
+_NAME = re.compile(r"(?<![a-z0-9])[a-z]+")
 _BLUR = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 _BLUR /= _BLUR.sum()
 
 
+def _marks_outside(name: str) -> bool:
+    words = set(_NAME.findall(name))
+    return bool(words & OUTSIDE_NAMES) and words <= OUTSIDE_NAMES | PLAIN_NAMES
+
+
 class _PageLines(HTMLParser):
-    """Collects a page's lines with the tags before them and the elements around them."""
+    """Collects a page's lines with the tags before them and the elements around them.
 
-    def __init__(self) -> None:
+    Forms and elements with the name of an outside part are hidden, except those whose
+    numbers are in ``shown``.
+    """
+
+    def __init__(self, shown: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[str] = []
         self.tags: list[int] = []
         self.around: list[tuple[int, ...]] = []
         self.articles: set[int] = set()
+        self._shown = shown
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, number, outside the content
+        self._never = 0  # number of the outermost open element that holds no article text
+        self._hiding: list[int] = []  # open elements that are hidden by their name or as a form
+        self._chars = 0
+        self._begun: dict[int, tuple[str, int, tuple[int, ...]]] = {}  # characters before, hidden elements around
+        self._sizes: list[tuple[str, int, int, tuple[int, ...]]] = []
         self._count = 0
         self._parts: list[str] = []
         self._tags = 0
@@ -67,6 +89,27 @@ class _PageLines(HTMLParser):
                 self._tags = 0
             self._parts = []
 
+    def _close(self, depth: int) -> None:
+        """End the open elements from ``depth`` on."""
+        for _, number, _ in self._open[depth:]:
+            if number == self._never:
+                self._never = 0
+            if number in self._begun:
+                tag, before, around = self._begun.pop(number)
+                self._sizes.append((tag, number, self._chars - before, around))
+        while self._hiding and depth < len(self._open) and self._hiding[-1] >= self._open[depth][1]:
+            self._hiding.pop()
+        del self._open[depth:]
+
+    def wrongly_hidden(self) -> frozenset[int]:
+        """Hidden elements around a main element or the longest article, and forms with most of the text."""
+        self._close(1)
+        found = {number for tag, number, size, _ in self._sizes if tag == "form" and 2 * size > self._chars}
+        articles = [(size, around) for tag, _, size, around in self._sizes if tag == "article"]
+        found.update(max(articles, default=(0, ()))[1])
+        found.update(number for tag, _, _, around in self._sizes if tag == "main" for number in around)
+        return frozenset(found) - self._shown
+
     def updatepos(self, i: int, j: int) -> int:
         return j  # the parser counts lines for error messages, which nobody reads here
 
@@ -77,11 +120,18 @@ class _PageLines(HTMLParser):
         if tag in VOID:
             return
         if tag in ("p", "li") and self._open[-1][0] == tag:  # these end where the next one begins
-            self._open.pop()
-        names = {w for key, value in attrs if key in ("class", "id", "role") and value for w in _NAME.findall(value.lower())}
-        hidden = self._open[-1][2] or tag in OUTSIDE or (bool(names & OUTSIDE_NAMES) and tag not in ("html", "body"))
+            self._close(len(self._open) - 1)
         self._count += 1
-        self._open.append((tag, self._count, hidden))
+        if tag in OUTSIDE:
+            self._never = self._never or self._count
+        elif not self._never:
+            names = (w for key, value in attrs if key in ("class", "id", "role") and value for w in value.lower().split())
+            hides = tag == "form" or (tag not in ("html", "body", "main", "article") and any(map(_marks_outside, names)))
+            if tag in ("form", "main", "article"):
+                self._begun[self._count] = tag, self._chars, tuple(self._hiding)
+            if hides and self._count not in self._shown:
+                self._hiding.append(self._count)
+        self._open.append((tag, self._count, bool(self._never or self._hiding)))
         if tag in ("article", "main"):
             self.articles.add(self._count)
 
@@ -94,23 +144,32 @@ class _PageLines(HTMLParser):
             self.end_line()
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth][0] == tag:
-                del self._open[depth:]
+                self._close(depth)
                 break
 
     def handle_data(self, data: str) -> None:
+        if not self._never:
+            self._chars += len(data.strip())
         if not self._open[-1][2]:
             self._parts.append(data)
 
 
+def _page_lines(html: str, shown: frozenset[int] = frozenset()) -> _PageLines:
+    page = _PageLines(shown)
+    page.feed(html)
+    page.close()
+    page.end_line()
+    return page
+
+
 def main_text(html: str) -> str:
     """The page's article as one string: lines in page order, joined by single spaces."""
     tail = html.rfind("<")
     if tail >= 0 and ">" not in html[tail:] and (html[tail + 1 : tail + 2].isalpha() or html[tail + 1 : tail + 2] == "/"):
         html = html[:tail]  # the page was cut off inside a tag
-    page = _PageLines()
-    page.feed(html)
-    page.close()
-    page.end_line()
+    page = _page_lines(html)
+    if shown := page.wrongly_hidden():
+        page = _page_lines(html, shown)
     if not page.lines:
         return ""
     ratio = np.array([len(line) for line in page.lines]) / np.maximum(page.tags, 1)

@@ -35,6 +35,24 @@ def test_the_article_is_kept_whole_and_alone():
     assert [main_text(page) for page in ("", "   ", "<script>x", "<nav>a</nav>", "<p>a</p")] == ["", "", "", "", "a"]
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='content no-sidebar'>{}</div>",
+        "<main class='has-sidebar'>{}</main>",
+        "<main class='sidebar'>{}</main>",
+        "<article class='post category-social'>{}</article>",
+        "<div class='widget'><form><article>{}</article></form></div>",
+        "<form id=page><div>{}</div></form>",
+        "<div class='ads'><section class='widget'>Buy</div><div>{}</div>",
+    ],
+)
+def test_names_and_forms_around_an_article_do_not_hide_it(around):
+    text = "A line of the article that is long enough to count."
+    outside = "<div class='site-footer'><p>About us and this site</p></div><form><p>Your name</p></form>"
+    assert main_text(around.format(f"<p>{text}</p><p>{text}</p>") + outside) == f"{text} {text}"
+
+
 def test_pages_without_html_have_empty_texts(spark):
     pages = spark.createDataFrame([(1, None, None, 5), (2, "u", PAGE, 5)], "page_id long, url string, html string, n_chars int")
     rows = {r.page_id: r for r in extract_pages(pages).collect()}
