@@ -111,6 +111,59 @@ def _phone(text: str, cipher: FeistelCipher, reverse: bool) -> str:
     return _refill(text, digits[:kept] + cipher.digits(digits[kept:], "phone", reverse))
 
 
+_CALLING_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_ABROAD = re.compile(rf"((?:\+|00)[ .-]?{_CALLING_CODE}(?:[ .-]?\(0\))?)(.*)")
+
+
+def _phone_abroad(text: str, cipher: FeistelCipher, reverse: bool) -> str:
+    """The calling code stays; what follows changes as it does in a call from the same country."""
+    code, number = _ABROAD.fullmatch(text).groups()
+    if re.sub(r"\D", "", code) in ("1", "001"):
+        return code + _phone(number, cipher, reverse)
+    return code + _phone_at_home(number, cipher, reverse)
+
+
+def _phone_at_home(text: str, cipher: FeistelCipher, reverse: bool) -> str:
+    """A leading 0 and the first digit after it stay, as they tell the kind of number."""
+    digits = re.sub(r"\D", "", text)
+    kept = 2 if digits[0] == "0" else 1
+    return _refill(text, digits[:kept] + cipher.digits(digits[kept:], "phone", reverse))
+
+
+# Characters of an account number (IBAN) by country.
+_IBAN_LENGTHS = {
+    country: int(entry[:2])
+    for entry in (
+        "15NO 16BE 18DKFOFIGLNLSDFK 19MKSI 20ATBAEEKZLTLUXKMN 21CHHRLILV 22BGBHCRDEGBGEIEMERSVA 23AEGIILIQOMSOTL "
+        "24ADCZESMDPKROSASESKTNVG 25LYPTST 26ISTR 27BIDJFRGRITMCMRSM 28ALAZBYCYDOGTHULBNIPLSVHN 29BREGPSQAUA "
+        "30JOKWMUYE 31MTSC 32LC 33RU"
+    ).split()
+    for country in re.findall("[A-Z]{2}", entry)
+}
+
+
+def _iban_check(country: str, account: str) -> str:
+    """The two digits that make the whole number leave 1 when divided by 97."""
+    number = "".join(str(int(c, 36)) for c in re.sub("[ -]", "", account) + country + "00")
+    return f"{98 - int(number) % 97:02d}"
+
+
+def _iban_end(line: str, start: int) -> int | None:
+    """Where the valid account number that begins at ``start`` ends."""
+    country = line[start : start + 2]
+    more = _IBAN_LENGTHS.get(country, 4) - 4
+    match = re.compile(rf"(?:[ -]?[0-9A-Z]){{{more}}}(?![0-9A-Za-z])").match(line, start + 4)
+    if more and match and _iban_check(country, match[0]) == line[start + 2 : start + 4]:
+        return match.end()
+    return None
+
+
+def _iban(text: str, cipher: FeistelCipher, reverse: bool) -> str:
+    account = _mapped(text[4:], _LETTERS, cipher, "iban letters", reverse)
+    account = _refill(account, cipher.digits(re.sub(r"\D", "", account), "iban digits", reverse))
+    return text[:2] + _iban_check(text[:2], account) + account
+
+
 def _social_security(text: str, cipher: FeistelCipher, reverse: bool) -> str:
     def valid(digits: str) -> bool:
         return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
@@ -201,13 +254,32 @@ KINDS: dict[str, tuple[str, Replace]] = {
     "date": (r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}(?P<mark>[./-])\d{2}(?P=mark)\d{4})(?![\d]|[./-]\d)", _date),
     "social_security": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d]|-\d)", _social_security),
     "phone": (r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)", _phone),
-    "card": (r"(?<!\d)[2-6](?:[ -]?\d){12}", _card),  # only the start; _card_end finds the rest
+    "phone_abroad": (
+        # One run of digits after 00 may be any number, so it counts only with a length that fits its country.
+        r"(?<![\w+])(?!00(?!1|3[34]|49\d{7,11}(?!\d))\d{7})"
+        r"(?:\+|(?<!\d[ .,/-])00)[ .-]?(?:1(?:_\d){10}|3[34](?:[ .-]?\(0\))?(?:_\d){9}"
+        r"|(?!1|3[34])[2-9]\d(?:[ .-]?\(0\))?(?:_\d){7,12})(?!\d)".replace("_", "(?: ?[()/-]? ?|[.])"),
+        _phone_abroad,
+    ),
+    "phone_at_home": (
+        # In pairs or one run (French), area code first (German), in the Spanish groups, or after a word for it.
+        r"(?<!\w)(?<!\d[.,])0[1-9](?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}(?!\d)"
+        r"|(?<!\w)(?<!\d[ .,/-])(?:01[5-7]\d{8,9}|(?:0[1-9]\d{1,3}|\(0[1-9]\d{1,3}\))(?: ?[/-] ?| )"
+        r"(?=(?:[ -]?\d){6,9}(?!\d))\d{2,8}(?:[ -]\d{1,5}){0,3})(?!\d)"
+        r"|(?<!\w)(?<!\d[ .,/-])(?:[6-9]\d\d \d\d|[89]\d \d{3}) \d\d \d\d(?![ .,-]?\d)"
+        r"|(?<!\w)(?i:tel|tél|tlf|tfno|teléfono|telefono|móvil|movil|fax)[.:]{0,2} ?[6-9](?:[ .-]?\d){8}(?!\d)",
+        _phone_at_home,
+    ),
+    # Of these two only the start; the functions in ENDS find the rest.
+    "iban": (r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?=(?:[ -]?[0-9A-Z]){11})", _iban),
+    "card": (r"(?<!\d)[2-6](?:[ -]?\d){12}", _card),
 }
+ENDS = {"iban": _iban_end, "card": _card_end}
 
 _PROPOSED = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
 # Every private value holds one of these and lies in one line, so other lines are passed over.
 _SIGN = re.compile(r"[0-9@]")
-_DIGITS = re.compile(r"\d+")
+_RUN = re.compile(r"[A-Z]*\d+")
 
 
 @lru_cache(maxsize=4)
@@ -224,8 +296,8 @@ def pseudonymise_text(text: str, key: bytes, reverse: bool = False) -> tuple[str
         while match := _PROPOSED.search(line, at):
             kind = next(k for k in KINDS if match[k] is not None)
             start, at = match.start(), match.end()
-            if kind == "card" and (at := _card_end(line, start)) is None:
-                at = _DIGITS.match(line, start).end()  # a private value may begin at the next number
+            if kind in ENDS and (at := ENDS[kind](line, start)) is None:
+                at = _RUN.match(line, start).end()  # a private value may begin at the next number
                 continue
             new = KINDS[kind][1](line[start:at], cipher, reverse)
             found[kind] += new != line[start:at]

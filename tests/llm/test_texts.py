@@ -80,6 +80,25 @@ def test_card_numbers_beside_other_numbers_are_replaced():
         assert pseudonymise_text(new, b"k", reverse=True)[0] == text
 
 
+def test_phones_and_accounts_of_other_countries_are_replaced():
+    # Phone numbers made up for the test, and the account numbers that banks print as examples.
+    phones = ["+49 30 1234567", "+49 (0)30 1234567", "0033 6 12 34 56 78", "004930123456", "+1 212 555 0123", "06 12 34 56 78", "0612345678"]
+    phones += ["030 1234567", "(030) 123 45 67", "0171/1234567", "612 34 56 78", "91 234 56 78", "Tel. 612 345 678"]
+    accounts = ["DE89 3704 0044 0532 0130 00", "ES9121000418450200051332", "GB29 NWBK 6016 1331 9268 19"]
+    accounts += ["FR14 2004 1010 0505 0001 3M02 606"]
+    for value in phones + accounts:
+        text = f"Call or pay {value} EUR, today."
+        new, counts = pseudonymise_text(text, b"k")
+        assert new != text and counts.total() == 1 and re.sub(r"[\dA-Z]", "", new) == re.sub(r"[\dA-Z]", "", text)
+        assert pseudonymise_text(new, b"k", reverse=True)[0] == text
+        assert counts["iban"] == (value in accounts)
+    abroad, home = pseudonymise_text("+33 6 12 34 56 78, 06 12 34 56 78", b"k")[0].split(", ")
+    assert abroad == "+33 " + home[1:]
+    others = ["DE88 3704 0044 0532 0130 00", "680 000 000 euros", "0.0612345678", "4111 0612 3456 7812", "+12 345 678"]
+    for text in [*others, "0054994038693466"]:
+        assert pseudonymise_text(text, b"k")[0] == text
+
+
 def test_copied_and_paraphrased_items_are_found(spark):
     rng = random.Random(6)
     items = [(k, made_up(rng, "yb", 30)) for k in range(12)] + [(50, None), (51, "")]
