@@ -65,18 +65,16 @@ def _cuts(fragments: int) -> np.ndarray:
 def fragment_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each fragment of a sorted, non-empty set, and how many of its kind a link needs.
 
-    A set near the end of its size class also takes the fragments of the next class, where
-    its larger partners are. The second array holds ``class * 2^32 + needed``: with fewer
-    fragments of the class in common with others, the set cannot link there.
+    A set also takes the fragments of every later size class that its larger partners can be
+    in. The second array holds ``class * 2^32 + needed``: with fewer fragments of the class
+    in common with others, the set cannot link there.
     """
     size = len(shingles)
     own = int(np.searchsorted(SIZE_CLASSES, size, "right")) - 1
     largest = size * 100 // percent
     totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
     signatures, needs = [], []
-    for cls in (own, own + 1):
-        if cls > own and largest < SIZE_CLASSES[cls]:
-            break
+    for cls in range(own, int(np.searchsorted(SIZE_CLASSES, largest, "right"))):
         end = int(SIZE_CLASSES[cls + 1])
         fragments = most_differences(2 * (end - 1), percent) + 1
         fragments += fragments // SPARE

@@ -63,6 +63,12 @@ def test_every_link_and_component_is_found(spark, words, percent, block):
     assert len(found) == len(rows)
 
 
+def test_sets_of_very_different_sizes_link_at_a_low_percentage(spark):
+    words = [f"w{k}" for k in range(16)]
+    docs = spark.createDataFrame([(1, " ".join(words[:8])), (2, " ".join(words))], "doc_id long, text string")
+    assert [r.n_links for r in similar_documents(docs, words=1, percent=50).collect()] == [1, 1]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
