@@ -16,11 +16,14 @@ from farebox.llm.byte_bpe import rank_file, token_digests
 from farebox.llm.content_regions import extract_pages
 from farebox.llm.hamming_search import nearest_vectors, usable_vectors
 from farebox.llm.hilbert_shards import hilbert_shards
+from farebox.llm.importance_resampling import resample
 from farebox.llm.line_quality import quality_with_held_out_part
 from farebox.llm.pseudonyms import pseudonymise_documents
 from farebox.llm.rank_order_language import language_with_held_out_part
+from farebox.llm.ranked_search import ranked_documents
 from farebox.llm.semantic_leaks import leaked_items
 from farebox.llm.shingle_join import similar_documents
+from farebox.llm.sparse_search import highest_products, integer_rows
 from farebox.sources.tables import read_table
 from farebox.workspace import Workspace, settled
 
@@ -107,3 +110,19 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.join(first, "refers_to", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("first_page_id").alias("refers_to")
     )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble the benchmark's."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=25)
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted words."""
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), best=10)
+
+
+def highest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty highest inner products of every twentieth embedding, in steps of a 64th."""
+    rows = integer_rows(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=64)
+    return highest_products(rows, rows.where("id % 20 = 0"), nearest=20)

@@ -59,8 +59,8 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the position of each text's first word (one more at the end)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word in order, and the byte after its last."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = word_bytes[data]
     starts = inside[1:-1] & ~inside[:-2]
@@ -68,10 +68,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
     edges = offsets[(offsets > 0) & (offsets < len(data))]  # a word never runs on into the next text
     starts[edges] = inside[edges + 1]
     ends[edges - 1] = inside[edges]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z and all others as they are."""
+    return data | (((data >= 0x41) & (data <= 0x5A)).astype(np.uint8) << 5)
 
-    upper = (data >= 0x41) & (data <= 0x5A)
-    values = _BYTE_VALUES[data | (upper.astype(np.uint8) << 5)]
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the position of each text's first word (one more at the end)."""
+    starts, ends = word_spans(data, offsets, word_bytes)
+    values = _BYTE_VALUES[lower_case(data)]
     power, inverse = _powers(1 << max(21, len(data).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values * power[: len(data)], out=total[1:])
