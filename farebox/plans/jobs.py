@@ -464,6 +464,14 @@ def scan_partitioned(spark: SparkSession, data_dir: str, root: str | None = None
     return tables.scan_partitioned(spark, f"{root}/yellow")
 
 
+def bronze_layer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land every yellow delivery under one new root and read it by name, across the schema change."""
+    root = root or run_folder(spark, "bronze")
+    landing.land_tables([tables.read_table(spark, data_dir, name) for name in (YELLOW, YELLOW_DRIFT)], root)
+    layers.build_bronze(spark, [root], tables.table_path(data_dir, ZONES))
+    return spark.table("bronze.yellow_trips")
+
+
 # --- end-to-end ------------------------------------------------------------------
 
 

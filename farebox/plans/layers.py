@@ -37,7 +37,7 @@ from farebox.operators.quality import (
     run_quality_gates,
     write_report_json,
 )
-from farebox.sources import fs
+from farebox.sources.bronze import name_deliveries
 from farebox.sources.catalog import materialize_table, materialize_view
 from farebox.sources.export import count_csv_rows, export_csv
 from farebox.sources.tables import read_zone_lookup, scan_evolving
@@ -88,61 +88,33 @@ class GateFailure(RuntimeError):
         self.failed = failed
 
 
-def read_inputs(spark: SparkSession, raw_paths: Sequence[str], zones_path: str) -> tuple[DataFrame, DataFrame]:
-    """Raw trips (all deliveries aligned by name) and the zone lookup; fail if either is absent."""
-    if not raw_paths or not all(fs.has_file(spark, p, ".parquet") for p in raw_paths):
-        raise FileNotFoundError(f"No trip Parquet files found under {list(raw_paths)}")
-    if not fs.exists(spark, zones_path):
-        raise FileNotFoundError(f"Zone lookup not found: {zones_path}")
-    return scan_evolving(spark, list(raw_paths)), read_zone_lookup(spark, zones_path)
-
-
 def _store(df: DataFrame, qualified: str) -> DataFrame:
     schema, name = qualified.split(".", 1)
     return materialize_table(df, schema, name)
 
 
-def _store_bronze(spark: SparkSession, raw_paths: Sequence[str], raw: DataFrame, zones: DataFrame, schema: str) -> None:
-    """Store the lookup, and name the raw trips in a view of the files themselves.
+def build_bronze(
+    spark: SparkSession, raw_paths: Sequence[str], zones_path: str, layout: Layout = Layout()
+) -> tuple[DataFrame, DataFrame]:
+    """Name the raw trips where they lie and store the zone lookup; returns both.
 
-    The view takes each path's columns by name and gives them the common types. Files of
-    one path whose own types differ cannot be named in SQL, so such trips are stored.
+    Fails with ``FileNotFoundError`` before writing anything when either is missing.
     """
-    materialize_table(zones, schema, "taxi_zones")
-    selects = []
-    for path in raw_paths:
-        try:
-            there = {f.name.lower(): f.name for f in spark.read.parquet(path).schema}
-            uniform = {name.lower() for name in scan_evolving(spark, [path]).columns} == set(there)
-        except Exception as error:
-            if "CANNOT_MERGE" not in str(error):
-                raise
-            uniform = False
-        columns = ", ".join(
-            f"CAST({f'`{there[f.name.lower()]}`' if f.name.lower() in there else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
-            for f in raw.schema
-        ) if uniform else ""
-        selects.append(f"SELECT {columns} FROM parquet.`{path}`")
-        if not uniform:
-            spark.sql(f"DROP VIEW IF EXISTS `{schema}`.yellow_trips")
-            materialize_table(raw, schema, "yellow_trips")
-            return
-    if spark.catalog.tableExists(f"{schema}.yellow_trips") and spark.catalog.getTable(f"{schema}.yellow_trips").tableType != "VIEW":
-        spark.sql(f"DROP TABLE `{schema}`.yellow_trips")
-    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.yellow_trips AS " + " UNION ALL ".join(selects))
+    zones = read_zone_lookup(spark, zones_path)
+    raw = name_deliveries(spark, raw_paths, layout.bronze)
+    return raw, materialize_table(zones, layout.bronze, "taxi_zones")
 
 
 def build_layers(
     spark: SparkSession, raw_paths: Sequence[str], zones_path: str, layout: Layout = Layout()
 ) -> DataFrame:
-    """Full refresh of silver and gold from raw deliveries and the zone lookup.
+    """Full refresh of all layers from raw deliveries and the zone lookup.
 
-    Names the raw trips and stores the lookup as the bronze layer, writes the rejected and clean tables, the three gold marts and the one-row run
-    summary, replacing earlier versions, and returns the stored summary. Fails with
-    ``FileNotFoundError`` before writing anything when inputs are missing.
+    Builds the bronze layer, writes the rejected and clean tables, the three gold marts and
+    the one-row run summary, replacing earlier versions, and returns the stored summary.
+    Fails with ``FileNotFoundError`` before writing anything when inputs are missing.
     """
-    raw, zones = read_inputs(spark, raw_paths, zones_path)
-    _store_bronze(spark, raw_paths, raw, zones, layout.bronze)
+    raw, zones = build_bronze(spark, raw_paths, zones_path, layout)
     rejected = _store(quarantine_trips(raw), layout.rejected)
     with Workspace(spark, "layers") as work:
         clean = _store(clean_trips(raw, work=work), layout.clean)

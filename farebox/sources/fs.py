@@ -51,27 +51,16 @@ def has_file(spark: SparkSession, root: str, suffix: str = ".parquet", non_empty
     return False
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """The fully qualified form of ``path`` (scheme and authority filled in)."""
-    fs, p = _fs_and_path(spark, path)
-    return str(fs.makeQualified(p).toString())
-
-
-def data_files(spark: SparkSession, root: str, suffix: str = ".parquet") -> list[str]:
-    """Visible ``suffix`` files under ``root``, in the order of their paths.
-
-    Hidden files and folders (see :func:`_hidden`) are skipped. A root that is itself a
-    file is the only one.
-    """
-    fs, p = _fs_and_path(spark, root)
-    if not fs.exists(p):
+def children(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
+    """Visible folders and ``suffix`` files directly in ``folder``, by name; none if it is a file."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.getFileStatus(p).isDirectory():
         return []
-    base = str(fs.makeQualified(p).toString())
-    found, files = [], fs.listFiles(p, True)
-    while files.hasNext():
-        path = str(files.next().getPath().toString())
-        if path == base or (path.endswith(suffix) and not _hidden(base, path)):
-            found.append(path)
+    found = []
+    for status in fs.listStatus(p):
+        name = str(status.getPath().getName())
+        if not name.startswith(("_", ".")) and (status.isDirectory() or name.endswith(suffix)):
+            found.append(f"{folder.rstrip('/')}/{name}")
     return sorted(found)
 
 

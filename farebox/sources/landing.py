@@ -51,7 +51,7 @@ def _check(trip_type: str, year: int, month: int) -> None:
         raise ValueError(f"year must be positive, got {year}")
 
 
-def _write_months(delivery: DataFrame, type_root: str) -> None:
+def _write_months(delivery: DataFrame, type_root: str, mode: str = "overwrite") -> None:
     """Write rows (with int ``year``, ``month``) under ``type_root`` as year=YYYY/month=MM."""
     data_cols = [c for c in delivery.columns if c not in ("year", "month")]
     out = delivery.select(
@@ -60,7 +60,7 @@ def _write_months(delivery: DataFrame, type_root: str) -> None:
         F.lpad(F.col("month").cast("string"), 2, "0").alias("month"),
     )
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
         .parquet(type_root)
@@ -166,6 +166,16 @@ def land_all_months(
     return spark.createDataFrame(results, LANDING_SCHEMA)
 
 
+def land_tables(deliveries: Sequence[DataFrame], root: str) -> None:
+    """Write whole delivery tables under a new ``root``, each with its own columns and types.
+
+    A month that several tables hold gets the files of each. The tables are added to what lies
+    there, so a stopped run is repeated with another root.
+    """
+    for delivery in deliveries:
+        _write_months(delivery, root, "append")
+
+
 def write_partitioned(df: DataFrame, root: str) -> None:
     """Write ``df`` as Parquet under ``root/year=YYYY/month=M``, replacing the root's content."""
     df.write.mode("overwrite").partitionBy("year", "month").parquet(root)

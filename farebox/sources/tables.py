@@ -13,7 +13,9 @@ scans of whatever query consumes them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -87,24 +89,80 @@ def align_by_name(frames: Sequence[DataFrame], trailing: Iterable[str] = PARTITI
 _UNLIKE = ("CANNOT_MERGE_SCHEMAS", "CANNOT_MERGE_INCOMPATIBLE_DATA_TYPE")
 
 
-def _mergeable_scans(spark: SparkSession, files: Sequence[str], base: str | None) -> list[DataFrame]:
-    """As few scans as possible that together read all ``files`` with all their columns.
+@dataclass(frozen=True)
+class Scan:
+    """Folders or files of one delivery path whose columns have the same types, read as one table."""
 
-    Spark reads the footers of a scan in one distributed job and merges their schemas. Where
-    types differ it refuses; then each half of the files is tried by itself. Deliveries
-    of a kind lie next to each other, so the number of jobs depends on how often the types
-    changed and not on the number of files.
-    """
-    reader = spark.read.option("mergeSchema", "true")
-    if base is not None:
-        reader = reader.option("basePath", base)
+    root: str
+    paths: tuple[str, ...]
+    rows: DataFrame
+
+    @property
+    def whole(self) -> bool:
+        """True if the scan reads everything under its root, also what is yet to come."""
+        return self.paths == (self.root,)
+
+
+def scan_options(spark: SparkSession, root: str) -> dict[str, str]:
+    """Reader options for a part of ``root``: every file's columns, and partition values from its folders."""
+    options = {"mergeSchema": "true", "pathGlobFilter": "*.parquet"}
+    return options | ({"basePath": root} if fs.is_dir(spark, root) else {})
+
+
+def literal_pattern(path: str) -> str:
+    """``path`` for readers that take patterns, so that its own braces, stars and the like mean themselves."""
+    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)
+
+
+def _read(spark: SparkSession, root: str, paths: Sequence[str], schema: StructType | None = None) -> Scan:
+    reader = spark.read.options(**scan_options(spark, root))
+    return Scan(root, tuple(paths), (reader.schema(schema) if schema else reader).parquet(*map(literal_pattern, paths)))
+
+
+def _split_scans(spark: SparkSession, root: str, paths: Sequence[str]) -> list[Scan]:
+    """Scans of ``paths`` that Spark can each merge; where types differ, halves are tried by themselves."""
     try:
-        return [reader.parquet(*files)]
+        return [_read(spark, root, paths)]
     except (PySparkException, Py4JJavaError) as error:
-        if len(files) == 1 or not any(name in str(error) for name in _UNLIKE):
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):  # no Parquet file here
+            return []
+        if not any(name in str(error) for name in _UNLIKE):
             raise
-        half = len(files) // 2
-        return _mergeable_scans(spark, files[:half], base) + _mergeable_scans(spark, files[half:], base)
+        while len(paths) == 1:
+            if not (paths := fs.children(spark, paths[0])):
+                raise
+        half = len(paths) // 2
+        return _split_scans(spark, root, paths[:half]) + _split_scans(spark, root, paths[half:])
+
+
+def _joined_schema(first: Scan, second: Scan) -> StructType | None:
+    """The columns of both scans, or None if they differ in a type or only one of them reads single files."""
+    if first.paths[0].endswith(".parquet") or second.paths[0].endswith(".parquet"):
+        return None
+    fields = {f.name.lower(): f for f in first.rows.schema}
+    for field in second.rows.schema:
+        if fields.setdefault(field.name.lower(), field).dataType != field.dataType:
+            return None
+    return StructType(list(fields.values()))
+
+
+def uniform_scans(spark: SparkSession, root: str) -> list[Scan]:
+    """As few scans as possible that together read every Parquet file under ``root``.
+
+    Spark reads the footers in one distributed job and merges their columns. Only if types
+    clash does the caller look at folders, and at single files only where one folder holds
+    unlike ones. Deliveries of a kind lie next to each other, so the number of jobs depends on
+    how often the types changed and not on the number of deliveries.
+    """
+    if not fs.exists(spark, root):
+        return []
+    scans: list[Scan] = []
+    for scan in _split_scans(spark, root, [root]):
+        schema = _joined_schema(scans[-1], scan) if scans else None
+        if schema is not None:
+            scan = _read(spark, root, scans.pop().paths + scan.paths, schema)
+        scans.append(scan)
+    return scans
 
 
 def _wall_clock_times(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -118,6 +176,22 @@ def _wall_clock_times(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*cols)
 
 
+def delivery_scans(spark: SparkSession, paths: Sequence[str]) -> list[list[Scan]]:
+    """The scans of each path; fails with ``FileNotFoundError`` where a path has no Parquet file."""
+    if not paths:
+        raise ValueError("Reading deliveries needs at least one path")
+    found = [uniform_scans(spark, path) for path in paths]
+    for path, scans in zip(paths, found, strict=True):
+        if not scans:
+            raise FileNotFoundError(f"No Parquet trip files under {path}")
+    return found
+
+
+def aligned_scans(scans: Iterable[Sequence[Scan]], time_columns: Iterable[str] = METER_TIME_COLUMNS) -> DataFrame:
+    """The rows of all scans as one table."""
+    return align_by_name([_wall_clock_times(scan.rows, time_columns) for own in scans for scan in own])
+
+
 def scan_evolving(
     spark: SparkSession, paths: Sequence[str], time_columns: Iterable[str] = METER_TIME_COLUMNS
 ) -> DataFrame:
@@ -132,16 +206,7 @@ def scan_evolving(
     ``spark.sql.legacy.parquet.nanosAsLong`` on; their ``time_columns`` then arrive as
     longs and are turned into ``timestamp_ntz`` before the groups are aligned.
     """
-    if not paths:
-        raise ValueError("scan_evolving needs at least one path")
-    frames = []
-    for path in paths:
-        files = fs.data_files(spark, path)
-        if not files:
-            raise FileNotFoundError(f"No Parquet trip files under {path}")
-        base = path if fs.is_dir(spark, path) else None
-        frames += [_wall_clock_times(scan, time_columns) for scan in _mergeable_scans(spark, files, base)]
-    return align_by_name(frames)
+    return aligned_scans(delivery_scans(spark, paths), time_columns)
 
 
 def scan_partitioned(spark: SparkSession, root: str) -> DataFrame:

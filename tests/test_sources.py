@@ -151,7 +151,7 @@ def test_leftovers_of_a_stopped_write_are_ignored(spark, scratch_dir):
         trips(spark, [trip(month=9)]).drop("year", "month").write.parquet(f"{scratch_dir}/yellow/{hidden}")
     assert not fs.has_file(spark, f"{scratch_dir}/yellow/year=2024/month=09")
     assert landing.land_month(spark, trips(spark, [trip(month=9)]), scratch_dir, "yellow", 2024, 9).first()["status"] == "written"
-    files = fs.data_files(spark, f"{scratch_dir}/yellow")
+    files = tables.scan_evolving(spark, [f"{scratch_dir}/yellow"]).inputFiles()
     assert len({f.rpartition("/")[0] for f in files}) == 4
     assert not any("temporary" in f or "staging" in f for f in files)
     assert tables.scan_evolving(spark, [f"{scratch_dir}/yellow"]).count() == 5
