@@ -9,7 +9,7 @@ rounded measure here is computed on decimals:
 * each double is taken as its shortest decimal form, which Spark's double-to-decimal
   cast gives;
 * a value that is a whole number of 10^-6 units, as dollars, miles and rates are, adds to
-  a sum of units. That sum is exact, independent of order, and runs on 64-bit integers;
+  a sum of units. That sum is exact, independent of order, and runs on two 64-bit integers;
 * whatever such units cannot hold adds to a second, wider decimal sum. Which of the two a
   value joins depends only on whether its units give back the value itself;
 * the two sums are joined and rounded once, halves away from zero, and only then become a
@@ -31,9 +31,13 @@ UNITS = float(10**UNIT_SCALE)
 # Units beyond 2^53 have no exact double, so they cannot give back their value.
 MOST_UNITS = float(2**53)
 
+# Units are summed in two halves, so that neither sum leaves 64 bits before 2^36 rows.
+LOW_BITS = 27
+
 # The wider sum: 20 digits before the point and 18 after it.
 WIDE = "decimal(38,18)"
-WIDE_SCALE = 18
+# One digit less before the point, so that two of them add up without losing the last place.
+TERM = "decimal(37,18)"
 
 
 def _col(c: Column | str) -> Column:
@@ -64,7 +68,9 @@ def _finite(x: Column) -> Column:
 def unit_sum(c: Column | str) -> Column:
     """Aggregate: the sum of all values that are whole units, as a count of units."""
     x = _finite(_col(c))
-    return F.coalesce(F.sum(F.when(_holds(x), _units(x).cast("long").cast("decimal(20,0)"))), F.lit(0).cast("decimal(30,0)"))
+    units = F.when(_holds(x), _units(x).cast("long"))
+    high, low = (F.coalesce(F.sum(half), F.lit(0)) for half in (F.shiftright(units, LOW_BITS), units.bitwiseAND((1 << LOW_BITS) - 1)))
+    return (high.cast("decimal(19,0)") * F.lit(1 << LOW_BITS).cast("decimal(9,0)") + low.cast("decimal(19,0)")).cast("decimal(28,0)")
 
 
 def rest_sum(c: Column | str) -> Column:
@@ -75,7 +81,7 @@ def rest_sum(c: Column | str) -> Column:
 
 def _total(units: Column, rest: Column) -> Column:
     """Both sums joined: units have six places, so nothing is lost at eighteen."""
-    return (units.cast("decimal(26,0)").cast(WIDE) * F.lit("0.000001").cast("decimal(7,6)")).cast(WIDE) + rest.cast(WIDE)
+    return (units.cast("decimal(28,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast(TERM) + rest.cast(TERM)
 
 
 def _rounded(value: Column, places: int) -> Column:
@@ -83,15 +89,17 @@ def _rounded(value: Column, places: int) -> Column:
 
 
 def _mean(total: Column, count: Column, places: int) -> Column:
-    """total / count rounded half away from zero, decided on the remainder and not on a cut quotient.
+    """total / count rounded half away from zero, decided in whole numbers and not on a cut quotient.
 
-    ``floor(|total| * 10^places / count + 1/2)`` is taken in whole numbers of 10^-18.
+    ``floor(|total| * 10^places / count + 1/2)`` equals ``(floor(|total| * 2 * 10^places) + count)
+    div (2 * count)``. The total's whole part and its fraction are scaled apart, so that no
+    product has more digits than a decimal holds.
     """
-    scaled = (F.abs(total) * F.lit(2 * 10**places).cast("decimal(8,0)")).cast(WIDE) + count.cast("decimal(18,0)")
-    whole = F.floor(F.try_divide(scaled, (count * 2).cast("decimal(18,0)")))
-    # The division above is rounded at its last place, which may reach the next whole number too early.
-    early = whole * (count * 2).cast("decimal(18,0)") > scaled
-    exact = (whole - F.when(early, 1).otherwise(0)).cast("double") / F.lit(float(10**places))
+    scale = F.lit(2 * 10**places).cast("decimal(8,0)")
+    size = F.abs(total)
+    scaled = F.floor(size) * scale + F.floor((size % F.lit(1).cast("decimal(1,0)")) * scale) + count.cast("decimal(19,0)")
+    twice = F.nullif(count * 2, F.lit(0)).cast("decimal(19,0)")
+    exact = F.call_function("div", scaled, twice).cast("double") / F.lit(float(10**places))
     return F.when((total < 0) & (exact != 0), -exact).otherwise(exact)
 
 
@@ -131,17 +139,18 @@ def exact_ratio_rounded(numerator: Column | str, denominator: Column | str, plac
     )
 
 
+def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """numerator / denominator; NULL where the denominator is 0 or NULL."""
+    return F.when(_col(denominator) != 0, F.try_divide(_col(numerator), _col(denominator)))
+
+
 def mean_of_ratio_rounded(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """Aggregate: r<places>(mean of numerator/denominator over rows with a non-zero denominator).
 
     Rows whose denominator is 0 or NULL are left out of the mean; NULL when none remain.
     Each quotient is kept to 18 places, so their sum does not depend on the order of rows.
     """
-    num, den = _col(numerator), _col(denominator)
-    used = den != 0
-    ratio = F.when(used, F.try_divide(num, den))
-    total, count = F.sum(_finite(ratio).cast(WIDE)), F.count(ratio)
-    return F.when(F.max(non_finite(ratio)), F.avg(ratio)).when(count > 0, _mean(total, count, places))
+    return exact_mean_rounded(safe_ratio(numerator, denominator), places)
 
 
 def round_half_away(c: Column | str, places: int) -> Column:

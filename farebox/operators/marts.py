@@ -25,6 +25,7 @@ from farebox.functions.exact import (
     mean_from_parts,
     mean_of_ratio_rounded,
     merge_exact_parts,
+    safe_ratio,
     sum_from_parts,
 )
 from farebox.operators.enrich import UNKNOWN
@@ -78,6 +79,58 @@ def hourly_demand_enriched(enriched: DataFrame) -> DataFrame:
     return hourly_demand(enriched)
 
 
+def trip_parts(clean: DataFrame) -> DataFrame:
+    """Partial sums per clock hour, pickup zone and airport flag, from which all three gold marts follow.
+
+    Parts of several deliveries can be put together with a plain union: sums are kept exact and
+    rounded only in the marts. A delivery has at most its hours times its zones of them,
+    however many trips it brings.
+    """
+    return clean.groupBy(*HOURLY_KEYS, "pickup_location_id", "is_airport_trip").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("passenger_count").cast("long")).alias("passengers"),
+        *exact_parts("duration_minutes", "duration"),
+        *exact_parts("trip_distance", "distance"),
+        *exact_parts("total_amount", "total"),
+        *exact_parts("tip_amount", "tip"),
+        *exact_parts(safe_ratio("tip_amount", "total_amount"), "rate"),
+    )
+
+
+def _merged(parts: DataFrame, keys: list[str], *prefixes: str) -> DataFrame:
+    merged = [column for prefix in prefixes for column in merge_exact_parts(prefix)]
+    return parts.groupBy(*keys).agg(F.sum("trips").alias("trips"), F.sum("passengers").alias("passengers"), *merged)
+
+
+def hourly_demand_from_parts(parts: DataFrame) -> DataFrame:
+    """:func:`hourly_demand` of the trips behind ``parts``."""
+    return _merged(parts, HOURLY_KEYS, "duration", "distance", "total").select(
+        *HOURLY_KEYS,
+        "trips",
+        "passengers",
+        mean_from_parts("duration", 2).alias("avg_duration_minutes"),
+        mean_from_parts("distance", 2).alias("avg_trip_distance"),
+        sum_from_parts("total", 2).alias("gross_revenue"),
+    )
+
+
+def zone_revenue_from_parts(parts: DataFrame, zones: DataFrame) -> DataFrame:
+    """:func:`zone_revenue` of the trips behind ``parts``."""
+    return _named_zones(_merged(parts, ["pickup_location_id"], "total", "tip", "distance"), zones)
+
+
+def airport_daily_from_parts(parts: DataFrame) -> DataFrame:
+    """:func:`airport_daily` of the trips behind ``parts``."""
+    airport = parts.where(F.col("is_airport_trip") == 1)
+    return _merged(airport, ["pickup_date"], "total", "rate", "duration").select(
+        "pickup_date",
+        F.col("trips").alias("airport_trips"),
+        sum_from_parts("total", 2).alias("airport_revenue"),
+        mean_from_parts("rate", 4).alias("avg_tip_rate"),
+        mean_from_parts("duration", 2).alias("avg_duration_minutes"),
+    )
+
+
 def zone_revenue(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue, tips, mean distance and mean ticket per pickup borough and zone name.
 
@@ -85,14 +138,19 @@ def zone_revenue(clean: DataFrame, zones: DataFrame) -> DataFrame:
     twice); no match or a NULL name gives 'Unknown'. Groups are the names exactly as
     stored, so ids sharing both names merge.
     """
-    per_id = clean.groupBy(F.col("pickup_location_id").alias("__id")).agg(
+    per_id = clean.groupBy("pickup_location_id").agg(
         F.count(F.lit(1)).alias("trips"),
         *exact_parts("total_amount", "total"),
         *exact_parts("tip_amount", "tip"),
         *exact_parts("trip_distance", "distance"),
     )
+    return _named_zones(per_id, zones)
+
+
+def _named_zones(per_id: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zone mart from partial sums per pickup id."""
     side = zones.select(F.col("LocationID").alias("__id"), F.col("Borough").alias("__b"), F.col("Zone").alias("__z"))
-    named = per_id.join(side, "__id", "left").select(
+    named = per_id.join(side, F.col("pickup_location_id") == F.col("__id"), "left").select(
         F.coalesce(F.col("__b"), F.lit(UNKNOWN)).alias("pickup_borough"),
         F.coalesce(F.col("__z"), F.lit(UNKNOWN)).alias("pickup_zone"),
         "*",

@@ -19,6 +19,7 @@ from farebox.functions.casting import to_int
 from farebox.operators import compare, contract, curate, enrich, feed, forecast, marts, quality
 from farebox.operators.keys import sequence_numbers
 from farebox.plans import layers
+from farebox.plans.incremental import IncrementalMarts
 from farebox.session import warehouse_dir
 from farebox.sources import landing, tables
 from farebox.sources.catalog import materialize_table
@@ -523,6 +524,22 @@ def run_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- incremental ---------------------------------------------------------------------
 
 
+def _deliveries(raw: DataFrame) -> list[tuple[int, int, DataFrame]]:
+    """``year, month, trips`` of every delivery, earliest first; the filters reach the Parquet scan."""
+    months = sorted((int(r["year"]), int(r["month"])) for r in raw.select("year", "month").distinct().collect())
+    return [(y, m, raw.where((F.col("year") == y) & (F.col("month") == m))) for y, m in months]
+
+
+def incremental_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the three gold marts up to date delivery by delivery; the hourly mart after the last one."""
+    marts_so_far = IncrementalMarts(spark, root or run_folder(spark, "mart_parts"), zones(spark, data_dir))
+    hourly = None
+    for year, month, delivery in _deliveries(all_yellow(spark, data_dir)):
+        marts_so_far.take(delivery, year, month)
+        hourly = marts_so_far.publish()
+    return hourly if hourly is not None else hourly_demand(spark, data_dir)
+
+
 def incremental_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land yellow deliveries in two waves and split each arrival with the streaming job.
 
