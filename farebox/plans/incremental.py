@@ -23,7 +23,7 @@ from farebox.operators.marts import (
 from farebox.plans.layers import Layout
 from farebox.sources import fs
 from farebox.sources.catalog import materialize_table
-from farebox.sources.versions import latest_version, save_version
+from farebox.sources.versions import complete_versions, save_version
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ class IncrementalMarts:
 
     def parts(self) -> DataFrame:
         """The newest complete parts of every delivery taken so far."""
-        folders = [latest_version(self.spark, folder) for folder in fs.children(self.spark, self.root)]
-        return self.spark.read.parquet(*filter(None, folders))
+        kept = [complete_versions(self.spark, folder)[-1:] for folder in fs.children(self.spark, self.root)]
+        return self.spark.read.parquet(*(version.path for own in kept for version in own))
 
     def publish(self) -> DataFrame:
         """Store all three marts from the parts and return the hourly one."""

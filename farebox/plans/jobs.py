@@ -20,6 +20,8 @@ from farebox.operators import compare, contract, curate, enrich, feed, forecast,
 from farebox.operators.keys import sequence_numbers
 from farebox.plans import layers
 from farebox.plans.incremental import IncrementalMarts
+from farebox.plans.releases import Releases
+from farebox.plans.trip_registry import TripRegistry
 from farebox.session import warehouse_dir
 from farebox.sources import landing, tables
 from farebox.sources.catalog import materialize_table
@@ -566,3 +568,23 @@ def incremental_reconciliation(spark: SparkSession, data_dir: str, root: str | N
         ).awaitTermination()
     landed = tables.scan_partitioned(spark, landed_root)
     return reconcile_stream(spark, landed, f"{root}/accepted", f"{root}/rejected")
+
+
+def stable_trip_keys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Lasting keys for the accepted trips of every yellow delivery, given as the deliveries arrive."""
+    registry = TripRegistry(spark, root or run_folder(spark, "trip_keys"))
+    raw = all_yellow(spark, data_dir)
+    deliveries = _deliveries(raw)
+    for year, month, delivery in deliveries:
+        registry.take(delivery, year, month)
+    if not deliveries:
+        registry.take(raw, 1, 1)
+    return registry.keys()
+
+
+def versioned_release(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish a release from the yellow trips and one from all yellow deliveries; the tables of both."""
+    releases = Releases(spark, root or run_folder(spark, "releases"))
+    for raw in (yellow(spark, data_dir), all_yellow(spark, data_dir)):
+        releases.publish(raw, zones(spark, data_dir))
+    return _settled(releases.contents())

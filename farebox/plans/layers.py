@@ -12,13 +12,13 @@ Tables live in the session catalog: ``silver.yellow_trips_rejected``,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.contract import quarantine_trips
+from farebox.operators.contract import Rule, quarantine_trips
 from farebox.operators.curate import clean_trips, stage_trips
 from farebox.operators.enrich import enrich_trips
 from farebox.operators.marts import (
@@ -77,6 +77,11 @@ class Layout:
     def summary(self) -> str:
         return f"{self.gold}.pipeline_run_summary"
 
+    @property
+    def tables(self) -> list[str]:
+        """The six tables of one build, in the order in which they are written."""
+        return [self.rejected, self.clean, self.hourly, self.zone, self.airport, self.summary]
+
 
 class GateFailure(RuntimeError):
     """Raised by :func:`gated_release` after the report is written when a gate fails."""
@@ -115,13 +120,29 @@ def build_layers(
     Fails with ``FileNotFoundError`` before writing anything when inputs are missing.
     """
     raw, zones = build_bronze(spark, raw_paths, zones_path, layout)
-    rejected = _store(quarantine_trips(raw), layout.rejected)
-    with Workspace(spark, "layers") as work:
-        clean = _store(clean_trips(raw, work=work), layout.clean)
-    _store(hourly_demand(clean), layout.hourly)
-    _store(zone_revenue(clean, zones), layout.zone)
-    _store(airport_daily(clean), layout.airport)
-    return _store(run_summary(raw, clean, rejected), layout.summary)
+    return build_tables(raw, zones, _store, layout)
+
+
+def build_tables(
+    raw: DataFrame,
+    zones: DataFrame,
+    store: Callable[[DataFrame, str], DataFrame],
+    layout: Layout = Layout(),
+    rules: list[Rule] | None = None,
+) -> DataFrame:
+    """The six silver and gold tables in order; ``store`` keeps each under its name and reads it back.
+
+    Returns the stored run summary. Columns of ``raw`` that start with two underscores serve
+    the rules only and are not stored.
+    """
+    helpers = [name for name in raw.columns if name.startswith("__")]
+    rejected = store(quarantine_trips(raw, rules).drop(*helpers), layout.rejected)
+    with Workspace(raw.sparkSession, "layers") as work:
+        clean = store(clean_trips(raw, rules, work=work), layout.clean)
+    store(hourly_demand(clean), layout.hourly)
+    store(zone_revenue(clean, zones), layout.zone)
+    store(airport_daily(clean), layout.airport)
+    return store(run_summary(raw, clean, rejected), layout.summary)
 
 
 def layer_tables(spark: SparkSession, layout: Layout = Layout()) -> dict[str, DataFrame]:

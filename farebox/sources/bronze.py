@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
-from farebox.sources.catalog import ensure_schema
+from farebox.sources.catalog import clear_name
 from farebox.sources.tables import Scan, aligned_scans, delivery_scans, literal_pattern, scan_options
 
 _MONTH_FOLDER = re.compile(r"/year=(\d{4})(?:/month=(\d{2}))?$")
@@ -89,9 +89,6 @@ def name_deliveries(spark: SparkSession, roots: Sequence[str], schema: str = "br
         quoted = [f"'{key}' = '{value.replace(chr(39), chr(92) + chr(39))}'" for key, value in scan_options(spark, root).items()]
         for scan, pattern in zip(scans, _patterns(scans), strict=True):
             selects.append(f"SELECT {_columns(scan, rows.schema)} FROM parquet.`{pattern}` WITH ({', '.join(quoted)})")
-    ensure_schema(spark, schema)
-    full = f"`{schema}`.`{name}`"
-    if spark.catalog.tableExists(f"{schema}.{name}") and spark.catalog.getTable(f"{schema}.{name}").tableType != "VIEW":
-        spark.sql(f"DROP TABLE {full}")
-    spark.sql(f"CREATE OR REPLACE VIEW {full} AS " + " UNION ALL ".join(selects))
+    clear_name(spark, schema, name, "VIEW")
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS " + " UNION ALL ".join(selects))
     return rows

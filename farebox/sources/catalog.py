@@ -13,6 +13,15 @@ def ensure_schema(spark: SparkSession, schema: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
 
 
+def clear_name(spark: SparkSession, schema: str, name: str, kind: str) -> None:
+    """Drop what ``schema.name`` stands for unless it is of ``kind``: ``"VIEW"`` or ``"TABLE"``."""
+    ensure_schema(spark, schema)
+    if spark.catalog.tableExists(f"{schema}.{name}"):
+        there = "VIEW" if spark.catalog.getTable(f"{schema}.{name}").tableType == "VIEW" else "TABLE"
+        if there != kind:
+            spark.sql(f"DROP {there} `{schema}`.`{name}`")
+
+
 def materialize_table(df: DataFrame, schema: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Store ``df`` as ``schema.name``, replacing any earlier table of that name; read it back.
 
@@ -23,10 +32,10 @@ def materialize_table(df: DataFrame, schema: str, name: str, fmt: str = "parquet
     the warehouse's own retention.
     """
     spark = df.sparkSession
-    ensure_schema(spark, schema)
     full = f"`{schema}`.`{name}`"
     location = f"{warehouse_dir(spark)}/{schema}.db/{name}-{uuid.uuid4().hex}"
     df.write.format(fmt).save(location)
+    clear_name(spark, schema, name, "TABLE")
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.catalog.createTable(f"{schema}.{name}", path=location, source=fmt)
     return spark.table(full)
