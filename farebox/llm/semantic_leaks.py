@@ -34,6 +34,7 @@ LONGEST = int(WINDOWS[-1])
 RUN = 4  # words in a row that make a candidate if they are a part's rarest
 PIECE = 3072  # words searched at once, a multiple of every distance between passages
 LATENT_DIMENSIONS = 256
+MARKS = 8  # 64-bit numbers that mark which words a stretch of text has
 NEAR = 0.45  # cosine from which a passage is a candidate
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.5, 0.4  # shares of the item's words, and of its answer
 ANSWER_WORDS = 5
@@ -182,8 +183,8 @@ def _found(docs: DataFrame, items: Sequence[Row], work: Workspace) -> DataFrame:
     kind = _term_type(len(vocabulary))
     words = [(np.searchsorted(vocabulary, own) + 1).astype(kind) for own in words]
 
-    terms = work.save(_as_terms(docs, vocabulary), "terms")
-    frequencies, total = _document_frequencies(terms, len(vocabulary)), terms.count()
+    numbered = work.save(_as_terms(docs, vocabulary), "terms")
+    frequencies, total = _document_frequencies(numbered, len(vocabulary)), numbered.count()
     rarity = np.log((total + 1) / (frequencies + 1)) + 1e-3
     rare = frequencies <= COMMON * total
     for own in words:
@@ -203,6 +204,14 @@ def _found(docs: DataFrame, items: Sequence[Row], work: Workspace) -> DataFrame:
     different = [set(own.tolist()) for own in words]
     active = weights > 0
 
+    # Every word has one bit; a bit that an item has and a text lacks is a missing word.
+    terms = np.arange(len(weights))
+    mark = np.zeros((len(weights), MARKS), dtype=np.uint64)
+    mark[terms, terms // 64 % MARKS] = np.uint64(1) << (terms % 64).astype(np.uint64)
+    mark[0] = 0
+    item_marks = np.array([np.bitwise_or.reduce(mark[own]) for own in words])
+    sizes = np.array([len(own) for own in words])
+
     windows = WINDOWS[np.searchsorted(WINDOWS, [len(part) for _, part in passages])]
     classes = [(int(w), np.flatnonzero(windows == w), wanted[windows == w]) for w in np.unique(windows)]
 
@@ -214,8 +223,8 @@ def _found(docs: DataFrame, items: Sequence[Row], work: Workspace) -> DataFrame:
     rarest.sort()
     runs = np.array([run for run, _, _ in rarest], dtype=np.uint64)
 
-    def near_passages(text: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """``part, start, end, cosine`` where a passage is near a part of an item.
+    def near_passages(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of ``part, start, end, cosine`` where passages are near parts of items.
 
         Near passages that lie within ``LONGEST`` words are given as one.
         """
@@ -237,22 +246,43 @@ def _found(docs: DataFrame, items: Sequence[Row], work: Workspace) -> DataFrame:
                 begin = np.flatnonzero(np.diff(group, prepend=-1))
                 end = np.append(begin[1:], len(group)) - 1
                 best = np.maximum.reduceat(cosines[part, at], begin)
-                columns = parts[part[begin]], starts[at[begin]], starts[at[end]] + window, best
-                yield from zip(*(column.tolist() for column in columns), strict=True)
-
-    def candidates(text: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """``part, start, end, cosine`` of all places that may hold a part of an item."""
+                yield parts[part[begin]], starts[at[begin]], starts[at[end]] + window, best
+
+    def copied_runs(text: np.ndarray, begin: int) -> Iterator[tuple[int, int, int, float]]:
+        """``part, start, end, cosine`` where a part's rarest run begins in the piece from ``begin`` on."""
+        own = _runs(text[begin : begin + PIECE + RUN - 1])
+        low, high = np.searchsorted(runs, own), np.searchsorted(runs, own, "right")
+        for at in np.flatnonzero(high > low):
+            for _, part, place in rarest[low[at] : high[at]]:
+                start = begin + int(at) - place
+                end = start + len(passages[part][1])
+                passage = folded[text[start:end]].sum(axis=0)
+                yield part, start, end, float(passage @ wanted[part] / max(np.linalg.norm(passage), 1e-9))
+
+    def candidates(text: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+        """``doc, item, from, to, cosine`` of all places that may hold an item.
+
+        Most places near an item lack too many of its words. Their marks show that for a whole
+        piece of text at once.
+        """
         for begin in range(0, len(text), PIECE):
-            for part, start, end, cosine in near_passages(text[begin : begin + PIECE + LONGEST]):
-                yield part, begin + start, begin + end, cosine
-            own = _runs(text[begin : begin + PIECE + RUN - 1])
-            low, high = np.searchsorted(runs, own), np.searchsorted(runs, own, "right")
-            for at in np.flatnonzero(high > low):
-                for _, part, place in rarest[low[at] : high[at]]:
-                    start = begin + int(at) - place
-                    end = start + len(passages[part][1])
-                    passage = folded[text[start:end]].sum(axis=0)
-                    yield part, start, end, float(passage @ wanted[part] / max(np.linalg.norm(passage), 1e-9))
+            found = [(p, s + begin, e + begin, c) for p, s, e, c in near_passages(text[begin : begin + PIECE + LONGEST])]
+            if copies := list(copied_runs(text, begin)):
+                found.append(tuple(map(np.array, zip(*copies, strict=True))))
+            if not found:
+                continue
+            part, start, end, cosine = (np.concatenate(column) for column in zip(*found, strict=True))
+            doc, item = np.searchsorted(ends, start, "right"), owner[part]
+            low, high = np.maximum(begins[doc], start - sizes[item]), np.minimum(ends[doc], end + sizes[item])
+            order = np.argsort(low, kind="stable")
+            first, last = int(low.min()), int(high.max())
+            marks = np.concatenate([mark[text[first:last]], mark[:1]])
+            edges = np.column_stack([low[order], high[order]]).ravel() - first
+            around = np.bitwise_or.reduceat(marks, edges)[::2]
+            missing = np.bitwise_count(item_marks[item[order]] & ~around).sum(axis=1, dtype=np.int64)
+            able = order[sizes[item[order]] - missing >= PARAPHRASED * sizes[item[order]]]
+            columns = doc[able], item[able], low[able], high[able], cosine[able]
+            yield from zip(*(column.tolist() for column in columns), strict=True)
 
     # Unknown words between the documents of a batch, so that no passage holds words of two.
     gap = bytes(LONGEST * np.dtype(kind).itemsize)
@@ -264,10 +294,9 @@ def _found(docs: DataFrame, items: Sequence[Row], work: Workspace) -> DataFrame:
             ends = np.cumsum([(len(gap) + len(terms)) // np.dtype(kind).itemsize for terms in own])
             begins = np.concatenate([[0], ends[:-1]]) + LONGEST
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
-            for part, start, end, cosine in candidates(text):
-                doc, item = int(np.searchsorted(ends, start, "right")), int(owner[part])
+            for doc, item, low, high, cosine in candidates(text, begins, ends):
                 size = len(words[item])
-                around = text[max(begins[doc], start - size) : min(ends[doc], end + size)].tolist()
+                around = text[low:high].tolist()
                 # Every different word that is missing shortens the common subsequence.
                 missing = len(different[item]) - len(different[item].intersection(around))
                 if size - missing < PARAPHRASED * size:
@@ -284,4 +313,4 @@ def _found(docs: DataFrame, items: Sequence[Row], work: Workspace) -> DataFrame:
                 ["doc_id", "item_id", "cosine", "copied", "answered"],
             )
 
-    return terms.mapInArrow(search, _FOUND)
+    return numbered.mapInArrow(search, _FOUND)
