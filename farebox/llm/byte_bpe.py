@@ -24,8 +24,9 @@ from tokenizers.models import BPE
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded pieces that a Python worker keeps before it starts afresh; bounds its memory.
-KEPT_PIECES = 500_000
+# Encoded pieces that a Python worker keeps before it starts afresh, and the characters of the
+# longest one kept; together they bound its memory to some 20 MB.
+KEPT_PIECES, KEPT_CHARACTERS = 100_000, 40
 
 
 def _characters() -> list[str]:
@@ -59,9 +60,10 @@ class ByteBpe:
     def _piece(self, piece: str) -> bytes:
         characters = piece.encode().decode("latin-1").translate(self._to_characters)
         ids = np.array([token.id for token in self._model.tokenize(characters)], dtype="<u4").tobytes()
-        if len(self._kept) >= KEPT_PIECES:
-            self._kept.clear()
-        self._kept[piece] = ids
+        if len(piece) <= KEPT_CHARACTERS:
+            if len(self._kept) >= KEPT_PIECES:
+                self._kept.clear()
+            self._kept[piece] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -113,7 +115,7 @@ def encode_documents(docs: DataFrame, path: str, spans: bool = False) -> DataFra
                     columns |= {"starts": [s for s, _ in found], "ends": [e for _, e in found]}
                 offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                 lists = [
-                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*parts, []]).astype(np.int32)))
+                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts, dtype=np.int32, casting="unsafe")))
                     for parts in columns.values()
                 ]
                 counts = pa.array([len(own) for own in ids], pa.int64())

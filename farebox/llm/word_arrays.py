@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at once; bounds the memory of the 64-bit arrays derived from them.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C17  # odd, so that it has an inverse modulo 2^64
 _RANDOM = np.random.default_rng(20240607)
@@ -80,7 +80,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
     """Hashes of all words in order, and the position of each text's first word (one more at the end)."""
     starts, ends = word_spans(data, offsets, word_bytes)
     values = _BYTE_VALUES[lower_case(data)]
-    power, inverse = _powers(1 << max(21, len(data).bit_length()))
+    power, inverse = _powers(1 << max(CHUNK_BYTES.bit_length(), len(data).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values * power[: len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
