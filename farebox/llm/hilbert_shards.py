@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.keys import sequence_numbers
@@ -47,10 +47,22 @@ def hilbert_index(point: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _ordered_number(text: str) -> Column:
-    """A number that sorts as the first seven bytes of a string column; 0 for NULL and empty."""
-    start = F.rpad(F.hex(F.substring(F.col(text).cast("binary"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(start, 16, 10).cast("long"), F.lit(0))
+def value_cuts(rows: DataFrame, column: str, steps: int, work: Workspace) -> list[str]:
+    """First values of up to ``steps`` runs of a column's values that hold about equally many rows.
+
+    Values are compared whole. Each is counted once, and running counts are summed inside range
+    partitions and shifted by the partitions before, so neither many nor frequent values
+    gather in one task.
+    """
+    counted = rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    ranged = work.save(counted.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "values")
+    parts = ranged.groupBy("part").agg(F.sum("rows").alias("held"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    shifted = parts.select("part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("shift"), F.sum("held").over(Window.partitionBy()).alias("all"))
+    within = F.sum("rows").over(Window.partitionBy("part").orderBy("value")) - F.col("rows")
+    before = ranged.withColumn("within", within).join(F.broadcast(shifted), "part")
+    step = F.floor((F.col("shift") + F.col("within")) * steps / F.col("all"))
+    return sorted(row.first for row in before.groupBy(step).agg(F.min("value").alias("first")).select("first").collect())
 
 
 def hilbert_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -70,21 +82,22 @@ def _placed(docs: DataFrame, shards: int, work: Workspace) -> DataFrame:
         "doc_id",
         size.alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        _ordered_number("lang").alias("a"),
-        _ordered_number("source").alias("b"),
+        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source")),
     )
     rows = work.save(rows, "metadata")
     steps = 1 << BITS
     shares = [k / steps for k in range(1, steps)]
-    cuts = rows.agg(*(F.percentile_approx(c, shares, 1000).alias(c) for c in ("a", "b", "size"))).first()
+    sizes = rows.agg(F.percentile_approx("size", shares, 1000)).first()[0] or []  # none in an empty table
+    # A cut is the first size of its step; the equal cuts of a frequent size count once.
+    cuts = {"size": [size + 1 for size in sorted(set(sizes))]}
+    cuts |= {name: value_cuts(rows, name, steps, work)[1:] for name in ("lang", "source")}
 
     def step(column: str) -> Column:
-        # An empty table has no cuts; the equal cuts of a frequent value count once, so steps stay dense.
-        return sum(((F.col(column) > cut).cast("int") for cut in sorted(set(cuts[column] or []))), F.lit(0))
+        return sum(((F.col(column) >= cut).cast("int") for cut in cuts[column]), F.lit(0))
 
     cube = product(range(steps), repeat=3)
     curve = F.array(*(F.lit(hilbert_index(point, BITS)) for point in cube))
-    cell = (step("a") * steps + step("b")) * steps + step("size")
+    cell = (step("lang") * steps + step("source")) * steps + step("size")
     placed = rows.select("doc_id", "size", "text_crc32", F.get(curve, cell).alias("cell"))
     numbered = sequence_numbers(placed, ["cell", "text_crc32", "doc_id"], "place", work)
     total = rows.count()

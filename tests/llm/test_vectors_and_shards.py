@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 
 from farebox.llm.hamming_search import nearest_vectors, usable_vectors
-from farebox.llm.hilbert_shards import hilbert_index, hilbert_shards
+from farebox.llm.hilbert_shards import hilbert_index, hilbert_shards, value_cuts
+from farebox.workspace import Workspace
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
 
@@ -62,3 +63,20 @@ def test_shards_hold_equally_many_documents(spark):
         assert (row.size, row.text_crc32) == (len(data) + 1, zlib.crc32(data))
     assert hilbert_shards(docs.limit(3), 5).count() == 3
     assert hilbert_shards(docs.where("false"), 5).count() == 0
+
+
+def test_sources_with_a_long_common_start_lie_in_few_shards(spark):
+    rows = [(i, "word " * (i % 90), ["en", "de"][i % 2], f"https://site.example/part/{i % 16:02d}") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    shards = {r.doc_id: r.shard for r in hilbert_shards(docs.repartition(4), 16).collect()}
+    opened = [len({shards[i] for i, *_, source in rows if source == wanted}) for wanted in {row[3] for row in rows}]
+    # A filter on one source opens under a third of the shards, not all sixteen.
+    assert sum(opened) / len(opened) < 16 / 3 and len(shards) == 1600
+
+
+def test_cuts_hold_equally_many_rows(spark):
+    with Workspace(spark, "cuts") as work:
+        values = [f"common {k:03d}" for k in range(100)] * 2 + ["common 050"] * 200 + [""]
+        table = spark.createDataFrame([(v,) for v in values], "source string").repartition(3)
+        assert value_cuts(table, "source", 4, work) == ["", "common 050", "common 051"]
+        assert value_cuts(table.where("false"), "source", 4, work) == []
