@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.rank_order_language import held_out
-from farebox.llm.word_arrays import SPACED_WORDS, mixed, text_chunks, word_hashes
+from farebox.llm.word_arrays import SPACED_WORDS, mixed, row_parts, text_chunks, word_hashes
 
 # At most so many labelled documents train the model (those with the smallest hashed ids).
 TRAINING_DOCUMENTS = 4000
@@ -234,7 +234,7 @@ def score_quality(docs: DataFrame, model: LineChain) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_parts(batches):
             found = [model.text_scores(data, offsets) for _, data, offsets in text_chunks(batch.column("text"))]
             scores = np.concatenate([np.zeros(0), *found])
             yield pa.RecordBatch.from_arrays(
@@ -249,7 +249,7 @@ def good_documents(docs: DataFrame, model: LineChain) -> DataFrame:
     """The rows of ``docs`` whose text is predicted good, with all their columns."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_parts(batches):
             found = [model.text_scores(data, offsets) for _, data, offsets in text_chunks(batch.column("text"))]
             yield batch.filter(pa.array(np.concatenate([np.zeros(0), *found]) >= GOOD_FROM))
 

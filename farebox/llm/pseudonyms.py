@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType
 
+from farebox.llm.word_arrays import row_parts
+
 _ROUNDS = 10
 
 
@@ -320,7 +322,7 @@ def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:
     schema = StructType([*kept.schema.fields, StructField("pii_counts", MapType(StringType(), IntegerType()))])
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_parts(batches):
             at = batch.schema.names.index("text")
             texts, counts = [], []
             for value in batch.column(at):

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from farebox.llm.word_arrays import LETTER_WORDS, text_chunks, word_hashes
+from farebox.llm.word_arrays import LETTER_WORDS, row_parts, text_chunks, word_hashes
 from farebox.workspace import Workspace, settled
 
 # Words in a passage; an item's part is compared with the shortest passages that can hold it.
@@ -67,7 +67,7 @@ def _as_terms(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     kind = _term_type(len(vocabulary))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_parts(batches):
             terms = []
             for _, data, offsets in text_chunks(batch.column("text")):
                 hashes, begins = word_hashes(data, offsets, LETTER_WORDS)

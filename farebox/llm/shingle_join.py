@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
-from farebox.llm.word_arrays import mixed, shingle_sets
+from farebox.llm.word_arrays import mixed, row_parts, shingle_sets
 from farebox.workspace import Workspace, settled
 
 # A set weighs as many shingles more in its block, which bounds the pairs counted in a task.
@@ -37,6 +37,9 @@ SET_COST = 2048
 # One fragment in so many is spare: it raises the number that linked sets have in common.
 SPARE = 8
 
+# Sets that a task remembers, so that it does not cut equal ones again.
+KNOWN_SETS = 50_000
+
 # Columns of the shingle-by-document matrix that are counted at once.
 FRAGMENT_COLUMNS = 2048
 
@@ -99,7 +102,7 @@ def shingle_profiles(docs: DataFrame, words: int) -> DataFrame:
     named = docs.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("text")).alias("text"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_parts(batches):
             sizes, keys = [], []
             for _, shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
@@ -116,8 +119,11 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``(node, centres)``: the groups in which a set meets all sets that it may link with."""
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, needs, nodes, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], set()
+        seen: set[int] = set()
+        for batch in row_parts(batches):
+            found, needs, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            if len(seen) > KNOWN_SETS:
+                seen.clear()
             for _, shingles in shingle_sets(batch.column("text"), words):
                 if len(shingles) and (key := _set_key(shingles)) not in seen:
                     seen.add(key)
@@ -173,7 +179,7 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
         bitmap[word] = np.int64(bits).view(np.uint64)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_parts(batches):
             at = places(batch.column("doc_id"))
             yield batch.filter(pa.array(bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1))
 
@@ -258,7 +264,7 @@ def _classes(docs: DataFrame, words: int, percent: int, block_shingles: int, wor
     blocks = work.save(blocks.where("blocks > 1"), "blocks")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_parts(batches):
             shingles = pa.array([s.tobytes() for _, s in shingle_sets(batch.column("text"), words)], pa.binary())
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), shingles], [*kept, "shingles"])

@@ -7,7 +7,7 @@ word. Two different words share a hash with a chance of about 2^-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -46,6 +46,13 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return series(_BASE), series(pow(_BASE, -1, 1 << 64))
 
 
+def row_parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is derived from a batch stays small too."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, bytes, offsets)`` of consecutive rows holding about CHUNK_BYTES; NULL is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -80,7 +87,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
     """Hashes of all words in order, and the position of each text's first word (one more at the end)."""
     starts, ends = word_spans(data, offsets, word_bytes)
     values = _BYTE_VALUES[lower_case(data)]
-    power, inverse = _powers(1 << max(CHUNK_BYTES.bit_length(), len(data).bit_length()))
+    power, inverse = _powers(1 << (max(CHUNK_BYTES, len(data)) - 1).bit_length())
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values * power[: len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
