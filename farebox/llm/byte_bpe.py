@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers.models import BPE
 
+from farebox.llm.word_arrays import row_parts
+
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -104,24 +106,20 @@ def encode_documents(docs: DataFrame, path: str, spans: bool = False) -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(path)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                ids = [bpe.encode(text) for text in texts]
-                columns = {"ids": ids}
-                if spans:
-                    found = [bpe.spans(text, own) for text, own in zip(texts, ids, strict=True)]
-                    columns |= {"starts": [s for s, _ in found], "ends": [e for _, e in found]}
-                offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-                lists = [
-                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts, dtype=np.int32, casting="unsafe")))
-                    for parts in columns.values()
-                ]
-                counts = pa.array([len(own) for own in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), counts, *lists], ["doc_id", "n_tokens", *columns]
-                )
+        for part in row_parts(batches, 500):
+            texts = [text or "" for text in part.column("text").to_pylist()]
+            ids = [bpe.encode(text) for text in texts]
+            columns = {"ids": ids}
+            if spans:
+                found = [bpe.spans(text, own) for text, own in zip(texts, ids, strict=True)]
+                columns |= {"starts": [s for s, _ in found], "ends": [e for _, e in found]}
+            offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            lists = [
+                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts, dtype=np.int32, casting="unsafe")))
+                for parts in columns.values()
+            ]
+            counts = pa.array([len(own) for own in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), counts, *lists], ["doc_id", "n_tokens", *columns])
 
     extra = ", starts array<int>, ends array<int>" if spans else ""
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id long, n_tokens long, ids array<int>{extra}")

@@ -288,7 +288,7 @@ def _found(docs: DataFrame, items: Sequence[Row], work: Workspace) -> DataFrame:
     gap = bytes(LONGEST * np.dtype(kind).itemsize)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_parts(batches, 4000):
             doc_ids, own = batch.column("doc_id").to_pylist(), [terms.as_py() for terms in batch.column("terms")]
             text = np.frombuffer(gap + gap.join(own), kind)
             ends = np.cumsum([(len(gap) + len(terms)) // np.dtype(kind).itemsize for terms in own])

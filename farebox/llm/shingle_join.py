@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -189,10 +188,16 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
 def _family_links(percent: int):
     """The function that finds the links between the sets of one family, or of two of its blocks."""
 
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows[[_set_key(np.frombuffer(s, np.uint64)) == n for s, n in zip(rows["shingles"], rows["node"], strict=True)]]
-        rows = rows.drop_duplicates("node")  # a doc_id may have come with several texts
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+    def links(rows: pa.Table) -> pa.Table:
+        own_sets: dict[int, tuple[int, np.ndarray]] = {}
+        for place, (node, shingles) in enumerate(zip(rows["node"].to_pylist(), rows["shingles"], strict=True)):
+            shingles = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
+            if node not in own_sets and _set_key(shingles) == node:  # a doc_id may have come with several texts
+                own_sets[node] = place, shingles
+        if not own_sets:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("node", "low", "links")})
+        sets = [shingles for _, shingles in own_sets.values()]
+        rows = rows.drop_columns("shingles").take([place for place, _ in own_sets.values()])
         sizes = np.array([len(s) for s in sets])
         count = len(sets)
         column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
@@ -211,12 +216,12 @@ def _family_links(percent: int):
         common = common.astype(np.int64)
         linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
         np.fill_diagonal(linked, False)
-        centre, first, second = (rows[name].iat[0] for name in ("centre", "first", "second"))
+        centre, first, second = (rows[name][0].as_py() for name in ("centre", "first", "second"))
         if first != second:  # pairs inside a block are found where the block meets itself
             block = rows["block"].to_numpy()
             linked &= block[:, None] != block[None, :]
         # A pair with several centres in common is counted at the least of them.
-        earlier = [[other for other in centres if other < centre] for centres in rows["centres"]]
+        earlier = [[other for other in centres if other < centre] for centres in rows["centres"].to_pylist()]
         places = {other: place for place, other in enumerate(sorted({other for own in earlier for other in own}))}
         met = np.zeros((count, len(places)), dtype=np.float32)
         for row, own in enumerate(earlier):
@@ -230,7 +235,7 @@ def _family_links(percent: int):
                 break
             label = lower
         node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        return pd.DataFrame({"node": node, "low": node[label], "links": counted.astype(np.int64) @ copies})
+        return pa.table({"node": node, "low": node[label], "links": counted.astype(np.int64) @ copies})
 
     return links
 
@@ -280,7 +285,7 @@ def _classes(docs: DataFrame, words: int, percent: int, block_shingles: int, wor
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     )
     found = work.save(
-        meetings.groupBy("centre", "first", "second").applyInPandas(
+        meetings.groupBy("centre", "first", "second").applyInArrow(
             _family_links(percent), "node long, low long, links long"
         ),
         "links",

@@ -47,10 +47,16 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def row_parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that what is derived from a batch stays small too."""
+    """The same rows in smaller batches, so that what is derived from a batch stays small too.
+
+    Arrow keeps the memory of batches that are done. It is given back after each, as Spark
+    reuses a Python worker for many tasks.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
