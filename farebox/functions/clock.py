@@ -71,3 +71,9 @@ def wall_clock_from_nanos(nanos: Column | str) -> Column:
     micros = F.call_function("div", n - F.pmod(n, F.lit(1000)), F.lit(1000))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", micros, epoch)
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the wall clock; no zone is involved."""
+    since = _col(ts).cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.casting import to_int
-from farebox.operators import compare, contract, curate, enrich, feed, forecast, marts, quality
+from farebox.operators import audit, compare, contract, curate, enrich, feed, fleet, forecast, marts, quality
 from farebox.operators.keys import sequence_numbers
 from farebox.plans import layers
+from farebox.plans.drift_gate import DriftGate
 from farebox.plans.incremental import IncrementalMarts
 from farebox.plans.releases import Releases
 from farebox.plans.trip_registry import TripRegistry
@@ -310,6 +311,16 @@ def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_hourly_demand(yellow(spark, data_dir))
 
 
+def cabs_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of every yellow delivery under way at once, per pickup zone and hour and for the city."""
+    return fleet.cabs_in_use(_all_accepted_typed(spark, data_dir))
+
+
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of every yellow delivery that cost over three times their route's median fare."""
+    return audit.fare_outliers(all_yellow(spark, data_dir))
+
+
 # --- gates and tests -------------------------------------------------------------
 
 
@@ -588,3 +599,12 @@ def versioned_release(spark: SparkSession, data_dir: str, root: str | None = Non
     for raw in (yellow(spark, data_dir), all_yellow(spark, data_dir)):
         releases.publish(raw, zones(spark, data_dir))
     return _settled(releases.contents())
+
+
+def drift_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Judge every yellow delivery, as it arrives, by the distributions of the ones before it."""
+    gate = DriftGate(spark, root or run_folder(spark, "drift"))
+    judged = spark.createDataFrame([], "year int, month int, column_name string, value_count long, shift double, status string")
+    for year, month, delivery in _deliveries(all_yellow(spark, data_dir)):
+        judged = judged.unionByName(gate.judge(delivery, year, month))
+    return _settled(judged)
