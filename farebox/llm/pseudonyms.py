@@ -134,13 +134,15 @@ def _phone_at_home(text: str, cipher: FeistelCipher, reverse: bool) -> str:
 
 # Characters of an account number (IBAN) by country.
 _IBAN_LENGTHS = {
-    country: int(entry[:2])
-    for entry in (
-        "15NO 16BE 18DKFOFIGLNLSDFK 19MKSI 20ATBAEEKZLTLUXKMN 21CHHRLILV 22BGBHCRDEGBGEIEMERSVA 23AEGIILIQOMSOTL "
-        "24ADCZESMDPKROSASESKTNVG 25LYPTST 26ISTR 27BIDJFRGRITMCMRSM 28ALAZBYCYDOGTHULBNIPLSVHN 29BREGPSQAUA "
-        "30JOKWMUYE 31MTSC 32LC 33RU"
-    ).split()
-    for country in re.findall("[A-Z]{2}", entry)
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27,
+    "BR": 29, "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28,
+    "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23,
+    "GL": 18, "GR": 27, "GT": 28, "HN": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21,
+    "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28,
+    "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22,
+    "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25,
+    "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
 }
 
 
@@ -200,16 +202,14 @@ def _date(text: str, cipher: FeistelCipher, reverse: bool) -> str:
             continue
         if not 0 <= ordinal < _DAYS:
             return text
+        # Days up to 12 stay so, and later ones too. The new date is then read in the order of the
+        # old one, and a day has one pseudonym in all notations.
         while True:
             ordinal = cipher.permute(ordinal, _DAYS, "date", reverse)
             new = dt.date.fromordinal(ordinal + _FIRST_DAY)
-            if year_first:
-                return _refill(text, f"{new:%Y%m%d}")
-            # The result must be read in the same order as the value was.
-            if place == 0:
-                return _refill(text, f"{new:%d%m%Y}")
-            if new.day > 12:
-                return _refill(text, f"{new:%m%d%Y}")
+            if (new.day > 12) == (day > 12):
+                break
+        return _refill(text, f"{new:%Y%m%d}" if year_first else f"{new:%d%m%Y}" if place == 0 else f"{new:%m%d%Y}")
     return text
 
 

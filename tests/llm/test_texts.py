@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 
@@ -66,6 +67,15 @@ def test_pseudonyms_keep_the_format_and_lead_back(spark):
     assert [r.text for r in rows] == [None, "", new, "no 1 here"] and rows[3].pii_counts == {}
 
 
+def test_a_day_has_one_pseudonym_in_every_notation():
+    for day in (dt.date(1980, 10, 28) + dt.timedelta(days=k) for k in range(0, 9000, 37)):
+        notations = ["%Y-%m-%d", "%d/%m/%Y", "%d.%m.%Y"] + ["%m/%d/%Y"] * (day.day > 12)
+        written = [f"{day:{notation}}" for notation in notations]
+        new = [pseudonymise_text(text, b"k")[0] for text in written]
+        assert len({dt.datetime.strptime(text, notation) for text, notation in zip(new, notations, strict=True)}) == 1
+        assert [pseudonymise_text(text, b"k", reverse=True)[0] for text in new] == written
+
+
 def test_card_numbers_beside_other_numbers_are_replaced():
     # Public test numbers of card makers; the lines around them are made up for the test.
     for text, cards in [
