@@ -53,6 +53,11 @@ def clock_hour(ts: Column | str) -> Column:
     return F.hour(_col(ts)).cast("long")
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The first moment of the wall-clock hour that holds ``ts``, as ``timestamp_ntz``."""
+    return F.timestamp_add("HOUR", clock_hour(ts), calendar_date(ts).cast("timestamp_ntz"))
+
+
 def weekday_name(ts: Column | str) -> Column:
     """Full English weekday name of the reading's calendar date ('Monday' .. 'Sunday')."""
     iso_day = F.dayofweek(calendar_date(ts))  # 1 = Sunday .. 7 = Saturday

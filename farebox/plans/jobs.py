@@ -11,12 +11,13 @@ the session's warehouse directory unless one is given.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.casting import to_int
-from farebox.operators import audit, compare, contract, curate, enrich, feed, fleet, forecast, marts, quality
+from farebox.operators import audit, compare, contract, curate, durations, enrich, feed, fleet, forecast, marts, quality
 from farebox.operators.keys import sequence_numbers
 from farebox.plans import layers
 from farebox.plans.drift_gate import DriftGate
@@ -311,6 +312,11 @@ def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_hourly_demand(yellow(spark, data_dir))
 
 
+def estimate_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated and real minutes for every trip of the latest yellow delivery."""
+    return durations.estimate_trip_minutes(all_yellow(spark, data_dir))
+
+
 def cabs_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips of every yellow delivery under way at once, per pickup zone and hour and for the city."""
     return fleet.cabs_in_use(_all_accepted_typed(spark, data_dir))
@@ -553,6 +559,18 @@ def incremental_marts(spark: SparkSession, data_dir: str, root: str | None = Non
     return hourly if hourly is not None else hourly_demand(spark, data_dir)
 
 
+def _land_in_waves(spark: SparkSession, source: DataFrame, root: str) -> Iterator[str]:
+    """Land the first half of the delivery months, then the rest; the landed root after each."""
+    months = sorted((r["year"], r["month"]) for r in source.select("year", "month").distinct().collect())
+    half = (len(months) + 1) // 2
+    for wave in (months[:half], months[half:]):
+        arriving = F.lit(False)
+        for year, month in wave:
+            arriving = arriving | ((F.col("year") == year) & (F.col("month") == month))
+        landing.land_all_months(spark, {"yellow": source.filter(arriving)}, f"{root}/landed")
+        yield f"{root}/landed/yellow"
+
+
 def incremental_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land yellow deliveries in two waves and split each arrival with the streaming job.
 
@@ -566,14 +584,7 @@ def incremental_reconciliation(spark: SparkSession, data_dir: str, root: str | N
 
     root = root or run_folder(spark, "incremental")
     source = all_yellow(spark, data_dir)
-    months = sorted((r["year"], r["month"]) for r in source.select("year", "month").distinct().collect())
-    landed_root = f"{root}/landed/yellow"
-    half = (len(months) + 1) // 2
-    for wave in (months[:half], months[half:]):
-        arriving = F.lit(False)
-        for year, month in wave:
-            arriving = arriving | ((F.col("year") == year) & (F.col("month") == month))
-        landing.land_all_months(spark, {"yellow": source.filter(arriving)}, f"{root}/landed")
+    for landed_root in _land_in_waves(spark, source, root):
         start_contract_split(
             spark, landed_root, source.schema, f"{root}/accepted", f"{root}/rejected", f"{root}/checkpoint"
         ).awaitTermination()
@@ -581,6 +592,22 @@ def incremental_reconciliation(spark: SparkSession, data_dir: str, root: str | N
     return reconcile_stream(spark, landed, f"{root}/accepted", f"{root}/rejected")
 
 
+def live_zone_balance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Follow every yellow delivery as a stream; cabs that left and reached each zone, by hour.
+
+    The deliveries land in two waves, and the stream stops in between and goes on.
+    """
+    from farebox.streaming.zone_balance import start_zone_balance, zone_balance
+
+    root = root or run_folder(spark, "zone_balance")
+    source = all_yellow(spark, data_dir)
+    for landed_root in _land_in_waves(spark, source, root):
+        start_zone_balance(
+            spark, landed_root, source.schema, f"{root}/movements", f"{root}/checkpoint"
+        ).awaitTermination()
+    return zone_balance(spark, f"{root}/movements")
+
+
 def stable_trip_keys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Lasting keys for the accepted trips of every yellow delivery, given as the deliveries arrive."""
     registry = TripRegistry(spark, root or run_folder(spark, "trip_keys"))

@@ -12,6 +12,8 @@ consumed, so a restart continues where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +22,8 @@ from pyspark.sql.types import StructType
 from farebox.operators.contract import accept_trips, quarantine_trips, split_counts
 
 
-def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
+def append_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>``, in place of those it wrote before."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -40,12 +43,31 @@ def split_batch(batch: DataFrame, batch_id: int, accepted_path: str, rejected_pa
     # files (lost blocks are recomputed from the same files).
     batch.persist()
     try:
-        _append_batch(accept_trips(batch), batch_id, accepted_path)
-        _append_batch(quarantine_trips(batch), batch_id, rejected_path)
+        append_batch(accept_trips(batch), batch_id, accepted_path)
+        append_batch(quarantine_trips(batch), batch_id, rejected_path)
     finally:
         batch.unpersist()
 
 
+def landed_stream(
+    spark: SparkSession, landed_root: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The delivery files under ``landed_root`` as a stream."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(landed_root)
+
+
+def start_batches(
+    stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint_location: str, available_now: bool
+) -> StreamingQuery:
+    """Start giving each micro-batch and its id to ``take``, once for all present files or for good."""
+    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint_location)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_contract_split(
     spark: SparkSession,
     landed_root: str,
@@ -62,17 +84,11 @@ def start_contract_split(
     partition columns. With ``available_now`` the query processes every file present
     and stops; otherwise it keeps watching for new files.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landed_root)
-
     def split(batch: DataFrame, batch_id: int) -> None:
         split_batch(batch, batch_id, accepted_path, rejected_path)
 
-    writer = stream.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint_location)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    stream = landed_stream(spark, landed_root, schema, max_files_per_trigger)
+    return start_batches(stream, split, checkpoint_location, available_now)
 
 
 def split_totals(spark: SparkSession, accepted_path: str, rejected_path: str) -> DataFrame:
