@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farebox.operators.contract_sql import ALL_YELLOW
+from farebox.operators.contract_sql import ALL_YELLOW, ANY_BROKEN
 
 DELIVERY_LATENESS_SQL = f"""
 WITH t AS (
@@ -30,3 +30,17 @@ SELECT year, month,
 FROM copies
 GROUP BY year, month
 """
+
+ZONE_BALANCE_SQL = f"""
+WITH accepted AS (SELECT * FROM {ALL_YELLOW} WHERE NOT {ANY_BROKEN}),
+     movements AS (
+    SELECT PULocationID AS zone, tpep_pickup_datetime AS moment, 1 AS pickup, 0 AS dropoff FROM accepted
+    UNION ALL
+    SELECT DOLocationID, tpep_dropoff_datetime, 0, 1 FROM accepted
+)
+SELECT CAST(zone AS INTEGER) AS location_id, CAST(date_trunc('hour', moment) AS TIMESTAMP) AS hour_start,
+       CAST(sum(pickup) AS BIGINT) AS pickups, CAST(sum(dropoff) AS BIGINT) AS dropoffs,
+       CAST(sum(dropoff) - sum(pickup) AS BIGINT) AS net_cabs
+FROM movements
+GROUP BY ALL
+"""

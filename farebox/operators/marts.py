@@ -33,6 +33,16 @@ from farebox.operators.enrich import UNKNOWN
 HOURLY_KEYS = ["pickup_date", "pickup_hour", "pickup_day_name"]
 ZONE_KEYS = ["pickup_borough", "pickup_zone"]
 
+# Keys of each level at which demand is summed up.
+DEMAND_LEVELS = {
+    "city": [],
+    "day": ["pickup_date"],
+    "hour": ["pickup_date", "pickup_hour"],
+    "zone": ["pickup_location_id"],
+    "zone_day": ["pickup_date", "pickup_location_id"],
+    "zone_hour": ["pickup_date", "pickup_hour", "pickup_location_id"],
+}
+
 HOURLY_COLUMNS = [*HOURLY_KEYS, "trips", "passengers", "avg_duration_minutes", "avg_trip_distance", "gross_revenue"]
 ZONE_COLUMNS = [*ZONE_KEYS, "trips", "gross_revenue", "tips", "avg_trip_distance", "avg_ticket"]
 AIRPORT_DAILY_COLUMNS = ["pickup_date", "airport_trips", "airport_revenue", "avg_tip_rate", "avg_duration_minutes"]
@@ -114,6 +124,38 @@ def hourly_demand_from_parts(parts: DataFrame) -> DataFrame:
     )
 
 
+def demand_levels_from_parts(parts: DataFrame) -> DataFrame:
+    """Demand of the trips behind ``parts`` at every level, from the whole city to a zone's single hours.
+
+    ``level`` names the level (a key of DEMAND_LEVELS); key columns that it does not use are NULL.
+    Only the parts are repeated for each level, not the trips. Without trips there are no rows.
+    """
+    used = sorted({key for keys in DEMAND_LEVELS.values() for key in keys})
+    level = F.lit(None).cast("string")
+    for name, keys in DEMAND_LEVELS.items():
+        unused = int("".join("01"[key not in keys] for key in used), 2)
+        level = F.when(F.col("unused") == unused, name).otherwise(level)
+    prefixes = ("duration", "distance", "total", "tip")
+    merged = parts.groupingSets([[F.col(key) for key in keys] for keys in DEMAND_LEVELS.values()], *used).agg(
+        F.grouping_id().alias("unused"),
+        F.sum("trips").alias("trips"),
+        F.sum("passengers").alias("passengers"),
+        *[column for prefix in prefixes for column in merge_exact_parts(prefix)],
+    )
+    return merged.select(
+        level.alias("level"),
+        "pickup_date",
+        "pickup_hour",
+        "pickup_location_id",
+        "trips",
+        "passengers",
+        mean_from_parts("duration", 2).alias("avg_duration_minutes"),
+        mean_from_parts("distance", 2).alias("avg_trip_distance"),
+        sum_from_parts("total", 2).alias("gross_revenue"),
+        sum_from_parts("tip", 2).alias("tips"),
+    )
+
+
 def zone_revenue_from_parts(parts: DataFrame, zones: DataFrame) -> DataFrame:
     """:func:`zone_revenue` of the trips behind ``parts``."""
     return _named_zones(_merged(parts, ["pickup_location_id"], "total", "tip", "distance"), zones)

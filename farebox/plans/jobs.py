@@ -312,6 +312,11 @@ def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_hourly_demand(yellow(spark, data_dir))
 
 
+def demand_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of every yellow delivery for the city, its zones, and the days and hours of both."""
+    return marts.demand_levels_from_parts(marts.trip_parts(_all_accepted_typed(spark, data_dir)))
+
+
 def estimate_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated and real minutes for every trip of the latest yellow delivery."""
     return durations.estimate_trip_minutes(all_yellow(spark, data_dir))

@@ -20,6 +20,7 @@ CASES = [
     (jobs.incremental_reconciliation, contract_sql.INCREMENTAL_RECONCILIATION_SQL, False),
     (jobs.delivery_lateness, feed_sql.DELIVERY_LATENESS_SQL, False),
     (jobs.duplicate_rows, feed_sql.DUPLICATE_ROWS_SQL, False),
+    (jobs.live_zone_balance, feed_sql.ZONE_BALANCE_SQL, False),
 ]
 
 
