@@ -12,6 +12,7 @@ A class or a form can also stand around the whole page, so neither hides the art
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,13 +23,32 @@ from pyspark.sql import DataFrame
 # Elements that stand inside a line; every other tag ends it.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark output q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    "math annotation mfrac mi mn mo mover mroot mrow ms msqrt msub msubsup msup mtext munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Elements that hold no article text.
+# Elements whose end tag may be missing: they end where one of the named elements begins, in the
+# same table or list.
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+    "option": {"option"},
+}
+# A paragraph ends where one of these begins.
+PARAGRAPH_ENDS = frozenset(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
+    "main menu nav ol p pre section table ul".split()
+)
+HOLDERS = frozenset("table ul ol dl select".split())
+
+# Elements that hold no article text. A header inside an article holds its title and stays.
 OUTSIDE = frozenset(
-    "aside button canvas datalist dialog footer head header iframe math menu nav noscript object option script "
+    "annotation aside button canvas datalist dialog footer head header iframe menu nav noscript object option script "
     "select style svg template textarea title video audio".split()
 )
 
@@ -51,13 +71,16 @@ _BLUR = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 _BLUR /= _BLUR.sum()
 
 
-def _marks_outside(name: str) -> bool:
-    words = set(_NAME.findall(name))
+def _marks_outside(name: str, in_article: bool) -> bool:
+    words = set(_NAME.findall(name)) - ({"header"} if in_article else set())
     return bool(words & OUTSIDE_NAMES) and words <= OUTSIDE_NAMES | PLAIN_NAMES
 
 
 class _PageLines(HTMLParser):
-    """Collects a page's lines with the tags before them and the elements around them.
+    """Collects a page's lines with the tags before them and the element that each stands in.
+
+    Elements are numbered as they begin, so an element holds the numbers from its own to the
+    last one given before it ends.
 
     Forms and elements with the name of an outside part are hidden, except those whose
     numbers are in ``shown``.
@@ -67,10 +90,14 @@ class _PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[str] = []
         self.tags: list[int] = []
-        self.around: list[tuple[int, ...]] = []
-        self.articles: set[int] = set()
+        self.blocks: list[int] = []  # the innermost element around each line, without inline ones
+        self.articles: list[int] = []  # the outermost article or main element around each line, or 0
+        self.parents: dict[int, int] = {}
+        self.last: dict[int, int] = {}  # the last number inside each element
         self._shown = shown
-        self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, number, outside the content
+        # Name, number, outside the content, innermost block, outermost article.
+        self._open: list[tuple[str, int, bool, int, int]] = [("", 0, False, 0, 0)]
+        self._names: Counter[str] = Counter()  # open elements by name
         self._never = 0  # number of the outermost open element that holds no article text
         self._hiding: list[int] = []  # open elements that are hidden by their name or as a form
         self._chars = 0
@@ -85,13 +112,16 @@ class _PageLines(HTMLParser):
             if text := " ".join("".join(self._parts).split()):
                 self.lines.append(text)
                 self.tags.append(self._tags)
-                self.around.append(tuple(number for name, number, _ in self._open if name not in INLINE))
+                self.blocks.append(self._open[-1][3])
+                self.articles.append(self._open[-1][4])
                 self._tags = 0
             self._parts = []
 
     def _close(self, depth: int) -> None:
         """End the open elements from ``depth`` on."""
-        for _, number, _ in self._open[depth:]:
+        for name, number, *_ in self._open[depth:]:
+            self._names[name] -= 1
+            self.last[number] = self._count
             if number == self._never:
                 self._never = 0
             if number in self._begun:
@@ -101,9 +131,34 @@ class _PageLines(HTMLParser):
             self._hiding.pop()
         del self._open[depth:]
 
+    def _close_ended(self, tag: str) -> None:
+        """End the elements that a new ``tag`` ends although their end tags are missing."""
+        if tag in PARAGRAPH_ENDS and self._names["p"]:
+            depth = len(self._open) - 1
+            while self._open[depth][0] in INLINE:
+                depth -= 1
+            if self._open[depth][0] == "p":
+                self._close(depth)
+        ended = ENDED_BY.get(tag, ())
+        if any(self._names[name] for name in ended):
+            found = depth = len(self._open)
+            while depth > 1 and self._open[depth - 1][0] not in HOLDERS:
+                depth -= 1
+                if self._open[depth][0] in ended:
+                    found = depth
+            self._close(found)
+
+    def end_page(self) -> None:
+        self.end_line()
+        self._close(1)
+        self.last[0] = self._count
+
+    def inside(self, block: int, element: int) -> bool:
+        """Whether ``block`` is ``element`` or stands in it."""
+        return element <= block <= self.last[element]
+
     def wrongly_hidden(self) -> frozenset[int]:
         """Hidden elements around a main element or the longest article, and forms with most of the text."""
-        self._close(1)
         found = {number for tag, number, size, _ in self._sizes if tag == "form" and 2 * size > self._chars}
         articles = [(size, around) for tag, _, size, around in self._sizes if tag == "article"]
         found.update(max(articles, default=(0, ()))[1])
@@ -117,23 +172,28 @@ class _PageLines(HTMLParser):
         self._tags += 1
         if tag not in INLINE:
             self.end_line()
+        self._close_ended(tag)
         if tag in VOID:
             return
-        if tag in ("p", "li") and self._open[-1][0] == tag:  # these end where the next one begins
-            self._close(len(self._open) - 1)
         self._count += 1
-        if tag in OUTSIDE:
+        in_article = self._names["article"] > 0
+        if tag in OUTSIDE and not (tag == "header" and in_article):
             self._never = self._never or self._count
         elif not self._never:
             names = (w for key, value in attrs if key in ("class", "id", "role") and value for w in value.lower().split())
-            hides = tag == "form" or (tag not in ("html", "body", "main", "article") and any(map(_marks_outside, names)))
+            hides = tag == "form" or (tag not in ("html", "body", "main", "article") and any(_marks_outside(name, in_article) for name in names))
             if tag in ("form", "main", "article"):
                 self._begun[self._count] = tag, self._chars, tuple(self._hiding)
             if hides and self._count not in self._shown:
                 self._hiding.append(self._count)
-        self._open.append((tag, self._count, bool(self._never or self._hiding)))
+        *_, block, article = self._open[-1]
+        if tag not in INLINE:
+            self.parents[self._count] = block
+            block = self._count
         if tag in ("article", "main"):
-            self.articles.add(self._count)
+            article = article or self._count
+        self._names[tag] += 1
+        self._open.append((tag, self._count, bool(self._never or self._hiding), block, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -142,10 +202,11 @@ class _PageLines(HTMLParser):
         self._tags += 1
         if tag not in INLINE:
             self.end_line()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag:
-                self._close(depth)
-                break
+        if self._names[tag]:
+            depth = len(self._open) - 1
+            while self._open[depth][0] != tag:
+                depth -= 1
+            self._close(depth)
 
     def handle_data(self, data: str) -> None:
         if not self._never:
@@ -158,7 +219,7 @@ def _page_lines(html: str, shown: frozenset[int] = frozenset()) -> _PageLines:
     page = _PageLines(shown)
     page.feed(html)
     page.close()
-    page.end_line()
+    page.end_page()
     return page
 
 
@@ -177,15 +238,16 @@ def main_text(html: str) -> str:
     content = np.flatnonzero(smooth >= min(smooth.std(), smooth.max()))
     weight: dict[int, int] = {}
     for line in content:
-        article = next((number for number in page.around[line] if number in page.articles), None)
-        if article is not None:
+        if article := page.articles[line]:
             weight[article] = weight.get(article, 0) + len(page.lines[line])
     if weight:
         region = max(weight, key=weight.get)
     else:
-        shared = set(page.around[content[0]]).intersection(*(page.around[line] for line in content))
-        region = max(shared)
-    return " ".join(line for line, around in zip(page.lines, page.around, strict=True) if region in around)
+        blocks = [page.blocks[line] for line in content]
+        region = min(blocks)
+        while not page.inside(max(blocks), region):
+            region = page.parents[region]
+    return " ".join(line for line, block in zip(page.lines, page.blocks, strict=True) if page.inside(block, region))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import time
 
 import pytest
 
@@ -90,3 +91,23 @@ def test_a_cut_archive_is_an_error():
         list(parse_archive(gzip.compress(record)))
     with pytest.raises(ValueError, match="start of a WARC record"):
         list(parse_archive(b"plain text"))
+
+
+def test_article_titles_and_formulas_stay():
+    page = """<header>Site name</header><article><header class="post-header"><h1>Title</h1></header>
+        <p>Some words where <math><mi>x</mi><mo>+</mo><mn>1</mn></math> is a sum.</p></article><footer>End</footer>"""
+    assert main_text(page) == "Title Some words where x+1 is a sum."
+
+
+def test_cells_without_end_tags_are_read_in_time():
+    started = time.process_time()
+    text = main_text("<table>" + "<tr><td>a cell with text<td>more" * 50_000)
+    assert text == " ".join(["a cell with text more"] * 50_000)
+    assert time.process_time() - started < 60  # seconds; cells inside cells would take hours
+
+
+def test_the_region_is_found_without_an_article_element():
+    words = "Many words stand here between two tags, as they do in an article. " * 3
+    page = f"""<nav><a href=/>Home</a></nav><div class="ad">Buy</div><div><h1>Title</h1><p><b>{words}<p>{words}<p>Short.
+        <table><tr><td>{words}</table><p>End.</div><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul>"""
+    assert main_text(page) == " ".join(f"Title {words}{words}Short. {words}End.".split())
