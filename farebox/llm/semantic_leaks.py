@@ -159,8 +159,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``copied`` is the share of the item's words that the document has in order, ``answered``
     the share of its rarest words. Documents without a leak have no row, and NULL, empty or
-    wordless texts match nothing. Case and punctuation do not matter. The documents are read
-    once for every ``BLOCK_ITEMS`` items.
+    wordless texts match nothing. A document given twice has its rows twice. Case and punctuation
+    do not matter. The documents are read once for every ``BLOCK_ITEMS`` items.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator()
