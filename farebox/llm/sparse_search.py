@@ -2,30 +2,35 @@
 
 Rows are kept as postings: for every term, the rows that hold it and their weights. A block
 of queries is answered by going through its terms. Each posting scatters its weight, times
-the queries' own, into a dense array of scores; after the last term every score is final. Each
-block then selects its best by partitioning, not sorting, and the best of all blocks are merged.
+the queries' own, into a dense array of scores; after the last term every score is final. The
+best are then selected by partitioning, not sorting.
 
 Nothing is skipped or estimated, so the work is queries times rows. Both sides are dealt to
-a grid of tasks: with p of them, a row is copied to about sqrt(p / 20) tasks and a query to
-sqrt(20 p), when a twentieth of the rows are queries.
+a grid of cells, and the best of all cells are merged. With p cells, a row is copied to about
+sqrt(p / 20) of them and a query to sqrt(20 p), when a twentieth of the rows are queries. A cell
+holds a bounded number of terms, so larger inputs get more cells, not larger ones.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from farebox.workspace import Workspace, settled
 
 # Rows and queries that meet at once; their scores are one dense array.
-ROW_BLOCK, QUERY_BLOCK = 8192, 256
+ROW_BLOCK, QUERY_BLOCK = 2048, 256
 
-_BLOCK = "ids binary, counts binary, terms binary, weights binary"
+# A posting is long if it has one in so many of a block's rows; so many long ones are added at once.
+LONG_POSTING, SIDE_BY_SIDE = 16, 64
+
+# The most terms that a cell of the grid holds of either side; a row counts as some terms more.
+CELL_SIZE, ROW_COST = 1 << 21, 64
 
 
 def integer_rows(vectors: DataFrame, key: str, column: str, scale: int) -> DataFrame:
@@ -43,37 +48,14 @@ def integer_rows(vectors: DataFrame, key: str, column: str, scale: int) -> DataF
     return filled.select("id", F.col("filled.term").alias("terms"), F.col("filled.weight").alias("weights"))
 
 
-def _packed(rows: DataFrame, size: int) -> DataFrame:
-    """Sparse rows gathered into blocks of at most ``size``, as bytes."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            even = -(-batch.num_rows // -(-batch.num_rows // size)) if batch.num_rows else 1
-            for start in range(0, batch.num_rows, even):
-                ids, terms, weights = batch.slice(start, even).columns
-                parts = [
-                    ids.to_numpy().astype(np.int64),
-                    terms.value_lengths().to_numpy().astype(np.int64),
-                    terms.flatten().to_numpy().astype(np.int32),
-                    weights.flatten().to_numpy().astype(np.int64),
-                ]
-                columns = [pa.array([part.tobytes()], pa.binary()) for part in parts]
-                yield pa.RecordBatch.from_arrays(columns, ["ids", "counts", "terms", "weights"])
-
-    return rows.select("id", "terms", "weights").mapInArrow(pack, _BLOCK)
-
-
 class Postings:
     """One block of rows, turned from rows of terms into terms with their rows."""
 
-    def __init__(self, ids: bytes, counts: bytes, terms: bytes, weights: bytes):
-        self.ids = np.frombuffer(ids, np.int64)
-        by_id = np.argsort(self.ids, kind="stable")
-        place = np.empty(len(by_id), np.int64)
-        place[by_id] = np.arange(len(by_id))
-        self.ids = self.ids[by_id]  # among equal scores the smaller id then stands first
-        owner = np.repeat(place, np.frombuffer(counts, np.int64))
-        own, weights = np.frombuffer(terms, np.int32), np.frombuffer(weights, np.int64)
+    def __init__(self, block: pa.Table):
+        ids, terms, weights = (block[name].combine_chunks() for name in ("id", "terms", "weights"))
+        self.ids = ids.to_numpy()
+        owner = np.repeat(np.arange(len(self.ids)), terms.value_lengths().to_numpy())
+        own, weights = terms.flatten().to_numpy(), weights.flatten().to_numpy()
         order = np.argsort(own, kind="stable")
         self.terms, starts = np.unique(own[order], return_index=True)
         self.rows = np.split(owner[order], starts[1:])
@@ -81,12 +63,31 @@ class Postings:
         self.strongest = int(np.abs(weights).max(initial=0))
 
 
+def _blocks(rows: pa.Table, size: int) -> Iterator[Postings]:
+    return (Postings(rows.slice(start, size)) for start in range(0, rows.num_rows, size))
+
+
 def accumulate(queries: Postings, rows: Postings) -> np.ndarray:
-    """Row by query: the inner products, summed term by term into one dense array."""
+    """Row by query: the inner products, summed posting by posting into one dense array.
+
+    Postings of many rows are laid side by side and added together, in floats that hold every
+    partial sum exactly; the others, and all that could pass those floats, are added one by one.
+    """
     most = queries.strongest * rows.strongest * len(rows.terms)
     kind = np.int32 if most < 1 << 31 else np.int64
+    exact = np.float32 if most < 1 << 24 else np.float64
     scores = np.zeros((len(rows.ids), len(queries.ids)), kind)
-    for at, term in zip(*np.intersect1d(rows.terms, queries.terms, return_indices=True)[1:], strict=True):
+    shared = list(zip(*np.intersect1d(rows.terms, queries.terms, return_indices=True)[1:], strict=True))
+    long = [pair for pair in shared if most < 1 << 53 and LONG_POSTING * len(rows.rows[pair[0]]) >= len(rows.ids)]
+    for start in range(0, len(long), SIDE_BY_SIDE):
+        together = long[start : start + SIDE_BY_SIDE]
+        held = np.zeros((len(together), len(rows.ids)), exact)
+        asked = np.zeros((len(together), len(queries.ids)), exact)
+        for line, (at, term) in enumerate(together):
+            held[line, rows.rows[at]] = rows.weights[at]
+            asked[line, queries.rows[term]] = queries.weights[term]
+        scores += (held.T @ asked).astype(kind)
+    for at, term in sorted(set(shared) - set(long)):
         asked = np.zeros(len(queries.ids), kind)
         asked[queries.rows[term]] = queries.weights[term]
         scores[rows.rows[at]] += rows.weights[at].astype(kind)[:, None] * asked
@@ -102,23 +103,24 @@ def highest(scores: np.ndarray, count: int) -> np.ndarray:
     return np.concatenate([above, np.flatnonzero(scores == least)[: count - len(above)]])
 
 
-def _search(blocks: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.RecordBatch]:
-    """The best rows of every block for every query that meets it."""
-    held, rows = None, None
-    for batch in blocks:
-        for pair in range(batch.num_rows):
-            parts = [column[pair].as_py() for column in batch.columns]
-            if parts[:4] != held:
-                held, rows = parts[:4], Postings(*parts[:4])
-            queries = Postings(*parts[4:])
-            found = []
-            for query, scores in zip(queries.ids, accumulate(queries, rows).T, strict=True):
-                own = slice(*np.searchsorted(rows.ids, [query, query + 1]))
-                ids, scores = np.delete(rows.ids, own), np.delete(scores, own)
-                best = highest(scores, nearest)
-                found.append((np.full(len(best), query), ids[best], scores[best].astype(np.int64)))
-            columns = [pa.array(np.concatenate(own)) for own in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+def _search(nearest: int, row_block: int, query_block: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that finds the best of one cell's rows for each of its queries."""
+
+    def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64),) * 3]
+        if rows.num_rows and queries.num_rows:
+            blocks = list(_blocks(rows.sort_by("id"), row_block))  # among equal scores the smaller id stands first
+            ids = np.concatenate([block.ids for block in blocks])
+            for asked in _blocks(queries, query_block):
+                met = np.concatenate([accumulate(asked, block).T for block in blocks], axis=1)
+                for query, scores in zip(asked.ids, met, strict=True):
+                    own = slice(*np.searchsorted(ids, [query, query + 1]))
+                    others, scores = np.delete(ids, own), np.delete(scores, own)
+                    best = highest(scores, nearest)
+                    found.append((np.full(len(best), query), others[best], scores[best].astype(np.int64)))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    return search
 
 
 def highest_products(rows: DataFrame, queries: DataFrame, nearest: int = 20) -> DataFrame:
@@ -134,22 +136,25 @@ def highest_products(rows: DataFrame, queries: DataFrame, nearest: int = 20) ->
 
 
 def _ranked(rows: DataFrame, queries: DataFrame, nearest: int, work: Workspace) -> DataFrame:
-    spark = rows.sparkSession
-    rows, queries = work.save(_packed(rows, ROW_BLOCK), "rows"), work.save(_packed(queries, QUERY_BLOCK), "queries")
+    cells = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, queries = (work.save(side.select("id", "terms", "weights"), "side") for side in (rows, queries))
+    size = F.coalesce(F.sum(F.size("terms") + ROW_COST), F.lit(0))
+    held, asked = (side.agg(size).first()[0] + 1 for side in (rows, queries))
     # Copies of both sides are fewest when the grid is as oblong as the sides are unlike in size.
-    bytes_of = [side.agg(F.coalesce(F.sum(F.octet_length("terms")), F.lit(0))).first()[0] + 1 for side in (rows, queries)]
-    cells = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    across = min(cells, max(1, round(math.sqrt(cells * bytes_of[0] / bytes_of[1]))))
-    down = max(1, cells // across)
+    across = min(cells, max(1, round(math.sqrt(cells * held / asked))))
+    down = max(cells // across, math.ceil(asked / CELL_SIZE))
+    across = max(across, math.ceil(held / CELL_SIZE))
 
-    def dealt(side: DataFrame, own: str, count: int, other: str, copies: int) -> DataFrame:
+    def dealt(side: DataFrame, own: str, count: int, other: str, copies: int) -> GroupedData:
+        place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count))
         every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-        return side.withColumn(own, F.pmod(F.hash("ids"), F.lit(count))).withColumn(other, every)
+        return side.withColumn(own, place.cast("int")).withColumn(other, every).groupBy("across", "down")
 
-    asked = dealt(queries, "down", down, "across", across).withColumnsRenamed(
-        {name: f"query_{name}" for name in ("ids", "counts", "terms", "weights")}
+    # Both sides are shuffled to the cells, however small one is: its copies together are not.
+    found = (
+        dealt(rows, "across", across, "down", down)
+        .cogroup(dealt(queries, "down", down, "across", across))
+        .applyInArrow(_search(nearest, ROW_BLOCK, QUERY_BLOCK), "query_id long, vec_id long, score long")
     )
-    met = dealt(rows, "across", across, "down", down).join(asked, ["across", "down"]).drop("across", "down")
-    found = met.mapInArrow(lambda blocks: _search(blocks, nearest), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")

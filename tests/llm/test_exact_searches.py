@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farebox.llm import ranked_search, sparse_search
 from farebox.llm.ranked_search import ranked_documents
 from farebox.llm.sparse_search import highest_products, integer_rows
+from farebox.workspace import settled
+
+
+def explained(df) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return plan.getvalue()
 
 
 def words(text: str | None) -> list[str]:
@@ -93,6 +103,26 @@ def test_highest_products_equal_the_sorted_ones(spark, monkeypatch, size):
     assert {tuple(r) for r in found} == expected
 
 
+def test_queries_copied_to_many_cells_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sparse_search, "CELL_SIZE", 200)
+    plans = []
+    monkeypatch.setattr(sparse_search, "settled", lambda df, _: plans.append(explained(df)) or settled(df))
+    rows = spark.range(60).selectExpr("id", "array(0, 1) terms", "array(id, 1L) weights")
+    found = highest_products(rows, rows.where("id % 20 = 0"), nearest=2)
+    assert "Broadcast" not in plans[0] and "CoGroups" in plans[0]
+    assert {(r.query_id, r.rank, r.vec_id) for r in found.collect() if r.query_id} == {(20, 1, 59), (20, 2, 58), (40, 1, 59), (40, 2, 58)}
+
+
+@pytest.mark.parametrize("largest", [30, 1 << 12, 1 << 22, 1 << 28])
+def test_long_and_short_postings_add_up_exactly(largest):
+    rng = np.random.default_rng(3)
+    whole = rng.integers(-largest, largest, (90, 70)) * (rng.random((90, 70)) < np.linspace(0.01, 1, 70))
+    terms = [np.flatnonzero(row).astype(np.int32) for row in whole]
+    weights = [row[own] for row, own in zip(whole, terms, strict=True)]
+    block = sparse_search.Postings(pa.table({"id": np.arange(90), "terms": pa.array(terms), "weights": pa.array(weights)}))
+    assert (sparse_search.accumulate(block, block) == whole @ whole.T).all()
+
+
 def test_products_of_few_large_or_no_rows(spark):
     schema = "id long, terms array<int>, weights array<long>"
     rows = spark.createDataFrame([(1, [0], [1 << 40]), (2, [0, 5], [3, 1]), (3, [], []), (4, [7], [1])], schema)
