@@ -3,24 +3,30 @@
 A monthly delivery carries trips whose pickup lies before its month (records that
 arrived late), after it (meter clock faults) or nowhere (missing pickup time), and some
 records are sent twice. Neither is a contract violation, but both explain why marts
-show hours outside a delivery month and why counts exceed trips taken. Both reports are
-one grouped aggregate per delivery month with map-side partial aggregation. A profile of
+show hours outside a delivery month and why counts exceed trips taken. A profile of
 every column shows how values and schemas drift from one delivery to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from farebox.operators.contract import PICKUP_TS
 from farebox.workspace import settled
 
 DELIVERY_KEYS = ["year", "month"]
 
+# Rows that one task compares with each other to find repeated ones.
+ROWS_COMPARED = 500_000
+
+COPIES, ROW_HASH = "_copies", "_row_hash"
+
 
 def delivery_lateness(raw: DataFrame, pickup: str = PICKUP_TS) -> DataFrame:
     """Per delivery month: rows whose pickup falls in, before or after that month, or is missing.
@@ -45,17 +51,34 @@ def delivery_lateness(raw: DataFrame, pickup: str = PICKUP_TS) -> DataFrame:
     )
 
 
+def _counted_copies(raw: DataFrame) -> DataFrame:
+    """The distinct rows of every batch with their number of copies, in memory that one batch needs."""
+    columns = raw.columns
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Counted by place: names may repeat or clash with that of the count.
+            table = pa.Table.from_batches([batch]).rename_columns([str(place) for place in range(len(columns))])
+            found = table.group_by(table.column_names).aggregate([([], "count_all")])
+            yield from found.select([*table.column_names, "count_all"]).rename_columns([*columns, COPIES]).to_batches()
+
+    return raw.mapInArrow(count, StructType([*raw.schema.fields, StructField(COPIES, LongType())]))
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Per delivery month: rows, distinct rows and surplus copies of identical rows.
 
-    Rows are compared on every column (NULLs equal). Copies are counted per task before
-    the shuffle, so even one record repeated a third of a month collapses map-side.
+    Rows are compared on every column (NULLs equal). Copies are counted per batch before
+    the shuffle, so even one record repeated a third of a month is no burden to one task. Then
+    every task compares about ``ROWS_COMPARED`` rows, however many there are in all.
     """
-    columns = raw.columns
-    copies = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    columns = [F.col(f"`{name}`") for name in raw.columns]
+    tasks = max(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-raw.count() // ROWS_COMPARED))
+    dealt = _counted_copies(raw).withColumn(ROW_HASH, F.xxhash64(*columns)).repartition(tasks, ROW_HASH)
+    copies = dealt.groupBy(ROW_HASH, *columns).agg(F.sum(COPIES).alias(COPIES))
     return (
         copies.groupBy(*DELIVERY_KEYS)
-        .agg(F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .agg(F.sum(COPIES).alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .withColumn("surplus_copies", F.col("raw_rows") - F.col("distinct_rows"))
         .select(
             *DELIVERY_KEYS,

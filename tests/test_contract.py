@@ -159,3 +159,15 @@ def test_delivery_lateness_and_duplicates(spark):
     assert late["max_days_late"] == (date(2024, 2, 1) - date(2008, 12, 31)).days
     dup = duplicate_rows(trips(spark, rows + [trip(month=3)] * 3, partitions=3)).orderBy("month").collect()
     assert [tuple(r) for r in dup] == [(2024, 2, 6, 5, 1), (2024, 3, 3, 1, 2)]
+
+
+def test_repeated_rows_are_compared_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    from farebox.operators import feed
+
+    monkeypatch.setattr(feed, "ROWS_COMPARED", 10)
+    rows = [trip(month=2, PULocationID=place % 150, tip_amount=-0.0 if place < 150 else 0.0) for place in range(300)]
+    found = feed.duplicate_rows(trips(spark, rows + [trip(month=3, VendorID=None)] * 100, partitions=3))
+    assert [tuple(r) for r in found.orderBy("month").collect()] == [(2024, 2, 300, 150, 150), (2024, 3, 100, 1, 99)]
+    found.explain()
+    dealt = capsys.readouterr().out.partition("REPARTITION_BY_NUM")
+    assert dealt[0].rstrip(" ,").endswith(", 40)") and "Aggregate" not in dealt[2]
