@@ -12,6 +12,7 @@ fitted to that.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -223,8 +224,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
-    return fit_line_chain([row.text for row in rows], [row.quality for row in rows])
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            labels += batch.column("quality").to_pylist()
+        if texts:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit_line_chain(texts, labels))])], ["model"])
+
+    # One task fits the model: the driver gets its parameters, never the texts.
+    fitted = rows.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit_line_chain([], [])
 
 
 def score_quality(docs: DataFrame, model: LineChain) -> DataFrame:

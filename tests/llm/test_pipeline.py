@@ -6,11 +6,13 @@ All texts are made up for the tests; the card number is a public test number.
 from __future__ import annotations
 
 import base64
+import os
 import random
 
 import pytest
 
 import corpus_pipeline as pipeline
+from farebox.llm import line_quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CARD = "4111111111111111"
@@ -55,6 +57,13 @@ def test_bad_documents_go_and_good_ones_stay(spark, tables):
     assert found.count(301) == 2 and found.count(None) == 1
 
 
+def test_the_driver_does_not_fit_the_quality_model(spark, monkeypatch):
+    monkeypatch.setattr(line_quality, "fit_line_chain", lambda texts, labels: (os.getpid(), list(texts), list(labels)))
+    labels = spark.createDataFrame([(2, 0), (1, 1), (3, None)], "doc_id long, quality int")
+    process, *rest = line_quality.learn_quality(documents(spark, [(2, "b"), (1, "a"), (3, "c"), (4, "d")]), labels)
+    assert process != os.getpid() and rest == [["a", "b"], [1, 0]]
+
+
 def test_one_of_similar_documents_stays(spark, tables):
     near = prose(1).rsplit(" ", 1)[0] + " changed."
     rows = [(5, prose(1)), (3, near), (9, prose(1)), (4, prose(2)), (6, prose(3)), (6, prose(3))]
